@@ -1,0 +1,42 @@
+"""City features for the models, and the report of a model's error."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+# The first population figure that a city has.
+_PEOPLE = "coalesce(nullif(pop_gdp, 0), nullif(estimated_pop, 0), ibge_res_pop)"
+
+_PER_PERSON = ["cars", "motorcycles", "pay_tv", "fixed_phones", "comp_tot", "mun_expendit", "ibge_planted_area"]
+
+# SQL over cities with a parsed area. None of it touches the development indexes or the settlement type.
+CITY_FEATURES = {
+    "log_people": f"ln({_PEOPLE})",
+    "log_density": f"ln(try_divide({_PEOPLE}, area))",
+    "log_gdp_per_head": "ln(gdp_capita)",
+    "urban_homes": "try_divide(ibge_du_urban, ibge_du)",
+    "elderly": "try_divide(ibge_60, ibge_pop)",
+    **{f"log_{name}_per_person": f"ln(try_divide({name} + 1D, {_PEOPLE}))" for name in _PER_PERSON},
+}
+
+
+@dataclass(frozen=True)
+class Evaluation:
+    """A model's error on rows that it was not trained on, beside that of always giving the same answer."""
+
+    metric: str
+    row_ct: int
+    error: float | None
+    baseline_error: float | None
+
+    def __str__(self) -> str:
+        if not self.row_ct:
+            return f"{self.metric}: no rows to measure it on"
+        return f"{self.metric} on {self.row_ct} rows: {self.error:.4f} (baseline {self.baseline_error:.4f})"
+
+
+def select_features(rows: DataFrame, features: Mapping[str, str], *kept: str) -> DataFrame:
+    """The ``kept`` columns and the features, each null where it is undefined or not finite."""
+    raw = rows.selectExpr(*kept, *(f"double({value}) AS {name}" for name, value in features.items()))
+    return raw.selectExpr(*kept, *(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in features))
