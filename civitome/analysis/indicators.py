@@ -58,7 +58,8 @@ def settlement_cube(cities: DataFrame) -> DataFrame:
     cells = figures.groupBy("state", "rural_urban").agg(*sums)
     grain = F.expr("array('state_type', 'state', 'type', 'all')[grouping_id()] AS grain")
     ratios = {"gdp_capita": gdp_per_head("gdp_2016", "pop_2016"), "density": F.try_divide("pop_2016", "area")}
-    return cells.cube("state", "rural_urban").agg(grain, *sums).withColumns(ratios)
+    cube = cells.cube("state", "rural_urban").agg(grain, *sums)
+    return cube.selectExpr("grain", *cells.columns).withColumns(ratios)
 
 
 def location_quotients(cities: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.functions.numbers import parse_digits, parse_score
-from civitome.sources.delimited import CATALOGUE_DIALECT, read_delimited
+from civitome.sources.delimited import read_catalogue_files
 from civitome.sources.line_archive import restore_files
 from civitome.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def with_main_author(catalogue: DataFrame, separator: str = AUTHOR_SEPARATOR) ->
 
 def run_catalogue_job(spark: SparkSession, input_dir: str, preview: bool = True) -> DataFrame:
     """A folder of catalogue files as text, with whatever columns the header names and the main author."""
-    books = with_main_author(read_delimited(spark, input_dir, CATALOGUE_DIALECT))
+    books = with_main_author(read_catalogue_files(spark, input_dir))
     if preview:
         books.show(5)
     return books
@@ -65,7 +65,7 @@ def summarise_main_authors(catalogue: DataFrame) -> DataFrame:
 
 def catalogue_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The files archived in ``catalogue_lines``, named by their header, every column text."""
-    return read_delimited(spark, restore_files(spark, tables_dir, "catalogue_lines"), CATALOGUE_DIALECT)
+    return read_catalogue_files(spark, restore_files(spark, tables_dir, "catalogue_lines"))
 
 
 def main_author(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def _profile(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
         "max_value": f"max({number})",
         "mean_value": f"try_divide(sum({number} * count), sum(if(value IS NULL, 0, count)))",
     }
-    per_column = cells.groupBy("place", "value").count().groupBy("place")
+    # A row that counts for nothing keeps every column in the profile of an empty table.
+    nothing = rows.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    per_column = cells.groupBy("place", "value").count().union(nothing).groupBy("place")
     profile = per_column.agg(*(F.expr(f"{value} AS {name}") for name, value in statistics.items()))
     return profile.select(F.get(F.lit(names), "place").alias("column_name"), *statistics)
 

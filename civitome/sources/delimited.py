@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitome.functions.numbers import finite, parse_number
-from civitome.schemas import CITY_FIELDS, ddl, text_ddl
+from civitome.schemas import CATALOGUE_FIELDS, CITY_FIELDS, ddl, text_ddl
 
 _NUMERIC = ("int", "bigint", "double")
 
@@ -59,6 +59,12 @@ def read_header(spark: SparkSession, folder: str, dialect: Dialect) -> list[str]
     return []
 
 
+def read_catalogue_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue files as text, named by their header; a folder without one gives the usual columns."""
+    books = read_delimited(spark, folder, CATALOGUE_DIALECT)
+    return books if books.columns else read_delimited(spark, folder, CATALOGUE_DIALECT, text_ddl(CATALOGUE_FIELDS))
+
+
 def read_city_files(spark: SparkSession, folder: str, infer_types: bool = True) -> DataFrame:
     """City files with their 81 fields named by position, typed by inference or left as text.
 
