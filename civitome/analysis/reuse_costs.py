@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civitome.books.ratings import COUNTS, counted_columns
 from civitome.plans.reuse import ReuseMode, ReuseScope
-from civitome.regional.reports import POSTAL_REPORTS, STATE_REPORTS, postal_rates
+from civitome.regional.reports import REPORTS, build_report, postal_rates
 from civitome.regional.rollup import roll_up
 from civitome.sources.tables import read_table
 
@@ -24,22 +24,22 @@ def measure_reuse(cities: DataFrame, records: DataFrame, repeats: int = 1) -> Da
     Each job is warmed up first, and no mode finds anything that another kept. With ``repeats`` above
     1 the modes take turns going first and medians are reported.
     """
-    modes = list(ReuseMode)
+    spark, modes = cities.sparkSession, list(ReuseMode)
     timings: dict[tuple[str, str, int, str], list[float]] = {}
     for job, steps, source in (("regional", _regional_steps, cities), ("ratings", _rating_steps, records)):
-        with ReuseScope(ReuseMode.CHECKPOINT) as scope:
+        with ReuseScope(spark, ReuseMode.CHECKPOINT) as scope:
             list(steps(source, scope))
         for turn in range(repeats):
             first = turn % len(modes)
             for mode in modes[first:] + modes[:first]:
-                with ReuseScope(mode) as scope:
+                with ReuseScope(spark, mode) as scope:
                     for step_no, (step, seconds) in enumerate(_timed(steps(source, scope)), start=1):
                         timings.setdefault((job, mode.value, step_no, step), []).append(seconds)
 
     columns = ("job", "mode", "step_no", "step", "seconds")
     rows = [dict(zip(columns, (*step, median(seconds)))) for step, seconds in timings.items()]
     return (
-        cities.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+        spark.createDataFrame(pa.Table.from_pylist(rows))
         .withColumn("job_seconds", F.expr("sum(seconds) OVER (PARTITION BY job, mode)"))
         .withColumn("speedup", F.expr("sum(if(mode = 'none', seconds, 0)) OVER (PARTITION BY job) / job_seconds"))
         .orderBy("job", "job_seconds", "step_no")
@@ -50,13 +50,10 @@ def _regional_steps(cities: DataFrame, scope: ReuseScope) -> Iterator[str]:
     """Run the regional job, yielding the name of each step as it ends."""
     states = scope.share(roll_up(cities))
     yield "share_rollup"
-    for name, report in STATE_REPORTS.items():
-        scope.deliver(report(states))
-        yield name
     postal = scope.share(postal_rates(states))
     yield "share_postal"
-    for name, report in POSTAL_REPORTS.items():
-        scope.deliver(report(postal))
+    for name in REPORTS:
+        scope.deliver(build_report(name, states, postal))
         yield name
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civitome.books.catalogue import authorship
 from civitome.operators.components import connected_components
 from civitome.operators.pagerank import pagerank
-from civitome.operators.skew import profile_key, salted_join
+from civitome.operators.skew import profile_key, salted_join, shuffle_partitions
 from civitome.plans.scratch import stage
 from civitome.sources.tables import read_table
 
@@ -34,8 +34,11 @@ def shared_books(catalogue: DataFrame, authors_per_block: int = AUTHORS_PER_BLOC
     upper = members.selectExpr(
         "book_id", "explode(sequence(0L, block)) AS low", "block AS high", "author AS b", "books AS b_books"
     )
+    # The join's input is small beside its output, so Spark must not merge its partitions by their size.
+    tile = ["book_id", "low", "high"]
     return (
-        lower.join(upper, ["book_id", "low", "high"])
+        lower.repartition(shuffle_partitions(catalogue.sparkSession), *tile)
+        .join(upper, tile)
         .where("low < high OR a < b")
         .selectExpr("least(a, b) AS author_a", "greatest(a, b) AS author_b", "a_books + b_books AS both")
         .groupBy("author_a", "author_b")
@@ -48,27 +51,33 @@ def author_groups(catalogue: DataFrame) -> DataFrame:
 
     Linking a book's authors to just one of them connects the same groups with one edge per credit.
     """
-    credits = _credits(catalogue)
-    firsts = credits.groupBy("book_id").agg(F.min("author").alias("b"))
-    edges = salted_join(credits, firsts, profile_key(credits, "book_id")).selectExpr("author AS a", "b")
-    components = connected_components(edges).withColumnRenamed("node", "author")
+    authors, credits = _numbered(catalogue)
+    firsts = credits.groupBy("book_id").agg(F.expr("min(node) AS b"))
+    edges = salted_join(credits, firsts, profile_key(credits, "book_id")).selectExpr("node AS a", "b")
 
-    authors = credits.select("author").distinct().join(components, "author", "left")
-    authors = stage(authors.withColumn("component", F.coalesce("component", "author")), "components")
+    authors = stage(authors.join(connected_components(edges.distinct()), "node").drop("node"), "components")
     groups = authors.groupBy("component").agg(F.expr("min(author) AS group_name"), F.expr("count(*) AS group_size"))
     return salted_join(authors, groups, profile_key(authors, "component")).drop("component")
 
 
 def influence(catalogue: DataFrame) -> DataFrame:
     """The PageRank of every author who has a co-author, to within 0.1%. Scores average 1."""
-    scores = pagerank(_credits(catalogue).selectExpr("book_id AS set", "author AS member"))
-    return scores.selectExpr("member AS author", "degree AS coauthor_ct", "score")
+    authors, credits = _numbered(catalogue)
+    scores = pagerank(credits.selectExpr("book_id AS set", "node AS member"))
+    return authors.join(scores.toDF("node", "coauthor_ct", "score"), "node").drop("node")
 
 
 def _credits(catalogue: DataFrame) -> DataFrame:
     return stage(authorship(catalogue).select("book_id", "author"), "credits")
 
 
+def _numbered(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` number for each author, and the credits by that number: it shuffles far faster than a name."""
+    credits = _credits(catalogue)
+    authors = stage(credits.select("author").distinct().withColumn("node", F.monotonically_increasing_id()), "authors")
+    return authors, stage(salted_join(credits, authors, profile_key(credits, "author")).drop("author"), "credits")
+
+
 def coauthor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs of authors who share books in ``book_catalogue``."""
     return shared_books(read_table(spark, tables_dir, "book_catalogue"))

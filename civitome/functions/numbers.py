@@ -15,15 +15,15 @@ DECIMAL_TOTAL = "decimal(38,12)"
 
 
 def finite(value: Column | str) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < math.inf, value)
+    """The value as a double, or null if it is NaN or infinite."""
+    # The remainder leaves a finite number as it is and makes an infinite one NaN. Unlike a
+    # condition, it does not have Spark compute the value twice.
+    return F.nanvl(F.try_mod(value, F.lit(math.inf)), F.lit(None))
 
 
 def parse_number(text: Column) -> Column:
     """A finite double from text with a decimal point; an exponent and outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_PLAIN_NUMBER) & (F.abs(number) < math.inf), number)
+    return finite(F.regexp_substr(text, F.lit(_PLAIN_NUMBER)).try_cast("double"))
 
 
 def parse_decimal_comma(text: Column | str) -> Column:

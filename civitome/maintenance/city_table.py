@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.maintenance.corrections import IS_NEWER, STAMP, pending_changes
+from civitome.maintenance.corrections import IS_NEWER, NO_STAMP, STAMP, pending_changes
 from civitome.operators.skew import profile_key, salted_join
 from civitome.plans.scratch import new_folder
 from civitome.schemas import CITY_KEY, CORRECTED_FIGURES
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import VersionedTable
 
+_CORE = [*CITY_KEY, "capital", *CORRECTED_FIGURES]
+
 _OUTCOME = """CASE
     WHEN NOT applies THEN outcome
     WHEN change.is_removal THEN 'removed'
@@ -20,33 +22,43 @@ _OUTCOME = """CASE
 class CityTable:
     """All columns of the cities, with the stamp and ``outcome`` of the last change to each row.
 
-    Removed rows stay in storage, hidden from ``read``. That is what keeps a late, older change from
+    The 73 columns that no correction touches are written once, to ``details``. A merge shuffles
+    and rewrites only the narrow ``figures``.
+
+    Removed rows stay in storage, hidden from readers. That is what keeps a late, older change from
     bringing a city back, so the table is the same however the corrections are split into merges.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder)
+        self._figures = VersionedTable(spark, f"{folder}/figures")
+        self._details = VersionedTable(spark, f"{folder}/details")
 
     def create_if_missing(self, cities: DataFrame) -> None:
-        """Store the cities as the first version, unless there is one."""
-        if not self._table.exists():
-            unchanged = ["cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id", "'kept' AS outcome"]
-            self._table.write(cities.selectExpr("*", *unchanged))
+        """Store the cities, which need a unique ``row_id``, unless the table exists."""
+        if not self._figures.exists():
+            self._details.write(cities.drop(*_CORE))
+            self._figures.write(cities.selectExpr("row_id", *_CORE, *NO_STAMP, "'kept' AS outcome"))
 
     def merge(self, updates: DataFrame) -> None:
         """Write a new version in which each city has its newest change. Unknown cities are added."""
-        stored, changes = self._table.read(), pending_changes(updates)
+        stored, changes = self._figures.read(), pending_changes(updates)
         # A left join plus the unmatched changes, because a full join cannot split a hot key.
         known = salted_join(stored, changes, profile_key(stored, *CITY_KEY), "left")
         unknown = changes.join(stored.select(*CITY_KEY).distinct(), CITY_KEY, "left_anti")
         rows = known.unionByName(unknown, allowMissingColumns=True).withColumn("applies", F.expr(IS_NEWER))
         values = {name: f"if(applies, change.{name}, {name})" for name in (*CORRECTED_FIGURES, *STAMP)}
         values["outcome"] = _OUTCOME
-        self._table.write(rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns)))
+        self._figures.write(rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns)))
+
+    def figures(self) -> DataFrame:
+        """The current keys and correctable figures; ``outcome`` is ``kept``, ``updated`` or ``inserted``."""
+        return self._figures.read().where("outcome <> 'removed'")
 
     def read(self) -> DataFrame:
-        """The current cities; ``outcome`` is ``kept``, ``updated`` or ``inserted``."""
-        return self._table.read().where("outcome <> 'removed'")
+        """The current cities with all their columns. Those of an inserted city are mostly null."""
+        figures = self.figures()
+        listed = figures.join(self._details.read(), "row_id")
+        return listed.unionByName(figures.where("row_id IS NULL"), allowMissingColumns=True)
 
 
 def merge_city_updates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -54,4 +66,4 @@ def merge_city_updates(spark: SparkSession, tables_dir: str, folder: str | None
     table = CityTable(spark, folder or new_folder(spark, "city-table"))
     table.create_if_missing(read_table(spark, tables_dir, "cities"))
     table.merge(read_table(spark, tables_dir, "city_updates"))
-    return table.read().selectExpr("row_id", *CITY_KEY, "capital", *CORRECTED_FIGURES, "update_id", "outcome")
+    return table.figures().drop("changed_at")

@@ -13,6 +13,7 @@ from civitome.sources.tables import read_table
 
 # Orders the changes to one city.
 STAMP = ["changed_at", "update_id"]
+NO_STAMP = ["cast(NULL AS timestamp_ntz) AS changed_at", "cast(NULL AS bigint) AS update_id"]
 
 # True where a joined ``change`` is newer than the stamp of the stored row, or the row has no stamp.
 IS_NEWER = """change IS NOT NULL AND (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.functions.numbers import DECIMAL_TOTAL, exact_parts, join_parts, parse_decimal_comma
-from civitome.maintenance.corrections import IS_NEWER, STAMP, pending_changes
+from civitome.maintenance.corrections import IS_NEWER, NO_STAMP, STAMP, pending_changes
 from civitome.plans.scratch import new_folder
 from civitome.regional.rollup import gdp_per_head
 from civitome.schemas import CITY_KEY, CORRECTED_FIGURES
@@ -17,6 +17,9 @@ _COUNTS = {"pop_gdp": "pop_2016", "post_offices": "post_offices_ct", "cars": "ca
 # Amounts that can be added and taken away again. Counting the known values tells a sum of 0 from no sum.
 _AMOUNTS = ["city_ct", *_COUNTS, "gdp_decimal", "gdp_double", *(f"{name}_known" for name in CORRECTED_FIGURES)]
 
+# What a city's newest entry says about it: the rows it was first listed with and its last change.
+_STANDING = ["listed_ct", "revision", *STAMP]
+
 
 class LiveRollup:
     """State totals, and a journal of what each city has contributed to them.
@@ -35,8 +38,8 @@ class LiveRollup:
         """Store the roll-up of the cities, unless there is one."""
         if not self._journal.exists():
             opening = _as_amounts(cities.withColumn("city_ct", F.lit(1))).groupBy(*CITY_KEY).agg(*_sums())
-            unchanged = ["cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"]
-            self._journal.write(opening.selectExpr(*CITY_KEY, "city_ct AS listed_ct", *unchanged, *_AMOUNTS), "opening")
+            entries = opening.selectExpr(*CITY_KEY, "city_ct AS listed_ct", "0 AS revision", *NO_STAMP, *_AMOUNTS)
+            self._journal.write(entries, label="opening")
         self._post()
 
     def apply(self, delivery: DataFrame) -> None:
@@ -44,16 +47,16 @@ class LiveRollup:
         changes = pending_changes(delivery)
         entries = self._journal.read(self._journal.versions()).join(changes, CITY_KEY, "left_semi")
         standing = entries.groupBy(*CITY_KEY).agg(
-            F.expr("max(listed_ct) AS listed_ct"),
-            F.max(F.struct(*STAMP)).alias("stamp"),
+            *(F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING),
             F.expr(f"struct({', '.join(f'-sum({name}) AS {name}' for name in _AMOUNTS)}) AS reversal"),
         )
-        newer = changes.join(standing.select("*", "stamp.*"), CITY_KEY, "left").where(IS_NEWER)
+        newer = changes.join(standing, CITY_KEY, "left").where(IS_NEWER)
         # New figures replace those of every row the city was listed with; an unlisted city has one row.
-        figures = newer.selectExpr(*CITY_KEY, "coalesce(listed_ct, 1) AS listed_ct", "reversal", "change.*")
+        advanced = ["coalesce(listed_ct, 1) AS listed_ct", "coalesce(revision, 0) + 1 AS revision"]
+        figures = newer.selectExpr(*CITY_KEY, *advanced, "reversal", "change.*")
         amounts = _as_amounts(figures.withColumn("city_ct", F.expr("if(is_removal, 0, listed_ct)")))
         both_entries = f"inline(array_compact(array(reversal, struct({', '.join(_AMOUNTS)}))))"
-        self._journal.write(amounts.selectExpr(*CITY_KEY, "listed_ct", *STAMP, both_entries), "delivery")
+        self._journal.write(amounts.selectExpr(*CITY_KEY, *_STANDING, both_entries), label="delivery")
         self._post()
 
     def read(self) -> DataFrame:

@@ -19,6 +19,9 @@ from civitome.sources.tables import read_table
 # Each effect is averaged with this many imagined ratings that show none, which tempers rare names and titles.
 _SHRINKAGE = 2
 
+# Hashes shuffle and sort much faster than long titles. In a rare collision two titles share an effect.
+_KEYS = ["xxhash64(title) AS title_key", "xxhash64(name) AS reader_key"]
+
 
 @dataclass(frozen=True)
 class Tastes:
@@ -32,17 +35,19 @@ class Tastes:
     def learn(cls, records: DataFrame) -> Self:
         """Fit title effects, then reader effects on what those leave unexplained."""
         (mean,) = records.selectExpr(f"coalesce(avg(rating), {(LOWEST_RATING + HIGHEST_RATING) / 2}D)").first()
-        ratings = records.selectExpr("name", "title", f"rating - {mean}D AS surplus")
-        titles = _effects(ratings, "title", "surplus", "title_effect")
-        explained = salted_join(ratings, titles, profile_key(ratings, "title"), "left")
-        return cls(mean, titles, _effects(explained, "name", "surplus - title_effect", "reader_effect"))
+        ratings = records.selectExpr(*_KEYS, f"rating - {mean}D AS surplus")
+        titles = _effects(ratings, "title_key", "surplus", "title_effect")
+        explained = salted_join(ratings, titles, profile_key(ratings, "title_key"), "left")
+        return cls(mean, titles, _effects(explained, "reader_key", "surplus - title_effect", "reader_effect"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows with a ``name`` and a ``title``. Unseen ones have no effect."""
-        joined = salted_join(pairs, self.titles, profile_key(pairs, "title"), "left")
-        joined = salted_join(joined, self.readers, profile_key(pairs, "name"), "left")
+        keyed = pairs.selectExpr("*", *_KEYS)
+        joined = salted_join(keyed, self.titles, profile_key(keyed, "title_key"), "left")
+        joined = salted_join(joined, self.readers, profile_key(keyed, "reader_key"), "left")
         rating = f"{self.mean}D + coalesce(title_effect, 0) + coalesce(reader_effect, 0)"
-        return joined.select(*pairs.columns, F.expr(f"least(greatest({rating}, {LOWEST_RATING}), {HIGHEST_RATING}) AS predicted"))
+        in_range = F.expr(f"least(greatest({rating}, {LOWEST_RATING}), {HIGHEST_RATING})")
+        return joined.select(*pairs.columns, in_range.alias("predicted"))
 
     def evaluate(self, predictions: DataFrame) -> Evaluation:
         """The error on the predicted rows that have a valid ``rating``."""

@@ -1,58 +1,83 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitome.operators.skew import Key, hot_key_rows, profile_key, salted_join
+from civitome.operators.skew import profile_key, salted_join
 from civitome.plans.scratch import stage
 
+# How many Arrow batches, normally of 10,000 edges each, a task holds in memory at a time.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node that an edge (``a``, ``b``) links to another node.
+    """``node`` and an arbitrary ``component`` number for every end of the edges (``a``, ``b``), all bigints.
 
-    The component is named after one of its nodes. In each step every node merges into the
-    neighbour with the lowest hash, or stays if its own is lower. The graph shrinks by a constant
-    factor each time, so even a long chain needs only a logarithmic number of steps.
+    In each step the nodes are renumbered at random, and each merges into the lowest-numbered node
+    that some task can reach from it over that task's own edges. That includes all its neighbours,
+    so the graph shrinks by a constant factor and even a long chain takes few steps.
     """
-    no_nodes = edges.selectExpr("a AS node", "a AS component").limit(0)
+    edges = stage(edges, "edges")
     steps = []
-    edges = stage(_simplify(edges), "edges")
-    while edge_ct := edges.count():
-        is_large = 2 * edge_ct >= hot_key_rows(edges.sparkSession)
-        leaders = _leaders(edges, seed=len(steps))
-        if is_large:
-            leaders = stage(leaders, "leaders")
-        steps.append((leaders, is_large))
-        edges = stage(_contract(edges, leaders, is_large), "edges")
-    if not steps:
-        return no_nodes
-
-    labels = steps.pop()[0].withColumnRenamed("leader", "component")
-    for leaders, is_large in reversed(steps):
+    while True:
+        leaders = stage(_leaders(edges, seed=len(steps)), "leaders")
+        steps.append(leaders)
+        edges = stage(_contract(edges, leaders), "edges")
+        if edges.isEmpty():
+            break
+
+    labels = steps.pop().withColumnRenamed("leader", "component")
+    for seed, leaders in reversed(list(enumerate(steps))):
         later = labels.withColumnRenamed("node", "leader")
-        followed = salted_join(leaders, later, _key(leaders, "leader", is_large), "left")
-        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
+        followed = salted_join(leaders, later, profile_key(leaders, "leader"), "left")
+        # A component that was complete early goes through the later renumberings too, to stay distinct.
+        renumbered = "leader"
+        for later_seed in range(seed + 1, len(steps) + 1):
+            renumbered = _renumber(renumbered, later_seed)
+        labels = followed.selectExpr("node", f"coalesce(component, {renumbered}) AS component")
     return labels
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _renumber(node: str, seed: int) -> str:
+    """xxHash64 permutes the 64-bit integers, so different nodes keep different numbers."""
+    return f"xxhash64({seed}, {node})"
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [f"named_struct('rank', xxhash64({seed}, {end}), 'name', {end})" for end in ("a", "b")]
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(bids)}) AS bid")
-    return offers.groupBy("node").agg(F.expr("min(bid).name AS leader"))
+    bids = edges.selectExpr("a", "b", f"least({_renumber('a', seed)}, {_renumber('b', seed)}) AS bid")
+    offers = bids.mapInArrow(_local_search(), "node bigint, bid bigint")
+    return offers.groupBy("node").agg(F.expr("min(bid) AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, is_large: bool) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = edges
     for end in ("a", "b"):
         leader_of = leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader")
-        merged = salted_join(merged, leader_of, _key(edges, end, is_large), "left")
-    return _simplify(merged.selectExpr("a_leader AS a", "b_leader AS b"))
+        merged = salted_join(merged, leader_of, profile_key(edges, end))
+    between = merged.where("a_leader <> b_leader")
+    return between.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
+
 
+def _local_search() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    # A closure is pickled whole, so executors do not need this package installed.
+    def lowest_bids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each node, the lowest bid on any edge that the edges at hand connect it to."""
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, bid = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+            left, right = np.split(places, 2)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            lowest = np.full(len(nodes), np.iinfo(np.int64).max)
+            np.minimum.at(lowest, root[left], bid)
+            yield pa.record_batch([nodes, lowest[root]], names=["node", "bid"])
 
-def _key(rows: DataFrame, column: str, is_large: bool) -> Key:
-    """A table with fewer rows than a hot key has needs no search for one."""
-    return profile_key(rows, column) if is_large else Key((column,))
+    return lowest_bids

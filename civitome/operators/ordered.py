@@ -24,16 +24,17 @@ def running_totals(rows: DataFrame, group: Key, order: Order, **amounts: Column)
     The first sums the amount over the group up to and including the row, the second over the whole
     group. An amount of 1 gives row numbers. Amounts must not be null, and ``order`` must have no ties.
     """
-    if not group.hot_hashes:
+    if not group.hot:
         return rows.withColumns(_window_sums(group.columns, order, amounts))
 
     sliced, hot_rows = _slice(rows, group, order)
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = []
-    for name, amount in amounts.items():
-        subtotal = F.sum(amount)
-        carries.append(F.sum(subtotal).over(earlier).alias(f"{name}_so_far"))
-        carries.append((F.sum(subtotal).over(Window.partitionBy("_group")) - subtotal).alias(f"{name}_total"))
+    subtotals = {name: F.sum(amount) for name, amount in amounts.items()}
+    across = _window_sums(["_group"], ["_slice"], subtotals)
+    carries = [
+        (across[f"{name}_{part}"] - subtotal).alias(f"{name}_{part}")
+        for name, subtotal in subtotals.items()
+        for part in ("so_far", "total")
+    ]
     carried = hot_rows.groupBy(*_SLICE).agg(F.struct(*carries).alias("_carried"))
 
     within = _window_sums(_SLICE, order, amounts)
@@ -47,7 +48,7 @@ def with_next_value(rows: DataFrame, group: Key, order: Sequence[str], value: st
 
     Values must not be null, and ``order`` must have no ties.
     """
-    if not group.hot_hashes:
+    if not group.hot:
         return rows.withColumn(output, _lead(value, group.columns, order))
 
     sliced, hot_rows = _slice(rows, group, order)

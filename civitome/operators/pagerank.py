@@ -1,5 +1,6 @@
 """PageRank on the undirected graph that links all members of each set."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -10,11 +11,15 @@ from civitome.operators.reach import reach
 from civitome.operators.skew import profile_key, salted_join
 from civitome.plans.scratch import stage
 
+NEIGHBOURS_PER_ROW = 2000
+
 # Steps between two writes to shared storage. With anchors a step reads the scores twice, which
 # doubles the plan, so fewer are chained.
-_STEPS_PER_WRITE = 8
+_STEPS_PER_WRITE = 7
 _STEPS_PER_WRITE_WITH_ANCHORS = 2
 
+_STATE = ("degree", "score", "previous")
+
 
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``member``, ``degree`` and ``score`` for everyone who shares a set with somebody else.
@@ -27,23 +32,24 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     third of the steps of plain power iteration.
     """
     graph = _Graph(members)
-    scores = graph.initial_scores()
+    scores = graph.degrees.selectExpr("member", "degree", "1D AS score", "1D AS previous")
     weights = _chebyshev_weights(damping)
-    # No residual above tolerance * (1 - damping) means no relative error above tolerance.
-    unsettled = f"abs(residual) > {tolerance * (1 - damping)}D"
-    while True:
-        for weight in islice(weights, graph.steps_per_write):
-            residual = f"{1 - damping}D + {damping}D * inflow - score"
+    gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
+    residual = f"({1 - damping}D + {damping}D * inflow - score)"
+    error = 1 / (1 - damping)
+    while error > tolerance:
+        steps = min(math.ceil(math.log(error / tolerance, gain_per_step)), graph.steps_per_write)
+        for weight in islice(weights, steps):
             scores = graph.with_inflow(scores).selectExpr(
                 "owner AS member",
                 "degree",
                 f"{residual} AS residual",
-                f"previous + {weight}D * (score + ({residual}) - previous) AS score",
+                f"previous + {weight}D * (score + {residual} - previous) AS score",
                 "score AS previous",
             )
         scores = stage(scores, "scores")
-        if scores.where(unsettled).isEmpty():
-            return scores.selectExpr("member", "degree", "previous + residual AS score")
+        error = _error_bound(scores, damping)
+    return scores.selectExpr("member", "degree", "previous + residual AS score")
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
@@ -54,46 +60,67 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
+def _error_bound(scores: DataFrame, damping: float) -> float:
+    """A bound on the relative error of the scores whose residuals the last step measured.
+
+    Residuals of 1 everywhere put each score off by ``score / (1 - damping)``, and residuals equal
+    to the degrees by ``degree / (1 - damping)``. Measuring against a mix of both lets a hub have
+    the larger residual that its larger score allows.
+    """
+    lowest = scores.selectExpr("greatest(min(previous / degree), 0D)").scalar()
+    (worst,) = scores.withColumn("lowest", lowest).selectExpr("max(abs(residual) / (1 + lowest * degree))").first()
+    each_half = (worst or 0.0) / (1 - damping)
+    return 2 * each_half / max(1 - each_half, 0.5)
+
+
 class _Graph:
-    """Links kept as explicit pairs, except those within an owner's anchor, which are summed per set.
+    """Links as lists of neighbours, except those within a member's anchor, which are summed per set.
 
-    Every member also has a link to itself. It carries the member's own state through a step, so
-    the step is one join and one aggregation.
+    A hub's list is cut into parts that are joined separately. Every member is also in its own list,
+    which carries its state through a step, so that the step is one join and one aggregation.
     """
 
     def __init__(self, members: DataFrame):
         reached = reach(members.withColumnRenamed("member", "owner"), members)
         self._anchors, self._crowd = reached.anchors, reached.anchor_members
-        # An anchor's total includes the owner's own share; the self link takes it out again.
-        links = reached.paths.where("owner = member OR NOT in_anchor").selectExpr(
-            "owner", "member", "CASE WHEN owner <> member THEN 1 WHEN in_anchor THEN -1 ELSE 0 END AS sign"
-        )
+        self._parts = f"ceil(degree / {NEIGHBOURS_PER_ROW})"
         self.steps_per_write = _STEPS_PER_WRITE
+
+        # An anchor's total includes the owner's own share; a self link with sign -1 takes it out again.
+        links = reached.paths.where("NOT in_anchor").selectExpr("owner", "member", "int(owner <> member) AS sign")
         if self._anchors is not None:
             links = links.unionByName(self._anchors.selectExpr("owner", "owner AS member", "-1 AS sign"))
             self._crowd_key = profile_key(self._crowd, "member")
             self._anchor_key = profile_key(self._anchors, "set")
             self.steps_per_write = _STEPS_PER_WRITE_WITH_ANCHORS
-        self._links = stage(links.distinct(), "links")
-        self._link_key = profile_key(self._links, "member")
+        links = stage(links.distinct(), "links")
 
-    def initial_scores(self) -> DataFrame:
-        neighbours = self._links.selectExpr("owner", "bigint(sign) AS amount")
+        neighbours = links.selectExpr("owner", "bigint(sign) AS amount")
         if self._anchors is not None:
             neighbours = neighbours.unionByName(self._anchor_totals(self._crowd, "count(*)"))
-        degrees = neighbours.groupBy("owner").agg(F.sum("amount").alias("degree")).where("degree > 0")
-        return degrees.selectExpr("owner AS member", "degree", "1D AS score", "1D AS previous")
+        degrees = neighbours.groupBy(F.expr("owner AS member")).agg(F.expr("sum(amount) AS degree"))
+        self.degrees = stage(degrees.where("degree > 0"), "degrees")
+
+        sized = salted_join(links, self.degrees, profile_key(links, "member"))
+        lists = sized.groupBy("member", F.expr(f"pmod(xxhash64(owner), {self._parts}) AS part"))
+        self._lists = stage(lists.agg(F.expr("collect_list(owner) AS owners"), F.expr("min(sign) AS own_sign")), "lists")
 
     def with_inflow(self, scores: DataFrame) -> DataFrame:
         """Each owner's state, and the sum of ``score / degree`` over its neighbours."""
-        state = ("degree", "score", "previous")
-        flows = salted_join(self._links, scores, self._link_key).selectExpr(
-            "owner", "sign * score / degree AS amount", *(f"if(sign < 1, {name}, NULL) AS {name}" for name in state)
+        parts = scores.selectExpr("*", f"explode(sequence(0L, {self._parts} - 1)) AS part")
+        flows = (
+            parts.join(self._lists, ["member", "part"])
+            .selectExpr("*", "explode(owners) AS owner")
+            .selectExpr(
+                "owner",
+                "if(owner = member, own_sign, 1) * score / degree AS amount",
+                *(f"if(owner = member, {name}, NULL) AS {name}" for name in _STATE),
+            )
         )
         if self._anchors is not None:
             crowd = salted_join(self._crowd, scores, self._crowd_key)
             flows = flows.unionByName(self._anchor_totals(crowd, "sum(score / degree)"), allowMissingColumns=True)
-        totals = ["sum(amount) AS inflow", *(f"max({name}) AS {name}" for name in state)]
+        totals = ["sum(amount) AS inflow", *(f"max({name}) AS {name}" for name in _STATE)]
         return flows.groupBy("owner").agg(*map(F.expr, totals))
 
     def _anchor_totals(self, crowd: DataFrame, total: str) -> DataFrame:

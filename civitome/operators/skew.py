@@ -1,5 +1,7 @@
 """Find the keys that hold too many rows for one task, and join on them without a straggler."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +14,36 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 1000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
+# Salts fall on partitions at random, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 16
+_MAX_SALTS = 100_000
+
 
 @dataclass(frozen=True)
 class Key:
-    """Columns to join or group by, with the hashes of their hot values."""
+    """Columns to join or group by, and how often each of their hot values was seen, by its hash."""
 
     columns: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
+    hot: Mapping[int, int]
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot values. Null is a value like any other."""
-        return F.xxhash64(*self.columns).isin(*self.hot_hashes)
+        return F.expr(self._is_hot)
+
+    def salts(self, total: int) -> Column:
+        """Into how many parts a row's key is split: the hot ones share ``total`` by their weight."""
+        per_sighting = total / sum(self.hot.values())
+        parts = ", ".join(f"{value}L, {math.ceil(seen * per_sighting)}" for value, seen in self.hot.items())
+        return F.expr(f"if({self._is_hot}, map({parts})[{self._hash}], 1)")
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(f'`{name}`' for name in self.columns)})"
+
+    @property
+    def _is_hot(self) -> str:
+        return f"{self._hash} IN ({', '.join(f'{value}L' for value in self.hot)})" if self.hot else "false"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -31,6 +51,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def profile_key(rows: DataFrame, *columns: str) -> Key:
     """Estimate which values of a key are hot, in one scan of its columns.
 
@@ -41,24 +66,21 @@ def profile_key(rows: DataFrame, *columns: str) -> Key:
     sightings = min(threshold, _SIGHTINGS_OF_A_HOT_KEY)
     hashes = rows.select(F.xxhash64(*columns).alias("key_hash")).sample(sightings / threshold, seed=0)
     heavy = hashes.groupBy("key_hash").count().where(f"count >= {sightings}")
-    heaviest = heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return Key(columns, tuple(row.key_hash for row in heaviest))
+    return Key(columns, dict(heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``lookup``, spreading the rows of each hot key over all shuffle partitions.
+    """Join ``rows`` to ``lookup``, spreading the rows of the hot keys over all shuffle partitions.
 
-    Only the lookup rows of hot keys are copied. The key columns must have the same types on both
-    sides. Spark still broadcasts the lookup when it measures it to be small.
+    Only the lookup rows of hot keys are copied, about 100,000 times in all at the most. The key
+    columns must have the same types on both sides. Spark still broadcasts a lookup that it finds small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if not key.hot_hashes:
+    if not key.hot:
         return rows.join(lookup, list(key.columns), how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = key.is_hot
-    # The source partition spreads even identical rows, and is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    last_salt = F.when(is_hot, ways - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salts = key.salts(min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS))
+    # The source partition spreads even identical rows. Neither it nor the row changes when a task is retried.
+    spread = rows.withColumn("_salt", F.pmod(F.expr("hash(spark_partition_id(), *)"), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*key.columns, "_salt"], how).drop("_salt")

@@ -1,15 +1,20 @@
 """Four ways for several reports to share one intermediate table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
 from enum import StrEnum
 from functools import reduce
 from typing import Self
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.plans.scratch import checkpoint
+from civitome.plans.concurrent import for_each
+from civitome.plans.scratch import checkpoints_in
+
+# Unless this is set, Spark skips a lazy checkpoint whose first consumer is itself a checkpoint.
+_WRITE_ALL_PENDING = "spark.checkpoint.checkpointAllMarkedAncestors"
 
 
 class ReuseMode(StrEnum):
@@ -31,17 +36,19 @@ class ReuseMode(StrEnum):
 class ReuseScope:
     """Shares tables in one mode and releases what it cached when the ``with`` block ends.
 
-    Results that are needed after the block go through ``deliver``::
+    Checkpoints go to ``checkpoint_dir``, by default the session's ``spark.checkpoint.dir``. Results
+    that are needed after the block go through ``deliver``::
 
-        with ReuseScope("cache") as scope:
+        with ReuseScope(spark, "cache") as scope:
             states = scope.share(roll_up(cities))
             largest = scope.deliver(states.orderBy(F.desc("area")).limit(5))
     """
 
-    def __init__(self, mode: ReuseMode | str, checkpoint_dir: str | None = None):
+    def __init__(self, spark: SparkSession, mode: ReuseMode | str, checkpoint_dir: str | None = None):
         self.mode = ReuseMode(mode)
+        self._spark = spark
         self._checkpoint_dir = checkpoint_dir
-        self._cached: list[DataFrame] = []
+        self._cleanup = ExitStack()
 
     def share(self, table: DataFrame) -> DataFrame:
         """The table that consumers should read in place of ``table``."""
@@ -50,21 +57,33 @@ class ReuseScope:
         if self.mode is ReuseMode.CACHE:
             # A table that the caller cached stays the caller's to release.
             if table.storageLevel == StorageLevel.NONE:
-                self._cached.append(table.cache())
+                self._cleanup.callback(table.cache().unpersist)
             return table
-        return checkpoint(table, self._checkpoint_dir, eager=self.mode is ReuseMode.CHECKPOINT)
+        return table.checkpoint(eager=self.mode is ReuseMode.CHECKPOINT)
 
     def deliver(self, result: DataFrame) -> DataFrame:
         """Compute a result while the shared tables are at hand, and store it in its order."""
-        return checkpoint(result, self._checkpoint_dir)
+        return result.checkpoint()
+
+    def deliver_each(self, names: Iterable[str], build: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """Deliver the result of ``build`` for each name.
+
+        The first runs alone, because its use fills a cache or writes a lazy checkpoint. The others
+        then run side by side.
+        """
+        first, *others = names
+        delivered = {first: self.deliver(build(first))}
+        return delivered | for_each(self._spark, others, lambda name: self.deliver(build(name)))
 
     def __enter__(self) -> Self:
+        self._cleanup.enter_context(checkpoints_in(self._spark, self._checkpoint_dir))
+        context = self._spark.sparkContext
+        self._cleanup.callback(context.setLocalProperty, _WRITE_ALL_PENDING, context.getLocalProperty(_WRITE_ALL_PENDING))
+        context.setLocalProperty(_WRITE_ALL_PENDING, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        # Derived tables go first, or Spark would plan to cache them again without their source.
-        while self._cached:
-            self._cached.pop().unpersist()
+        self._cleanup.close()
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

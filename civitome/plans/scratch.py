@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,20 +40,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame, folder: str | None = None, eager: bool = True) -> DataFrame:
-    """A reliable checkpoint in ``folder``, by default the session's. Row order is kept.
+@contextmanager
+def checkpoints_in(spark: SparkSession, folder: str | None = None) -> Iterator[None]:
+    """Send the checkpoints made within the block to ``folder``, by default the session's.
 
-    A session that has a checkpoint folder of its own goes back to it afterwards.
+    A session that has a checkpoint folder of its own goes back to it afterwards. The folder is a
+    setting of the whole application, so blocks with different folders must not overlap in time.
     """
-    spark = rows.sparkSession
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    if current and not folder:
-        return rows.checkpoint(eager)
-    context.setCheckpointDir(folder or shared_folder(spark))
+    before = context.getCheckpointDir()
+    if folder or not before:
+        context.setCheckpointDir(str(folder or shared_folder(spark)))
     try:
-        return rows.checkpoint(eager)
+        yield
     finally:
-        if current:
+        if folder and before:
             # Spark reports its own subfolder of the folder that was set.
-            context.setCheckpointDir(current.rpartition("/")[0])
+            context.setCheckpointDir(before.rpartition("/")[0])

@@ -1,6 +1,6 @@
 """City rows that would distort the state totals: wrong sums, wrong scales, repeats and outliers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.functions.numbers import finite, parse_decimal_comma
@@ -44,20 +44,19 @@ def with_gdp_repair(cities: DataFrame) -> DataFrame:
     """
     stated, implied = F.col("gdp_stated"), F.col("gdp_implied")
     too_small = F.coalesce((stated > 0) & (stated < implied * _IMPLAUSIBLE_SHARE), F.lit(False))
-    return cities.withColumns(
-        {
-            "gdp_stated": parse_decimal_comma("gdp"),
-            "gdp_implied": F.col("pop_gdp") * finite("gdp_capita") / MONEY_UNIT,
-        }
-    ).withColumns({"repaired": too_small, "gdp_repaired": F.when(too_small, stated * MONEY_UNIT).otherwise(stated)})
+    both = {"gdp_stated": parse_decimal_comma("gdp"), "gdp_implied": F.col("pop_gdp") * finite("gdp_capita") / MONEY_UNIT}
+    repair = {"repaired": too_small, "gdp_repaired": F.when(too_small, stated * MONEY_UNIT).otherwise(stated)}
+    return cities.withColumns(both).withColumns(repair)
 
 
-def repeated_cities(cities: DataFrame) -> DataFrame:
-    """The rows of every city that is listed more than once, with the row to keep and the number of rows.
+def match_keys() -> dict[str, Column]:
+    """What two listings of one city have in common: state and name, apart from case, padding and accent encoding."""
+    return {f"{name}_key": fold(compose_accents(F.col(name))) for name in CITY_KEY}
 
-    State and name must agree apart from case, outer spaces and the way accents are encoded.
-    """
-    keys = {f"{name}_key": fold(compose_accents(F.col(name))) for name in CITY_KEY}
+
+def repeated_cities(cities: DataFrame) -> DataFrame:
+    """The rows of every city that is listed more than once, with the row to keep and the number of rows."""
+    keys = match_keys()
     named = cities.select("row_id", *CITY_KEY).dropna().withColumns(keys)
     listings = named.groupBy(*keys).agg(F.expr("min(row_id) AS keep_row_id"), F.expr("count(*) AS copy_ct"))
     return salted_join(named, listings.where("copy_ct > 1"), profile_key(named, *keys)).drop(*keys)

@@ -1,5 +1,6 @@
 """The quality checks restated for DuckDB."""
 
+from civitome.regional.sql import STATE_ROLLUP
 from civitome.schemas import AGE_COLUMNS, CITY_FIELDS, SECTOR_COLUMNS
 from civitome.sources.sql import (
     CATALOGUE_DATA_LINES,
@@ -7,7 +8,9 @@ from civitome.sources.sql import (
     CITY_HEADER,
     GDP,
     NUMERIC_CITIES,
+    TYPED_CITY_FILES,
     digits,
+    exact_sum,
     number,
     score,
     typed,
@@ -142,3 +145,25 @@ GDP_OUTLIERS = f"""
             FROM clipped WHERE goes_on AND NOT clipped.is_out
             WINDOW own AS (PARTITION BY state)))
     FROM usable LEFT JOIN (SELECT row_id, step AS removed_in_round FROM clipped WHERE is_out) USING (row_id)"""
+
+REPAIR_EFFECTS = f"""
+    SELECT state, count(*) FILTER (NOT kept) AS dropped_ct, count(*) FILTER (kept AND repaired) AS rescaled_ct,
+        sum(pop_gdp)::BIGINT AS pop_reported, (sum(pop_gdp) FILTER (kept))::BIGINT AS pop_repaired,
+        {exact_sum("gdp_stated")} / nullif(pop_reported, 0) * 1000 AS gdp_capita_reported,
+        {exact_sum("if(kept, gdp_repaired, NULL)")} / nullif(pop_repaired, 0) * 1000 AS gdp_capita_repaired
+    FROM (
+        SELECT *, row_id NOT IN (SELECT row_id FROM ({REPEATED_CITIES}) WHERE row_id <> keep_row_id) AS kept
+        FROM ({REPAIRED_GDP}) JOIN (SELECT row_id, pop_gdp FROM cities) USING (row_id))
+    GROUP BY state"""
+
+_STATE_FIGURES = f"""
+    FROM (SELECT state, COLUMNS(* EXCLUDE (state, capital))::DOUBLE FROM ({STATE_ROLLUP}))
+    UNPIVOT INCLUDE NULLS (value FOR figure IN (COLUMNS(* EXCLUDE state)))"""
+
+EDITION_DIFFERENCES = f"""
+    SELECT coalesce(old.state, new.state) AS state, coalesce(old.figure, new.figure) AS figure,
+        old.value AS old_value, new.value AS new_value,
+        (new_value - old_value) / nullif(abs(old_value), 0) * 100 AS change_pct
+    FROM ({_STATE_FIGURES}) old
+    FULL JOIN (WITH cities AS ({TYPED_CITY_FILES}) {_STATE_FIGURES}) new
+    ON old.figure = new.figure AND old.state IS NOT DISTINCT FROM new.state"""

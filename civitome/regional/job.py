@@ -1,10 +1,12 @@
 """The whole regional job: nine reports from one shared roll-up."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civitome.plans.reuse import ReuseMode, ReuseScope, stack
 from civitome.regional.cleaning import ROLLUP_FIELDS
-from civitome.regional.reports import POSTAL_REPORTS, REPORT_NAMES, build_report, league_table, postal_rates
+from civitome.regional.reports import REPORTS, build_report, league_table, postal_rates
 from civitome.regional.rollup import first_states, roll_up
 from civitome.sources.delimited import read_city_files, with_declared_types
 from civitome.sources.line_archive import restore_files
@@ -29,39 +31,30 @@ def run_regional_job(
         cities.show(10)
         cities.printSchema()
     typed = with_declared_types(cities.selectExpr(*ROLLUP_FIELDS))
-    return deliver_reports(typed, mode, checkpoint_dir, preview)
+    return deliver_reports(typed, mode, checkpoint_dir, preview=preview)
 
 
 def deliver_reports(
     cities: DataFrame,
     mode: ReuseMode | str = ReuseMode.CHECKPOINT,
     checkpoint_dir: str | None = None,
+    names: Collection[str] = REPORTS,
     preview: bool = False,
 ) -> dict[str, DataFrame]:
-    """The nine reports on a city table, each computed and in rank order.
+    """The named reports on a city table, each computed and in rank order.
 
     The roll-up and the postal table derived from it are both shared in ``mode``, and released
     before this returns. Any mode but ``none`` reads the cities once.
     """
-    with ReuseScope(mode, checkpoint_dir) as scope:
+    with ReuseScope(cities.sparkSession, mode, checkpoint_dir) as scope:
         states = scope.share(roll_up(cities))
         if preview:
             first_states(states).show()
         postal = scope.share(postal_rates(states))
-        return {name: scope.deliver(build_report(name, states, postal)) for name in REPORT_NAMES}
-
-
-def deliver_league_table(
-    cities: DataFrame,
-    mode: ReuseMode | str = ReuseMode.CHECKPOINT,
-    checkpoint_dir: str | None = None,
-    names: tuple[str, ...] = REPORT_NAMES,
-) -> DataFrame:
-    """The named reports as one ``league_table``, which lets Spark run them side by side in one query."""
-    with ReuseScope(mode, checkpoint_dir) as scope:
-        states = scope.share(roll_up(cities))
-        postal = scope.share(postal_rates(states))
-        return scope.deliver(league_table({name: build_report(name, states, postal) for name in names}))
+        # A postal report goes first, because it is a first use of both shared tables.
+        postal_first = sorted(names, key=lambda name: not REPORTS[name].reads_postal)
+        delivered = scope.deliver_each(postal_first, lambda name: build_report(name, states, postal))
+    return {name: delivered[name] for name in names}
 
 
 def regional_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,23 +62,36 @@ def regional_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league_table(run_regional_job(spark, restore_files(spark, tables_dir, "city_lines")))
 
 
-def regional_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nine reports on the ``cities`` table, from a single scan of it."""
-    return deliver_league_table(read_table(spark, tables_dir, "cities"))
+def regional_statistics_all_modes(spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """The nine reports on the ``cities`` table in each reuse mode. Every mode starts from the cities."""
+    cities = read_table(spark, tables_dir, "cities")
+    return stack({mode: league_table(deliver_reports(cities, mode, checkpoint_dir)) for mode in ReuseMode}, "mode")
 
 
-def postal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Only the two postal reports, from a postal table that is cached on top of the cached roll-up."""
-    cities = read_table(spark, tables_dir, "cities")
-    return deliver_league_table(cities, ReuseMode.CACHE, names=tuple(POSTAL_REPORTS))
+def reports_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports on ``cities`` with nothing shared: nine scans, each of only the columns it needs."""
+    return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.NONE))
 
 
-def regional_statistics_all_modes(
-    spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None
-) -> DataFrame:
-    """The nine reports on the ``cities`` table in each reuse mode. Every mode starts from the cities."""
-    cities = read_table(spark, tables_dir, "cities")
-    return stack({mode: deliver_league_table(cities, mode, checkpoint_dir) for mode in ReuseMode}, "mode")
+def reports_from_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports on ``cities`` from a roll-up that the executors keep."""
+    return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.CACHE))
+
+
+def reports_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports on ``cities`` from a roll-up that is written to shared storage before the first of them."""
+    return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.CHECKPOINT))
+
+
+def reports_from_lazy_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports on ``cities`` from a roll-up that the first of them writes to shared storage."""
+    return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.CHECKPOINT_LAZY))
+
+
+def postal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the two postal reports, from a postal table that is cached on top of the cached roll-up."""
+    names = [name for name, report in REPORTS.items() if report.reads_postal]
+    return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.CACHE, names=names))
 
 
 def city_files_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:

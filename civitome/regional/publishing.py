@@ -1,12 +1,13 @@
 """Publish the state reports as tables, picking up wherever an earlier run stopped."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitome.plans.concurrent import for_each
 from civitome.plans.scratch import new_folder
-from civitome.regional.reports import REPORT_NAMES, STATE_REPORTS, build_report, league_table, postal_rates
+from civitome.regional.reports import REPORTS, build_report, league_table
 from civitome.regional.rollup import roll_up
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import VersionedTable
@@ -20,10 +21,11 @@ class Publication:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._rollup = VersionedTable(spark, f"{folder}/state_rollup")
-        self._reports = {name: VersionedTable(spark, f"{folder}/{name}") for name in REPORT_NAMES}
+        self._reports = {name: VersionedTable(spark, f"{folder}/{name}") for name in REPORTS}
 
-    def publish(self, load_cities: Callable[[], DataFrame], names: Sequence[str] = REPORT_NAMES) -> list[str]:
+    def publish(self, load_cities: Callable[[], DataFrame], names: Collection[str] = REPORTS) -> list[str]:
         """Write those of the named reports that are not finished, and return their names.
 
         ``load_cities`` is called only while no finished roll-up is stored.
@@ -31,14 +33,12 @@ class Publication:
         missing = [name for name in names if not self._reports[name].exists()]
         if missing:
             states = self._stored_rollup(load_cities)
-            postal = postal_rates(states)
-            for name in missing:
-                self._reports[name].write(build_report(name, states, postal))
+            for_each(self._spark, missing, lambda name: self._reports[name].write(build_report(name, states)))
         return missing
 
     def read(self) -> dict[str, DataFrame]:
         """All nine published tables; raises ``FileNotFoundError`` while one is unfinished."""
-        return {name: table.read() for name, table in self._reports.items()}
+        return for_each(self._spark, REPORTS, lambda name: self._reports[name].read())
 
     def _stored_rollup(self, load_cities: Callable[[], DataFrame]) -> DataFrame:
         return self._rollup.read() if self._rollup.exists() else self._rollup.write(roll_up(load_cities()))
@@ -51,7 +51,8 @@ def resume_regional_reports(spark: SparkSession, tables_dir: str, folder: str |
     """
     folder = folder or new_folder(spark, "reports")
     load_cities = partial(read_table, spark, tables_dir, "cities")
-    Publication(spark, folder).publish(load_cities, list(STATE_REPORTS))
+    early = [name for name, report in REPORTS.items() if not report.reads_postal]
+    Publication(spark, folder).publish(load_cities, early)
     restarted = Publication(spark, folder)
     restarted.publish(load_cities)
     return league_table(restarted.read())

@@ -5,12 +5,14 @@ are in rank order: highest measure first, nulls last, ties to the smaller state.
 rounded.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.functions.numbers import truncated_rate
+from civitome.operators.ranking import top_per_group
 from civitome.plans.reuse import stack
 from civitome.regional.rollup import read_states
 
@@ -18,156 +20,156 @@ LONG_LIST = 30
 SHORT_LIST = 5
 
 
-def postal_rates(states: DataFrame) -> DataFrame:
-    """Post offices per million people and per 100,000 km² for every state; both postal reports read it."""
-    return states.selectExpr("state", "capital", "pop_2016", "post_offices_ct", "area").withColumns(
-        {
-            "post_office_1m_inh": _per_million_people("post_offices_ct"),
-            "post_office_100k_km2": truncated_rate("post_offices_ct", "area", per=100_000, decimals=2),
-        }
-    )
-
-
-def most_populous(states: DataFrame) -> DataFrame:
-    """States by population."""
-    return _leaders(states, ["pop_2016"], LONG_LIST)
+@dataclass(frozen=True)
+class Report:
+    """A ranking of the states by one measure."""
 
+    measure: str
+    """The name of the column to rank by."""
 
-def largest(states: DataFrame) -> DataFrame:
-    """States by area, rounded to two decimals."""
-    return _leaders(states.withColumn("area", F.round("area", 2)), ["area"], LONG_LIST)
+    formula: Callable[[], Column] | None = None
+    """Computes the measure, unless the input has it ready."""
 
+    shown: tuple[str, ...] = ()
+    """SQL for the figures that are listed before the measure."""
 
-def most_restaurants(states: DataFrame) -> DataFrame:
-    """States by chain restaurants per million people."""
-    rated = states.withColumn("mcd_1m_inh", _per_million_people("mc_donalds_ct"))
-    return _leaders(rated, ["pop_2016", "mc_donalds_ct", "mcd_1m_inh"])
+    length: int = SHORT_LIST
 
+    reads_postal: bool = False
+    """Whether the input is the postal table rather than the roll-up."""
 
-def most_supermarkets(states: DataFrame) -> DataFrame:
-    """States by chain supermarkets per million people."""
-    rated = states.withColumn("walmart_1m_inh", _per_million_people("wal_mart_ct"))
-    return _leaders(rated, ["pop_2016", "wal_mart_ct", "walmart_1m_inh"])
+    def value(self) -> Column:
+        """The measure of a state."""
+        return self.formula() if self.formula else F.col(self.measure)
 
+    def rank(self, states: DataFrame) -> DataFrame:
+        """The leading states in rank order."""
+        if self.formula:
+            states = states.withColumn(self.measure, self.formula())
+        listed = states.selectExpr("state", "capital", *self.shown, self.measure)
+        return listed.orderBy(F.desc(self.measure), "state").limit(self.length)
 
-def richest(states: DataFrame) -> DataFrame:
-    """States by GDP per head in whole currency units."""
-    whole = states.withColumn("gdp_capita", F.expr("try_cast(gdp_capita AS bigint)"))
-    return _leaders(whole, ["pop_2016", "gdp_2016", "gdp_capita"])
 
-
-def most_post_offices_per_person(postal: DataFrame) -> DataFrame:
-    """States by post offices per million people, from ``postal_rates``."""
-    return _leaders(postal, ["pop_2016", "post_offices_ct", "post_office_1m_inh"])
-
-
-def most_post_offices_per_area(postal: DataFrame) -> DataFrame:
-    """States by post offices per 100,000 km², from ``postal_rates``."""
-    return _leaders(postal, ["post_offices_ct", "area", "post_office_100k_km2"])
+def _per_million_people(amount: str) -> Column:
+    return truncated_rate(amount, "pop_2016", per=1_000_000, decimals=2)
 
 
-def most_vehicles(states: DataFrame) -> DataFrame:
-    """States by cars and motorcycles per thousand people. A state that lacks either count has no rate."""
-    rate = truncated_rate(F.expr("cars_ct + moto_ct"), "pop_2016", per=1000, decimals=2)
-    return _leaders(states.withColumn("veh_1k_inh", rate), ["pop_2016", "cars_ct", "moto_ct", "veh_1k_inh"])
+REPORTS = {
+    "population": Report("pop_2016", length=LONG_LIST),
+    "area": Report("area", lambda: F.round("area", 2), length=LONG_LIST),
+    "mcdonalds": Report("mcd_1m_inh", lambda: _per_million_people("mc_donalds_ct"), ("pop_2016", "mc_donalds_ct")),
+    "walmart": Report("walmart_1m_inh", lambda: _per_million_people("wal_mart_ct"), ("pop_2016", "wal_mart_ct")),
+    "gdp_per_capita": Report("gdp_capita", lambda: F.expr("try_cast(gdp_capita AS bigint)"), ("pop_2016", "gdp_2016")),
+    "post_by_population": Report("post_office_1m_inh", shown=("pop_2016", "post_offices_ct"), reads_postal=True),
+    "post_by_area": Report("post_office_100k_km2", shown=("post_offices_ct", "area"), reads_postal=True),
+    "vehicles": Report(
+        "veh_1k_inh",
+        lambda: truncated_rate(F.expr("cars_ct + moto_ct"), "pop_2016", per=1000, decimals=2),
+        ("pop_2016", "cars_ct", "moto_ct"),
+    ),
+    "agriculture": Report(
+        "agr_area_pct",
+        lambda: truncated_rate("agr_area", "area", per=100, decimals=1),
+        ("try_cast(area AS bigint) AS area", "agr_area"),
+    ),
+}
 
 
-def most_planted(states: DataFrame) -> DataFrame:
-    """States by the percentage of their land that is planted, taken before the area is cut to whole km²."""
-    rated = states.withColumns(
-        {
-            "agr_area_pct": truncated_rate("agr_area", "area", per=100, decimals=1),
-            "area": F.expr("try_cast(area AS bigint)"),
-        }
-    )
-    return _leaders(rated, ["area", "agr_area", "agr_area_pct"])
-
-
-# Reports that read the roll-up, and reports that read the postal table derived from it.
-STATE_REPORTS = {
-    "population": most_populous,
-    "area": largest,
-    "mcdonalds": most_restaurants,
-    "walmart": most_supermarkets,
-    "gdp_per_capita": richest,
-    "vehicles": most_vehicles,
-    "agriculture": most_planted,
-}
-POSTAL_REPORTS = {
-    "post_by_population": most_post_offices_per_person,
-    "post_by_area": most_post_offices_per_area,
-}
-REPORT_NAMES = (*STATE_REPORTS, *POSTAL_REPORTS)
+def postal_rates(states: DataFrame) -> DataFrame:
+    """Post offices per million people and per 100,000 km² for every state; both postal reports read it."""
+    return _with_postal_rates(states.selectExpr("state", "capital", "pop_2016", "post_offices_ct", "area"))
 
 
-def build_report(name: str, states: DataFrame, postal: DataFrame) -> DataFrame:
-    """One report by name, from a roll-up and its postal table."""
-    return POSTAL_REPORTS[name](postal) if name in POSTAL_REPORTS else STATE_REPORTS[name](states)
+def build_report(name: str, states: DataFrame, postal: DataFrame | None = None) -> DataFrame:
+    """One report by name, from a roll-up and, if there is one to share, its postal table."""
+    report = REPORTS[name]
+    if not report.reads_postal:
+        return report.rank(states)
+    return report.rank(postal_rates(states) if postal is None else postal)
 
 
 def league_table(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Several reports as one table of ``report``, ``position``, ``state``, ``capital`` and ``value``."""
+    """Finished reports as one table of ``report``, ``position``, ``state``, ``capital`` and ``value``."""
     values = {
-        name: report.selectExpr("state", "capital", f"double({report.columns[-1]}) AS value")
+        name: report.selectExpr("state", "capital", f"double({REPORTS[name].measure}) AS value")
         for name, report in reports.items()
     }
-    position = F.row_number().over(Window.partitionBy("report").orderBy(F.desc("value"), "state"))
-    return stack(values, "report").select("report", position.alias("position"), "state", "capital", "value")
+    return _numbered(stack(values, "report"))
 
 
-def _per_million_people(amount: str) -> Column:
-    return truncated_rate(amount, "pop_2016", per=1_000_000, decimals=2)
+def league_table_of(states: DataFrame) -> DataFrame:
+    """The ``league_table`` of all nine reports, from a plan that reads the roll-up only once."""
+    measures = F.array(*(report.value().cast("double") for report in REPORTS.values()))
+    values = _with_postal_rates(states).select("state", "capital", F.posexplode(measures).alias("place", "value"))
+    numbered = _numbered(values.withColumn("report", F.expr(f"array{tuple(REPORTS)}[place]")))
+    lengths = ", ".join(f"'{name}', {report.length}" for name, report in REPORTS.items())
+    return numbered.where(f"position <= map({lengths})[report]")
+
+
+def _with_postal_rates(states: DataFrame) -> DataFrame:
+    return states.withColumns(
+        {
+            "post_office_1m_inh": _per_million_people("post_offices_ct"),
+            "post_office_100k_km2": truncated_rate("post_offices_ct", "area", per=100_000, decimals=2),
+        }
+    )
 
 
-def _leaders(states: DataFrame, columns: list[str], count: int = SHORT_LIST) -> DataFrame:
-    return states.selectExpr("state", "capital", *columns).orderBy(F.desc(columns[-1]), "state").limit(count)
+def _numbered(values: DataFrame) -> DataFrame:
+    leaders = top_per_group(values, ["report"], [F.desc("value"), "state"], LONG_LIST)
+    return leaders.selectExpr("report", "position", "state", "capital", "value")
 
 
 def postal_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both postal rates of every state, best served population first."""
+    """Both postal rates of every state in the ``cities`` table, best served population first."""
     return postal_rates(read_states(spark, tables_dir)).orderBy(F.desc("post_office_1m_inh"), "state")
 
 
 def rank_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 most populous states in the ``cities`` table."""
-    return most_populous(read_states(spark, tables_dir))
+    return build_report("population", read_states(spark, tables_dir))
 
 
 def rank_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 30 largest states."""
-    return largest(read_states(spark, tables_dir))
+    """The 30 largest states, by area rounded to two decimals."""
+    return build_report("area", read_states(spark, tables_dir))
 
 
 def rank_mcdonalds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five states with the most chain restaurants per million people."""
-    return most_restaurants(read_states(spark, tables_dir))
+    return build_report("mcdonalds", read_states(spark, tables_dir))
 
 
 def rank_walmart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five states with the most chain supermarkets per million people."""
-    return most_supermarkets(read_states(spark, tables_dir))
+    return build_report("walmart", read_states(spark, tables_dir))
 
 
 def rank_gdp_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five states with the highest GDP per head."""
-    return richest(read_states(spark, tables_dir))
+    """The five states with the highest GDP per head, in whole currency units."""
+    return build_report("gdp_per_capita", read_states(spark, tables_dir))
 
 
 def rank_post_by_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five states with the most post offices per million people."""
-    return most_post_offices_per_person(postal_rates(read_states(spark, tables_dir)))
+    return build_report("post_by_population", read_states(spark, tables_dir))
 
 
 def rank_post_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five states with the most post offices per 100,000 km²."""
-    return most_post_offices_per_area(postal_rates(read_states(spark, tables_dir)))
+    return build_report("post_by_area", read_states(spark, tables_dir))
 
 
 def rank_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five states with the most cars and motorcycles per thousand people."""
-    return most_vehicles(read_states(spark, tables_dir))
+    """The five states with the most cars and motorcycles per thousand people; a state needs both counts."""
+    return build_report("vehicles", read_states(spark, tables_dir))
 
 
 def rank_agriculture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five states with the largest share of their land planted."""
-    return most_planted(read_states(spark, tables_dir))
+    """The five states with the largest share of their land planted, taken before the area is cut to km²."""
+    return build_report("agriculture", read_states(spark, tables_dir))
+
+
+def regional_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nine reports on the ``cities`` table in one query, with nothing cached or stored."""
+    return league_table_of(read_states(spark, tables_dir))

@@ -31,22 +31,23 @@ def roll_up(cities: DataFrame) -> DataFrame:
     Every task reduces its cities to one row per state before the only shuffle, so a large state
     costs no more than a small one. ``cities`` may be a stream.
     """
-    states = clean(cities).groupBy("state").agg(
+    by_state = clean(cities).groupBy("state")
+    states = by_state.agg(
         capital_city().alias("capital"),
-        F.sum("ibge_res_pop_bras").alias("pop_brazil"),
-        F.sum("ibge_res_pop_estr").alias("pop_foreign"),
-        F.sum("pop_gdp").alias("pop_2016"),
+        F.expr("sum(ibge_res_pop_bras) AS pop_brazil"),
+        F.expr("sum(ibge_res_pop_estr) AS pop_foreign"),
+        F.expr("sum(pop_gdp) AS pop_2016"),
         exact_sum("gdp").alias("gdp_2016"),
-        F.sum("post_offices").alias("post_offices_ct"),
-        F.sum("wal_mart").alias("wal_mart_ct"),
-        F.sum("mac").alias("mc_donalds_ct"),
-        F.sum("cars").alias("cars_ct"),
-        F.sum("motorcycles").alias("moto_ct"),
+        F.expr("sum(post_offices) AS post_offices_ct"),
+        F.expr("sum(wal_mart) AS wal_mart_ct"),
+        F.expr("sum(mac) AS mc_donalds_ct"),
+        F.expr("sum(cars) AS cars_ct"),
+        F.expr("sum(motorcycles) AS moto_ct"),
         exact_sum("area").alias("area"),
-        (F.sum("ibge_planted_area") / HECTARES_PER_KM2).alias("agr_area"),
-        F.sum("ibge_crop_production").alias("agr_prod"),
-        F.sum("hotels").alias("hotels_ct"),
-        F.sum("beds").alias("beds_ct"),
+        F.expr(f"sum(ibge_planted_area) / {HECTARES_PER_KM2} AS agr_area"),
+        F.expr("sum(ibge_crop_production) AS agr_prod"),
+        F.expr("sum(hotels) AS hotels_ct"),
+        F.expr("sum(beds) AS beds_ct"),
     )
     return states.withColumn("gdp_capita", gdp_per_head("gdp_2016", "pop_2016"))
 

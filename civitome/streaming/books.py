@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from civitome.books.catalogue import with_main_author
 from civitome.books.ratings import IS_FIVE, breakdown
+from civitome.operators.dedupe import drop_resends
 from civitome.schemas import CATALOGUE_FIELDS, text_ddl
 from civitome.sources.delimited import CATALOGUE_DIALECT
 from civitome.sources.deliveries import split_by_arrival, split_evenly
@@ -38,7 +39,7 @@ class DailyRatings(SummaryStream):
             f"{IS_FIVE} AS is_five",
             "date(sent_at) > date(rated_at) AS is_late",
         )
-        days = events.dropDuplicates(["event_id"]).groupBy("rated_on", "lang")
+        days = drop_resends(events, "event_id").groupBy("rated_on", "lang")
         counts = ["count(*) AS event_ct", "count_if(is_five) AS five_ct", "count_if(is_late) AS late_ct"]
         return days.agg(*map(F.expr, counts))
 

@@ -16,12 +16,14 @@ from civitome.sources.versioned import VersionedTable
 # For a few hundred keys: every state partition costs a commit per batch, and none of them is busy.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-# For state that grows with the data: keep it off the heap and upload only what a batch changed.
+# For state that grows with the data: keep it off the heap, upload only what a batch changed, and do
+# not read each key before writing it just to count the keys.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
