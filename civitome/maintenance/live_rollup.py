@@ -1,5 +1,7 @@
 """A stored state roll-up that follows corrections by adding differences."""
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ class LiveRollup:
     def apply(self, delivery: DataFrame) -> None:
         """Take in the corrections that are newer than what each city has."""
         changes = pending_changes(delivery)
-        entries = self._journal.read(self._journal.versions()).join(changes, CITY_KEY, "left_semi")
+        entries = self._journal.read(self._journal.history()).join(changes, CITY_KEY, "left_semi")
         standing = entries.groupBy(*CITY_KEY).agg(
             *(F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING),
             F.expr(f"struct({', '.join(f'-sum({name}) AS {name}' for name in _AMOUNTS)}) AS reversal"),
@@ -69,15 +71,15 @@ class LiveRollup:
 
     def _post(self) -> None:
         """Add the journal versions that the totals lack. The totals' label is the last one they include."""
-        posted = self._totals.versions()[-1:]
-        last_posted = int(posted[0].label) if posted else 0
-        pending = [version for version in self._journal.versions() if version.number > last_posted]
+        posted = next(self._totals.history(), None)
+        last_posted = int(posted.label) if posted else 0
+        pending = list(takewhile(lambda version: version.number > last_posted, self._journal.history()))
         if not pending:
             return
         entries = self._journal.read(pending).selectExpr("state", *_AMOUNTS)
         if posted:
-            entries = entries.unionByName(self._totals.read(posted))
-        self._totals.write(entries.groupBy("state").agg(*_sums()), label=str(pending[-1].number))
+            entries = entries.unionByName(self._totals.read([posted]))
+        self._totals.write(entries.groupBy("state").agg(*_sums()), label=str(pending[0].number))
 
 
 def _sums() -> list[Column]:

@@ -1,7 +1,8 @@
 """Learn a city's development index and settlement type from its other figures.
 
 Every fifth row id is held out: it is predicted like the rest, but neither its label nor its figures
-reach the model.
+reach the model. Both models are fitted to sums and counts, so they do not depend on how the input is
+partitioned.
 """
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -10,14 +11,31 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.models.features import CITY_FEATURES, Evaluation, select_features
+from civitome.models.common import Evaluation, select_features
 from civitome.plans.scratch import stage
 from civitome.regional.cleaning import with_numbers
 from civitome.sources.tables import read_table
 
-MAX_CLASSES = 100
+# The first population figure that a city has.
+_PEOPLE = "coalesce(nullif(pop_gdp, 0), nullif(estimated_pop, 0), ibge_res_pop)"
+_PER_PERSON = ["cars", "motorcycles", "pay_tv", "fixed_phones", "comp_tot", "mun_expendit"]
+
+FEATURES = {
+    "log_people": f"ln({_PEOPLE})",
+    "log_density": f"ln(try_divide({_PEOPLE}, area))",
+    "log_gdp_per_head": "ln(gdp_capita)",
+    "urban_share": "coalesce(try_divide(ibge_du_urban, ibge_du), try_divide(ibge_pop, ibge_res_pop))",
+    "elderly_share": "try_divide(ibge_60, ibge_pop)",
+    **{f"log_{name}_per_person": f"ln(try_divide({name} + 1D, {_PEOPLE}))" for name in _PER_PERSON},
+}
+
+# What makes a place urban or rural, with the range over which each feature is cut into bins.
+SETTLEMENT_RANGES = {"log_people": (6, 14), "log_density": (-2, 9), "urban_share": (0, 1)}
+_BINS = 30
+_TREE_TASKS = 4
+
+MAX_SETTLEMENT_TYPES = 100
 
-_IS_HELD_OUT = "row_id % 5 = 0"
 _IS_TRAINING = "NOT held_out AND target IS NOT NULL"
 _IS_TEST = "held_out AND target IS NOT NULL"
 
@@ -25,51 +43,53 @@ _IS_TEST = "held_out AND target IS NOT NULL"
 def estimate_development(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
     """Every city's ``predicted`` index from a ridge regression, and the held-out error.
 
-    The regression is solved from sums that one pass collects.
+    A missing feature takes its mean over the training rows.
     """
     examples = _examples(cities, "if(idhm BETWEEN 0 AND 1, idhm, NULL)")
-    training = examples.where(_IS_TRAINING)
-    mean, varies = training.selectExpr("coalesce(avg(target), 0.5D)", "min(target) < max(target)").first()
+    summary = ["coalesce(avg(target), 0.5D)", "min(target) < max(target)", *(f"avg({name})" for name in FEATURES)]
+    mean, varies, *feature_means = examples.where(_IS_TRAINING).selectExpr(*summary).first()
     if varies:
-        model = LinearRegression(labelCol="target", regParam=1e-4, solver="normal").fit(training)
+        filled = ", ".join(f"coalesce({name}, {value or 0}D)" for name, value in zip(FEATURES, feature_means))
+        examples = examples.withColumn("features", array_to_vector(F.expr(f"array({filled})")))
+        model = LinearRegression(labelCol="target", regParam=1e-4, solver="normal").fit(examples.where(_IS_TRAINING))
         scored = model.transform(examples).withColumn("predicted", F.expr("least(greatest(prediction, 0D), 1D)"))
     else:
         scored = examples.withColumn("predicted", F.lit(mean))
-    errors = [f"sqrt(avg(pow(target - {guess}, 2)))" for guess in ("predicted", f"{mean}D")]
-    measured = scored.where(_IS_TEST).selectExpr("count(*)", *errors).first()
-    return scored.select("row_id", "held_out", "predicted"), Evaluation("root mean squared error", *measured)
+    evaluation = Evaluation.of_numbers(scored.where(_IS_TEST), "target", mean)
+    return scored.select("row_id", "held_out", "predicted"), evaluation
 
 
 def estimate_settlement_type(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
-    """Every city's ``predicted`` rural or urban type from a decision tree, and the held-out error."""
-    examples = _examples(cities, "rural_urban")
-    training = examples.where(_IS_TRAINING)
-    commonest_first = training.groupBy("target").count().orderBy(F.desc("count"), "target")
-    classes = [row.target for row in commonest_first.take(MAX_CLASSES + 1)]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"rural_urban has more than {MAX_CLASSES} values and cannot be a settlement type")
-
-    names = F.lit(classes).cast("array<string>")
-    if len(classes) > 1:
-        numbered = training.withColumn("label", F.array_position(names, F.col("target")) - 1.0)
-        tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=0).fit(numbered)
-        scored = tree.setRawPredictionCol("").setProbabilityCol("").transform(examples)
+    """Every city's ``predicted`` rural or urban type from a decision tree, and the held-out error.
+
+    One pass counts the training rows per type and combination of bins. The tree is grown on those
+    counts as weights, where it would otherwise scan all cities once for each of its levels.
+    """
+    bins = (f"coalesce(width_bucket({name}, {low}, {high}, {_BINS}), -1)" for name, (low, high) in SETTLEMENT_RANGES.items())
+    examples = _examples(cities, "rural_urban").withColumn("bins", F.expr(f"array({', '.join(bins)})"))
+    cells = stage(examples.where(_IS_TRAINING).groupBy("bins", "target").agg(F.expr("count(*) AS weight")), "cells")
+    commonest_first = cells.groupBy("target").sum("weight").orderBy(F.desc("sum(weight)"), "target")
+    types = [row.target for row in commonest_first.take(MAX_SETTLEMENT_TYPES + 1)]
+    if len(types) > MAX_SETTLEMENT_TYPES:
+        raise ValueError(f"rural_urban has more than {MAX_SETTLEMENT_TYPES} values and cannot be a settlement type")
+
+    names, features = F.lit(types).cast("array<string>"), array_to_vector(F.col("bins"))
+    if len(types) > 1:
+        # A fixed layout, because the tree picks its candidate splits by position in the input.
+        cells = cells.repartition(_TREE_TASKS, "bins").sortWithinPartitions("bins", "target")
+        cells = cells.withColumns({"features": features, "label": F.array_position(names, F.col("target")) - 1.0})
+        tree = DecisionTreeClassifier(maxDepth=6, minWeightFractionPerNode=0.003, weightCol="weight", seed=0).fit(cells)
+        scored = tree.setRawPredictionCol("").setProbabilityCol("").transform(examples.withColumn("features", features))
     else:
         scored = examples.withColumn("prediction", F.lit(0))
-    scored = scored.withColumns({"predicted": F.get(names, F.expr("int(prediction)")), "commonest": F.get(names, 0)})
-    errors = [f"avg(if(target = {guess}, 0, 1))" for guess in ("predicted", "commonest")]
-    measured = scored.where(_IS_TEST).selectExpr("count(*)", *errors).first()
-    return scored.select("row_id", "held_out", "predicted"), Evaluation("error rate", *measured)
+    scored = scored.withColumn("predicted", F.get(names, F.expr("int(prediction)")))
+    evaluation = Evaluation.of_labels(scored.where(_IS_TEST), "target", types[0] if types else None)
+    return scored.select("row_id", "held_out", "predicted"), evaluation
 
 
 def _examples(cities: DataFrame, target: str) -> DataFrame:
-    """Row id, split, target and feature vector. A missing feature takes its mean over the training rows."""
-    kept = ["row_id", "held_out", "target"]
-    labelled = with_numbers(cities).withColumns({"held_out": F.expr(_IS_HELD_OUT), "target": F.expr(target)})
-    rows = stage(select_features(labelled, CITY_FEATURES, *kept), "examples")
-    means = rows.where(_IS_TRAINING).selectExpr(*(f"coalesce(avg({name}), 0D)" for name in CITY_FEATURES)).first()
-    filled = ", ".join(f"coalesce({name}, {mean}D)" for name, mean in zip(CITY_FEATURES, means))
-    return rows.select(*kept, array_to_vector(F.expr(f"array({filled})")).alias("features"))
+    labelled = with_numbers(cities).withColumns({"held_out": F.expr("row_id % 5 = 0"), "target": F.expr(target)})
+    return select_features(labelled, FEATURES, "row_id", "held_out", "target")
 
 
 def predict_development_index(spark: SparkSession, tables_dir: str) -> DataFrame:

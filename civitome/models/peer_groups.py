@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.models.features import select_features
+from civitome.models.common import select_features
 from civitome.sources.tables import read_table
 
 PEER_FEATURES = {

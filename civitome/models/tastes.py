@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.models.features import Evaluation
+from civitome.models.common import Evaluation
 from civitome.operators.skew import profile_key, salted_join
 from civitome.plans.scratch import stage
 from civitome.schemas import HIGHEST_RATING, LOWEST_RATING
@@ -52,8 +52,7 @@ class Tastes:
     def evaluate(self, predictions: DataFrame) -> Evaluation:
         """The error on the predicted rows that have a valid ``rating``."""
         rated = predictions.where(f"rating BETWEEN {LOWEST_RATING} AND {HIGHEST_RATING}")
-        errors = [f"sqrt(avg(pow(rating - {guess}, 2)))" for guess in ("predicted", f"{self.mean}D")]
-        return Evaluation("root mean squared error", *rated.selectExpr("count(*)", *errors).first())
+        return Evaluation.of_numbers(rated, "rating", self.mean)
 
 
 def _effects(ratings: DataFrame, key: str, residual: str, name: str) -> DataFrame:

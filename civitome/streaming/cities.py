@@ -13,7 +13,7 @@ from civitome.sources.delimited import CITY_DIALECT, with_declared_types
 from civitome.sources.deliveries import split_by_arrival
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import Version, VersionedTable
-from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows
+from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows, state_partitions_for
 from civitome.streaming.folder_stream import LARGE_STATE, FolderStream, SummaryStream
 
 
@@ -53,9 +53,12 @@ class LatestCityFigures(FolderStream):
 
     def _live_versions(self) -> list[Version]:
         """The last full version and the changes after it."""
-        versions = self._table.versions()
-        last_full = max((version.number for version in versions if version.label == "full"), default=0)
-        return [version for version in versions if version.number >= last_full]
+        live = []
+        for version in self._table.history():
+            live.append(version)
+            if version.label == "full":
+                break
+        return live
 
     @cached_property
     def _table(self) -> VersionedTable:
@@ -72,4 +75,5 @@ def stream_state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_city_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill ``LatestCityFigures`` from ``city_updates``, in order of arrival."""
     updates = read_table(spark, tables_dir, "city_updates")
-    return backfill_rows(LatestCityFigures(spark), split_by_arrival(updates, DELIVERIES))
+    stream = LatestCityFigures(spark, state_partitions=state_partitions_for(updates))
+    return backfill_rows(stream, split_by_arrival(updates, DELIVERIES))

@@ -1,20 +1,22 @@
 """What all streams share: a landing folder, stored progress and a table of results."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from civitome.plans.scratch import new_folder
+from civitome.plans.settings import session_settings
 from civitome.schemas import TABLES, ddl, text_ddl
 from civitome.sources.delimited import Dialect
 from civitome.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # For a few hundred keys: every state partition costs a commit per batch, and none of them is busy.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE = {_PARTITIONS: "4"}
 
 # For state that grows with the data: keep it off the heap, upload only what a batch changed, and do
 # not read each key before writing it just to count the keys.
@@ -33,6 +35,9 @@ class FolderStream(ABC):
     Progress is stored beside the table, so a new stream on the same folders carries on where the
     last one stopped, with no row lost or counted twice. Folders that are not given are made in
     the session's shared folder.
+
+    ``state_partitions`` overrides the number of tasks that hold the state. Spark fixes that number
+    at a stream's first run.
     """
 
     settings: ClassVar[Mapping[str, str]] = {}
@@ -43,19 +48,21 @@ class FolderStream(ABC):
         landing_dir: str | None = None,
         output_dir: str | None = None,
         files_per_batch: int = 10_000,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.landing_dir = str(landing_dir or new_folder(spark, "landing"))
         self.output_dir = str(output_dir or new_folder(spark, "stream"))
         self._files_per_batch = files_per_batch
         self._table_dir = f"{self.output_dir}/table"
+        self._settings = {**self.settings, **({_PARTITIONS: str(state_partitions)} if state_partitions else {})}
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for files every ``interval``, such as "1 minute"; without one, stop after those that are there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger)
         # A query copies the session's settings when it starts, so they are needed only for that moment.
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self._settings):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -104,18 +111,3 @@ class SummaryStream(FolderStream):
     def _writer(self) -> DataStreamWriter:
         table = VersionedTable(self.spark, self._table_dir)
         return self._summary().writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.write(rows))
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from civitome.operators.skew import HOT_KEY_ROWS_SETTING
+from civitome.plans.settings import session_settings
 from civitome.schemas import TABLES
 from tests.awkward import awkward_rows
-from tests.support import Tables, settings
+from tests.support import Tables
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +57,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

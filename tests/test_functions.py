@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitome.functions import numbers, text
-from tests.support import frame, settings
+from civitome.plans.settings import session_settings
+from tests.support import frame
 
 
 def evaluate(spark, function, kind: str, inputs) -> list:
@@ -31,7 +32,7 @@ def evaluate(spark, function, kind: str, inputs) -> list:
     ],
 )
 def test_parsers(spark, ansi, function, cases):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, function, "string", cases) == list(cases.values())
 
 

@@ -58,6 +58,13 @@ def test_every_city_is_predicted_and_held_out_labels_play_no_part(
     assert_same_rows(tuples(estimate(relabelled)[0]), predictions)
 
 
+def test_settlement_type_does_not_depend_on_partitioning(spark, sample_tables):
+    cities = read_table(spark, sample_tables.dir, "cities").withColumn("copy", F.explode(F.lit(list(range(10)))))
+    cities = cities.withColumns({"row_id": F.expr("row_id * 10 + copy"), "pop_gdp": F.expr("pop_gdp * (copy + 1)")})
+    first, second = (city_labels.estimate_settlement_type(cities.repartition(parts))[0] for parts in (2, 7))
+    assert_same_rows(tuples(first), tuples(second))
+
+
 @pytest.mark.parametrize(
     ("labels", "index", "kinds"),
     [([], 0.5, {None}), ([(0.25, "urban")], 0.25, {"urban"}), ([(0.25, "urban"), (0.5, "rural")], 0.375, {"rural"})],

@@ -17,9 +17,10 @@ from civitome.operators.nearest import nearest_site
 from civitome.operators.ordered import running_totals, with_next_value
 from civitome.operators.reach import reach
 from civitome.operators.skew import profile_key, salted_join
+from civitome.plans.settings import session_settings
 from civitome.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, as_if_large
     random.shuffle(edges)
     monkeypatch.setattr("civitome.operators.components._BATCHES_AT_ONCE", 2)
     found = defaultdict(set)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         for node, component in tuples(connected_components(frame(spark, "a bigint, b bigint", edges))):
             found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(edges)

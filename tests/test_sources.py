@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from civitome.books.catalogue import run_catalogue_job
 from civitome.books.records import append
+from civitome.plans.settings import session_settings
 from civitome.quality.file_schema import describe_fields, schema_of
 from civitome.regional.job import city_files_inferred
 from civitome.schemas import CITY_FIELDS
@@ -16,7 +17,7 @@ from civitome.sources.line_archive import archive_files
 from civitome.sources.sql import TYPED_CITY_FILES
 from civitome.sources.versioned import VersionedTable
 from tests.awkward import CITY_HEADER, city_line
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 
 
 def test_inferred_types_lose_no_value(spark, tables):
@@ -63,7 +64,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, as_if_l
     files = {"long.csv": [f"line {number}" if number % 7 else "" for number in range(1, 500)], "short.csv": ["x", "y"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         archived = tuples(archive_files(spark, str(tmp_path)))
     assert sorted(archived) == [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
 
@@ -76,7 +77,7 @@ def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
         table.write(spark.range(100).where("assert_true(id < 99) IS NULL"))
     assert VersionedTable(spark, tmp_path).read().count() == 3
     table.write(spark.range(5), label="retry")
-    assert [version.label for version in table.versions()] == ["full", "retry"]
+    assert [version.label for version in table.history()] == ["retry", "full"]
     assert table.read().count() == 5
 
 
