@@ -19,8 +19,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 _QUANTILE_ACCURACY = 1000
 
 # Indicators that are taken as stated, and counts that are divided by the population.
-_STATED_INDICATORS = ["idhm", "gdp_capita"]
-_PER_PERSON_INDICATORS = ["cars", "motorcycles", "post_offices", "pay_tv", "fixed_phones", "comp_tot", "mac", "wal_mart"]
+_STATED = ["idhm", "gdp_capita"]
+_PER_PERSON = ["cars", "motorcycles", "post_offices", "pay_tv", "fixed_phones", "comp_tot", "mac", "wal_mart"]
 
 
 def leading_cities(cities: DataFrame, k: int = 5) -> DataFrame:
@@ -95,8 +95,8 @@ def quantiles(cities: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) ->
 
 def correlations(cities: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair of ten city indicators, over the cities that have both."""
-    indicators = {name: finite(name) for name in _STATED_INDICATORS}
-    indicators |= {name: F.expr(f"if(pop_gdp > 0, {name} / pop_gdp, NULL)") for name in _PER_PERSON_INDICATORS}
+    indicators = {name: finite(name) for name in _STATED}
+    indicators |= {name: F.expr(f"if(pop_gdp > 0, {name} / pop_gdp, NULL)") for name in _PER_PERSON}
     names = sorted(indicators)
     firsts, seconds = (f"array{places}" for places in zip(*combinations(range(len(names)), 2)))
 
@@ -105,7 +105,8 @@ def correlations(cities: DataFrame) -> DataFrame:
     points = points.selectExpr("pair", "v[first] AS a", f"v[{seconds}[pair]] AS b")
     complete = points.selectExpr("pair", "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
     # A constant is recognised by its range, because its computed variance need not be exactly 0.
-    pearson = "if(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"
+    both_vary = "min(a) < max(a) AND min(b) < max(b)"
+    pearson = f"if({both_vary}, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"
     pairs = complete.groupBy("pair").agg(F.expr("count(a) AS pair_ct"), F.expr(f"{pearson} AS correlation"))
     return pairs.selectExpr(
         f"array{tuple(names)}[{firsts}[pair]] AS indicator_a",

@@ -16,33 +16,30 @@ AUTHORS_PER_BLOCK = 256
 def shared_books(catalogue: DataFrame, authors_per_block: int = AUTHORS_PER_BLOCK) -> DataFrame:
     """For each linked pair, the books they share and that number over the books of either.
 
-    The pairs are the result here, so a book with n authors yields n(n-1)/2 rows; nothing is paired
-    only to be thrown away. Long lists are hashed into blocks, and each pair of blocks is joined
-    under its own key, which spreads even one huge book over the cluster.
+    The pairs are the result here, so a team of n authors yields n(n-1)/2 rows, once however many
+    books it wrote. Long lists are hashed into blocks, and each pair of blocks is joined under its
+    own key, which spreads even one huge book over the cluster.
     """
     credits = _credits(catalogue)
     books_of = credits.groupBy("author").agg(F.expr("count(*) AS books"))
-    teams = credits.groupBy("book_id").count().where("count > 1")
-    blocks_of = teams.selectExpr("book_id", f"ceil(count / {authors_per_block}) AS blocks")
-
-    members = salted_join(credits, books_of, profile_key(credits, "author"))
-    members = salted_join(members, blocks_of, profile_key(credits, "book_id"))
+    members = salted_join(_team_members(credits), books_of, profile_key(credits, "author"))
+    members = members.withColumn("blocks", F.expr(f"ceil(team_size / {authors_per_block})"))
     members = members.withColumn("block", F.expr("pmod(xxhash64(author), blocks)"))
-    lower = members.selectExpr(
-        "book_id", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "author AS a", "books AS a_books"
-    )
-    upper = members.selectExpr(
-        "book_id", "explode(sequence(0L, block)) AS low", "block AS high", "author AS b", "books AS b_books"
-    )
-    # The join's input is small beside its output, so Spark must not merge its partitions by their size.
-    tile = ["book_id", "low", "high"]
+    members = stage(members.withColumn("who", F.struct("author", "books")), "teams")
+
+    from_here, up_to_here = "explode(sequence(block, blocks - 1))", "explode(sequence(0L, block))"
+    lower = members.selectExpr("book_id", "block AS low", f"{from_here} AS high", "who AS a", "team_books")
+    upper = members.selectExpr("book_id", f"{up_to_here} AS low", "block AS high", "who AS b")
+    # The join's input is small beside its output, so Spark must neither broadcast it nor merge its partitions.
+    tile, tasks = ["book_id", "low", "high"], shuffle_partitions(catalogue.sparkSession)
+    pairs = lower.repartition(tasks, *tile).join(upper.repartition(tasks, *tile).hint("merge"), tile)
     return (
-        lower.repartition(shuffle_partitions(catalogue.sparkSession), *tile)
-        .join(upper, tile)
-        .where("low < high OR a < b")
-        .selectExpr("least(a, b) AS author_a", "greatest(a, b) AS author_b", "a_books + b_books AS both")
-        .groupBy("author_a", "author_b")
-        .agg(F.expr("count(*) AS book_ct"), F.expr("count(*) / (max(both) - count(*)) AS overlap"))
+        pairs.where("low < high OR a.author < b.author")
+        .groupBy(F.expr("least(a.author, b.author) AS author_a"), F.expr("greatest(a.author, b.author) AS author_b"))
+        .agg(
+            F.expr("sum(team_books) AS book_ct"),
+            F.expr("sum(team_books) / (max(a.books + b.books) - sum(team_books)) AS overlap"),
+        )
     )
 
 
@@ -51,7 +48,7 @@ def author_groups(catalogue: DataFrame) -> DataFrame:
 
     Linking a book's authors to just one of them connects the same groups with one edge per credit.
     """
-    authors, credits = _numbered(catalogue)
+    authors, credits = _numbered(_credits(catalogue))
     firsts = credits.groupBy("book_id").agg(F.expr("min(node) AS b"))
     edges = salted_join(credits, firsts, profile_key(credits, "book_id")).selectExpr("node AS a", "b")
 
@@ -62,7 +59,8 @@ def author_groups(catalogue: DataFrame) -> DataFrame:
 
 def influence(catalogue: DataFrame) -> DataFrame:
     """The PageRank of every author who has a co-author, to within 0.1%. Scores average 1."""
-    authors, credits = _numbered(catalogue)
+    members = stage(_team_members(_credits(catalogue)).select("book_id", "author"), "teams")
+    authors, credits = _numbered(members)
     scores = pagerank(credits.selectExpr("book_id AS set", "node AS member"))
     return authors.join(scores.toDF("node", "coauthor_ct", "score"), "node").drop("node")
 
@@ -71,9 +69,20 @@ def _credits(catalogue: DataFrame) -> DataFrame:
     return stage(authorship(catalogue).select("book_id", "author"), "credits")
 
 
-def _numbered(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _team_members(credits: DataFrame) -> DataFrame:
+    """The credits of one book for each set of two or more authors, with ``team_size`` and ``team_books``.
+
+    Equal sets are recognised by a 128-bit fingerprint, so no author list is ever gathered in one place.
+    """
+    halves = (F.expr(f"bit_xor(xxhash64({half}, author)) AS half_{half}") for half in (1, 2))
+    books = credits.groupBy("book_id").agg(F.expr("count(*) AS team_size"), *halves).where("team_size > 1")
+    alike = books.groupBy("team_size", "half_1", "half_2")
+    teams = alike.agg(F.expr("min(book_id) AS book_id"), F.expr("count(*) AS team_books")).drop("half_1", "half_2")
+    return salted_join(credits, teams, profile_key(credits, "book_id"))
+
+
+def _numbered(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A ``node`` number for each author, and the credits by that number: it shuffles far faster than a name."""
-    credits = _credits(catalogue)
     authors = stage(credits.select("author").distinct().withColumn("node", F.monotonically_increasing_id()), "authors")
     return authors, stage(salted_join(credits, authors, profile_key(credits, "author")).drop("author"), "credits")
 

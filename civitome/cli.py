@@ -10,7 +10,7 @@ from civitome.books.catalogue import run_catalogue_job
 from civitome.books.ratings import run_rating_job
 from civitome.books.records import run_generator
 from civitome.plans.reuse import ReuseMode
-from civitome.quality.ingest import catalogue_load, city_load, judge_catalogue_lines, judge_city_lines
+from civitome.quality.ingest import catalogue_load, city_load, check_catalogue_lines, check_city_lines
 from civitome.regional.job import run_regional_job
 from civitome.regional.publishing import Publication
 from civitome.sources.delimited import read_city_files, with_declared_types
@@ -21,7 +21,7 @@ from civitome.streaming.cities import LatestCityFigures, StateRollup
 
 _ROWS_SHOWN = 100
 
-_LOADS = {"cities": (city_load, judge_city_lines), "catalogue": (catalogue_load, judge_catalogue_lines)}
+_LOADS = {"cities": (city_load, check_city_lines), "catalogue": (catalogue_load, check_catalogue_lines)}
 
 _STREAMS = {
     "state-rollup": StateRollup,
@@ -61,8 +61,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of files as a typed table with a quarantine, and print the number of lines per verdict."""
-    load, judge = _LOADS[args.kind]
-    stored = load(spark, args.output).write(judge(archive_files(spark, args.input)))
+    load, check = _LOADS[args.kind]
+    stored = load(spark, args.output).write(check(archive_files(spark, args.input)))
     _show({"verdicts": stored.groupBy("verdict").count().orderBy("verdict")})
 
 

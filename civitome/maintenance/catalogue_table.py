@@ -33,12 +33,12 @@ class CatalogueTable:
 
         Lines without exactly eight fields or without an id go to the quarantine.
         """
-        judged = split_lines(lines, CATALOGUE_DIALECT, CATALOGUE_FIELDS).withColumn("verdict", F.expr(_VERDICT))
-        judged = stage(judged.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")), "delivery")
+        checked = split_lines(lines, CATALOGUE_DIALECT, CATALOGUE_FIELDS).withColumn("verdict", F.expr(_VERDICT))
+        checked = stage(checked.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")), "delivery")
         origin = ["file_name", "line_no"]
-        self._quarantine.write(judged.where("verdict <> 'ok'").selectExpr(*origin, "line_text", "verdict"))
+        self._quarantine.write(checked.where("verdict <> 'ok'").selectExpr(*origin, "line_text", "verdict"))
 
-        stored, accepted = self._books.read(), judged.where("verdict = 'ok'")
+        stored, accepted = self._books.read(), checked.where("verdict = 'ok'")
         revised_ids = accepted.select("book_id").distinct()
         kept = salted_join(stored, revised_ids, profile_key(stored, "book_id"), "left_anti")
         listed = stored.selectExpr("book_id", "'updated' AS outcome").distinct()

@@ -65,7 +65,8 @@ def estimate_settlement_type(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
     One pass counts the training rows per type and combination of bins. The tree is grown on those
     counts as weights, where it would otherwise scan all cities once for each of its levels.
     """
-    bins = (f"coalesce(width_bucket({name}, {low}, {high}, {_BINS}), -1)" for name, (low, high) in SETTLEMENT_RANGES.items())
+    ranges = SETTLEMENT_RANGES.items()
+    bins = (f"coalesce(width_bucket({name}, {low}, {high}, {_BINS}), -1)" for name, (low, high) in ranges)
     examples = _examples(cities, "rural_urban").withColumn("bins", F.expr(f"array({', '.join(bins)})"))
     cells = stage(examples.where(_IS_TRAINING).groupBy("bins", "target").agg(F.expr("count(*) AS weight")), "cells")
     commonest_first = cells.groupBy("target").sum("weight").orderBy(F.desc("sum(weight)"), "target")

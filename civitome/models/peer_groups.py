@@ -41,7 +41,8 @@ def peer_groups(cities: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     means = assigned.groupBy("cluster_no").agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in PEER_FEATURES))
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in PEER_FEATURES)
     # There are k means.
-    return assigned.join(F.broadcast(means), "cluster_no").selectExpr("row_id", "cluster_no", f"sqrt({squares}) AS distance")
+    centred = assigned.join(F.broadcast(means), "cluster_no")
+    return centred.selectExpr("row_id", "cluster_no", f"sqrt({squares}) AS distance")
 
 
 def _fit(vectors: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -35,7 +35,8 @@ def estimate_missing_vehicles(cities: DataFrame) -> DataFrame:
 
     # One fit per measure.
     missing = counts.where("vehicles IS NULL").join(F.broadcast(fits), "measure", "left")
-    return missing.selectExpr("row_id", "measure", "exp(mean_y + by_p * (p - mean_p) + by_g * (g - mean_g)) AS estimate")
+    fitted = "mean_y + by_p * (p - mean_p) + by_g * (g - mean_g)"
+    return missing.selectExpr("row_id", "measure", f"exp({fitted}) AS estimate")
 
 
 def impute_vehicle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

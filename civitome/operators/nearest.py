@@ -105,7 +105,7 @@ def _prune(boxes: DataFrame) -> DataFrame:
     spans = [f"greatest(seeker.max_{a} - site.min_{a}, site.max_{a} - seeker.min_{a})" for a in _AXES]
     at_best, at_worst = (" + ".join(f"pow({side}, 2)" for side in sides) for sides in (gaps, spans))
     return (
-        boxes.selectExpr("seeker_parent", "seeker_cell", "site_cell", f"{at_best} AS at_best", f"{at_worst} AS at_worst")
+        boxes.withColumns({"at_best": F.expr(at_best), "at_worst": F.expr(at_worst)})
         .withColumn("bound", F.expr("min(at_worst) OVER (PARTITION BY seeker_parent, seeker_cell)"))
         .where(f"at_best <= bound + {_SLACK}D")
         .select("seeker_cell", "site_cell")

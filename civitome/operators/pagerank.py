@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,10 @@ from civitome.plans.scratch import stage
 
 NEIGHBOURS_PER_ROW = 2000
 
-# Steps between two writes to shared storage. With anchors a step reads the scores twice, which
-# doubles the plan, so fewer are chained.
-_STEPS_PER_WRITE = 7
-_STEPS_PER_WRITE_WITH_ANCHORS = 2
+# Steps between two writes to shared storage. They share one shuffle of the neighbour lists.
+_STEPS_PER_WRITE = 8
 
-_STATE = ("degree", "score", "previous")
+_STATE = ("degree", "parts", "score", "previous")
 
 
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -32,26 +30,32 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     third of the steps of plain power iteration.
     """
     graph = _Graph(members)
-    scores = graph.degrees.selectExpr("member", "degree", "1D AS score", "1D AS previous")
+    scores = graph.nodes.selectExpr("*", "1D AS score", "1D AS previous")
     weights = _chebyshev_weights(damping)
     gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
-    residual = f"({1 - damping}D + {damping}D * inflow - score)"
     error = 1 / (1 - damping)
     while error > tolerance:
-        steps = min(math.ceil(math.log(error / tolerance, gain_per_step)), graph.steps_per_write)
-        for weight in islice(weights, steps):
-            scores = graph.with_inflow(scores).selectExpr(
-                "owner AS member",
-                "degree",
-                f"{residual} AS residual",
-                f"previous + {weight}D * (score + {residual} - previous) AS score",
-                "score AS previous",
-            )
-        scores = stage(scores, "scores")
+        steps_needed = math.ceil(math.log(error / tolerance, gain_per_step))
+        for chain in batched(islice(weights, steps_needed), graph.steps_per_write):
+            for weight in chain:
+                scores = _advance(graph.with_inflow(scores), damping, weight)
+            scores = stage(scores, "scores")
         error = _error_bound(scores, damping)
     return scores.selectExpr("member", "degree", "previous + residual AS score")
 
 
+def _advance(flows: DataFrame, damping: float, weight: float) -> DataFrame:
+    residual = f"({1 - damping}D + {damping}D * inflow - score)"
+    return flows.selectExpr(
+        "owner AS member",
+        "degree",
+        "parts",
+        f"{residual} AS residual",
+        f"previous + {weight}D * (score + {residual} - previous) AS score",
+        "score AS previous",
+    )
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
@@ -83,8 +87,8 @@ class _Graph:
     def __init__(self, members: DataFrame):
         reached = reach(members.withColumnRenamed("member", "owner"), members)
         self._anchors, self._crowd = reached.anchors, reached.anchor_members
-        self._parts = f"ceil(degree / {NEIGHBOURS_PER_ROW})"
-        self.steps_per_write = _STEPS_PER_WRITE
+        # With anchors a step reads the scores twice, so chained steps would be computed again and again.
+        self.steps_per_write = _STEPS_PER_WRITE if self._anchors is None else 1
 
         # An anchor's total includes the owner's own share; a self link with sign -1 takes it out again.
         links = reached.paths.where("NOT in_anchor").selectExpr("owner", "member", "int(owner <> member) AS sign")
@@ -92,22 +96,23 @@ class _Graph:
             links = links.unionByName(self._anchors.selectExpr("owner", "owner AS member", "-1 AS sign"))
             self._crowd_key = profile_key(self._crowd, "member")
             self._anchor_key = profile_key(self._anchors, "set")
-            self.steps_per_write = _STEPS_PER_WRITE_WITH_ANCHORS
         links = stage(links.distinct(), "links")
 
         neighbours = links.selectExpr("owner", "bigint(sign) AS amount")
         if self._anchors is not None:
             neighbours = neighbours.unionByName(self._anchor_totals(self._crowd, "count(*)"))
         degrees = neighbours.groupBy(F.expr("owner AS member")).agg(F.expr("sum(amount) AS degree"))
-        self.degrees = stage(degrees.where("degree > 0"), "degrees")
+        parts = links.groupBy("member").agg(F.expr(f"ceil(count(*) / {NEIGHBOURS_PER_ROW}) AS parts"))
+        self.nodes = stage(degrees.where("degree > 0").join(parts, "member"), "nodes")
 
-        sized = salted_join(links, self.degrees, profile_key(links, "member"))
-        lists = sized.groupBy("member", F.expr(f"pmod(xxhash64(owner), {self._parts}) AS part"))
-        self._lists = stage(lists.agg(F.expr("collect_list(owner) AS owners"), F.expr("min(sign) AS own_sign")), "lists")
+        sized = salted_join(links, self.nodes.drop("degree"), profile_key(links, "member"))
+        by_part = sized.groupBy("member", F.expr("pmod(xxhash64(owner), parts) AS part"))
+        lists = by_part.agg(F.expr("collect_list(owner) AS owners"), F.expr("min(sign) AS own_sign"))
+        self._lists = stage(lists, "lists")
 
     def with_inflow(self, scores: DataFrame) -> DataFrame:
         """Each owner's state, and the sum of ``score / degree`` over its neighbours."""
-        parts = scores.selectExpr("*", f"explode(sequence(0L, {self._parts} - 1)) AS part")
+        parts = scores.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
         flows = (
             parts.join(self._lists, ["member", "part"])
             .selectExpr("*", "explode(owners) AS owner")

@@ -59,7 +59,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def profile_key(rows: DataFrame, *columns: str) -> Key:
     """Estimate which values of a key are hot, in one scan of its columns.
 
-    The estimate only decides how work is divided. A key that is misjudged either way gives the same
+    The estimate only decides how work is divided. A key that is mischecked either way gives the same
     results, so ``rows`` may be a cheaper table with about the same distribution.
     """
     threshold = hot_key_rows(rows.sparkSession)

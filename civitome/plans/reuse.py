@@ -71,14 +71,15 @@ class ReuseScope:
         The first runs alone, because its use fills a cache or writes a lazy checkpoint. The others
         then run side by side.
         """
-        first, *others = names
-        delivered = {first: self.deliver(build(first))}
-        return delivered | for_each(self._spark, others, lambda name: self.deliver(build(name)))
+        names = list(names)
+        first = {name: self.deliver(build(name)) for name in names[:1]}
+        return first | for_each(self._spark, names[1:], lambda name: self.deliver(build(name)))
 
     def __enter__(self) -> Self:
         self._cleanup.enter_context(checkpoints_in(self._spark, self._checkpoint_dir))
         context = self._spark.sparkContext
-        self._cleanup.callback(context.setLocalProperty, _WRITE_ALL_PENDING, context.getLocalProperty(_WRITE_ALL_PENDING))
+        before = context.getLocalProperty(_WRITE_ALL_PENDING)
+        self._cleanup.callback(context.setLocalProperty, _WRITE_ALL_PENDING, before)
         context.setLocalProperty(_WRITE_ALL_PENDING, "true")
         return self
 

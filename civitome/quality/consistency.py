@@ -44,7 +44,10 @@ def with_gdp_repair(cities: DataFrame) -> DataFrame:
     """
     stated, implied = F.col("gdp_stated"), F.col("gdp_implied")
     too_small = F.coalesce((stated > 0) & (stated < implied * _IMPLAUSIBLE_SHARE), F.lit(False))
-    both = {"gdp_stated": parse_decimal_comma("gdp"), "gdp_implied": F.col("pop_gdp") * finite("gdp_capita") / MONEY_UNIT}
+    both = {
+        "gdp_stated": parse_decimal_comma("gdp"),
+        "gdp_implied": F.col("pop_gdp") * finite("gdp_capita") / MONEY_UNIT,
+    }
     repair = {"repaired": too_small, "gdp_repaired": F.when(too_small, stated * MONEY_UNIT).otherwise(stated)}
     return cities.withColumns(both).withColumns(repair)
 

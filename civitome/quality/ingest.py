@@ -31,7 +31,7 @@ _STATE_CODE = r"if(state RLIKE '\\A *[A-Za-z]{2} *\\z', upper(trim(state)), 'oth
 
 
 class LineLoad:
-    """Judged lines, stored under ``zone=accepted`` and ``zone=quarantine`` of one versioned folder.
+    """Checked lines, stored under ``zone=accepted`` and ``zone=quarantine`` of one versioned folder.
 
     A single write fills both zones. So the lines are parsed once, each lands in exactly one zone,
     and the two always belong to the same run. ``layout`` maps further partition columns to SQL.
@@ -45,11 +45,11 @@ class LineLoad:
         labels = dict.fromkeys(["verdict", "line_text", *self._layout], "string")
         self._table = VersionedTable(spark, folder, ddl({**_ORIGIN, **fields, **labels}))
 
-    def write(self, judged: DataFrame) -> DataFrame:
+    def write(self, checked: DataFrame) -> DataFrame:
         """Replace the contents of both zones and return all lines as stored."""
         raw_line = "if(verdict = 'ok', NULL, line_text) AS line_text"
         partitions = (f"{value} AS {name}" for name, value in self._layout.items())
-        rows = judged.selectExpr(*_ORIGIN, *self._fields, "verdict", raw_line, *partitions)
+        rows = checked.selectExpr(*_ORIGIN, *self._fields, "verdict", raw_line, *partitions)
         if len(self._layout) > 1:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self._layout)
@@ -66,16 +66,16 @@ class LineLoad:
 
 
 def city_load(spark: SparkSession, folder: str) -> LineLoad:
-    """The store for ``judge_city_lines``, laid out by ``state_code``."""
+    """The store for ``check_city_lines``, laid out by ``state_code``."""
     return LineLoad(spark, folder, CLEANED_FIELDS, {"state_code": f"if(verdict = 'ok', {_STATE_CODE}, 'any')"})
 
 
 def catalogue_load(spark: SparkSession, folder: str) -> LineLoad:
-    """The store for ``judge_catalogue_lines``."""
+    """The store for ``check_catalogue_lines``."""
     return LineLoad(spark, folder, BOOK_FIELDS)
 
 
-def judge_city_lines(lines: DataFrame) -> DataFrame:
+def check_city_lines(lines: DataFrame) -> DataFrame:
     """Archived city lines, typed and cleaned, with the first ``verdict`` that applies.
 
     ``field_count``: not exactly 81 fields. ``missing_key``: no city or no state. ``bad_number``: a
@@ -89,11 +89,11 @@ def judge_city_lines(lines: DataFrame) -> DataFrame:
         WHEN city IS NULL OR state IS NULL THEN 'missing_key'
         WHEN {blanks} <> written_blanks THEN 'bad_number'
         ELSE 'ok' END"""
-    judged = with_numbers(with_declared_types(written)).withColumn("verdict", F.expr(verdict))
-    return with_store_counts(judged.drop("written_blanks", "is_complete"))
+    checked = with_numbers(with_declared_types(written)).withColumn("verdict", F.expr(verdict))
+    return with_store_counts(checked.drop("written_blanks", "is_complete"))
 
 
-def judge_catalogue_lines(lines: DataFrame) -> DataFrame:
+def check_catalogue_lines(lines: DataFrame) -> DataFrame:
     """Archived catalogue lines, typed, with the first ``verdict`` that applies.
 
     ``field_count``: not exactly eight fields, as when an unquoted comma shifts them. ``bad_id``: the
@@ -115,13 +115,13 @@ def judge_catalogue_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_cities(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load ``city_lines`` into ``folder`` and list the stored verdict of every data line."""
-    judged = judge_city_lines(read_table(spark, tables_dir, "city_lines"))
-    stored = city_load(spark, folder or new_folder(spark, "cities")).write(judged)
+    checked = check_city_lines(read_table(spark, tables_dir, "city_lines"))
+    stored = city_load(spark, folder or new_folder(spark, "cities")).write(checked)
     return stored.select(*_ORIGIN, "city", "state", "verdict")
 
 
 def ingest_catalogue(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load ``catalogue_lines`` into ``folder`` and list every data line as stored."""
-    judged = judge_catalogue_lines(read_table(spark, tables_dir, "catalogue_lines"))
-    stored = catalogue_load(spark, folder or new_folder(spark, "catalogue")).write(judged)
+    checked = check_catalogue_lines(read_table(spark, tables_dir, "catalogue_lines"))
+    stored = catalogue_load(spark, folder or new_folder(spark, "catalogue")).write(checked)
     return stored.selectExpr(*_ORIGIN, "verdict", *BOOK_FIELDS)

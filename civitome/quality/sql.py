@@ -38,17 +38,17 @@ CITY_LINE_VERDICTS = f"""
     FROM {CITY_DATA_LINES}"""
 
 TYPED_CATALOGUE_LINES = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE WHEN field_ct <> 8 THEN 'field_count'
             WHEN {digits("book_id")} IS NULL THEN 'bad_id' ELSE 'ok' END AS verdict
         FROM {CATALOGUE_DATA_LINES})
-    FROM (SELECT file_name, line_no, verdict FROM judged)
+    FROM (SELECT file_name, line_no, verdict FROM checked)
     LEFT JOIN (
         SELECT file_name, line_no, {digits("book_id")} AS book_id, title, authors,
             {score("avg_rating")} AS avg_rating, lang,
             {digits("page_ct")} AS page_ct, {digits("ratings_ct")} AS ratings_ct,
             if(try_cast(published AS DATE)::VARCHAR = published, try_cast(published AS DATE), NULL) AS published
-        FROM judged WHERE verdict = 'ok')
+        FROM checked WHERE verdict = 'ok')
     USING (file_name, line_no)"""
 
 FEED_FAILURES = """

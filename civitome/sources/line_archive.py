@@ -60,8 +60,12 @@ def write_files(lines: DataFrame, folder: str, header: str) -> None:
 
     Every task writes one file that starts with ``header``, so nothing is shuffled and a huge
     original comes back in parts. The archived headers become empty lines, which readers skip.
+    They would skip a line of only spaces too, so that is quoted.
     """
-    line = F.expr("if(line_no = 1, '', line_text)")
+    line = F.expr("""CASE
+        WHEN line_no = 1 OR line_text = '' THEN ''
+        WHEN trim(line_text) = '' THEN concat('"', line_text, '"')
+        ELSE line_text END""")
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     text = F.when(opens_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
     lines.select(text).write.option("maxRecordsPerFile", 0).mode("append").text(folder)

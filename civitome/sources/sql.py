@@ -62,8 +62,7 @@ CATALOGUE_DATA_LINES = f"""(
         {", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(CATALOGUE_FIELDS, start=1))}
     FROM {_CATALOGUE_LINES} WHERE line_no > 1 AND line_text <> '')"""
 
-TYPED_CITY_FILES = f"""
-    SELECT {", ".join(f"{typed(f'fields[{i}]', CITY_FIELDS[name])} AS {name}" for i, name in enumerate(CITY_FIELDS, start=1))}
-    FROM {CITY_DATA_LINES}"""
+_TYPED_FIELDS = [f"{typed(f'fields[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(CITY_FIELDS.items(), 1)]
+TYPED_CITY_FILES = f"SELECT {', '.join(_TYPED_FIELDS)} FROM {CITY_DATA_LINES}"
 
 CATALOGUE_FILES = f"SELECT {', '.join(CATALOGUE_FIELDS)} FROM {CATALOGUE_DATA_LINES}"

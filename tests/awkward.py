@@ -14,11 +14,13 @@ CITY_HEADER = ";".join(_SPELLINGS.get(name, name.upper()) for name in CITY_FIELD
 CATALOGUE_HEADER = ",".join(CATALOGUE_FIELDS)
 
 _STATES = ["AA"] * 6 + ["BB", "BB", "CC", "DD", "EE", "aa", "AA ", "", "01", "a/b=%", None]
-_TOWNS = ["Hub"] * 20 + ["Óra", "Óra", " ÓRA ", "Ora", 'Semi;"colon"', "\U0001f3d9", "～", "", None]
+_TOWNS = ["Hub"] * 20 + ["Óra", "O\u0301ra", " ÓRA ", "Ora", 'Semi;"colon"', "\U0001f3d9", "～", "", None]
 _TOWNS += [f"Town {number}" for number in range(30)]
-_ODD_NUMBERS = [None, "", " ", "n/a", "-", "1.234,56", " 7.25 ", "1e3", "2,5E+2", "NaN", "inf", "1e999", "12d", "0", "-4"]
-_PEOPLE = [f"Writer {number}" for number in range(70)] + ["Ka-Lu Bo", " padded ", "ΑΛΦΑ", "É", "É"]
-_TITLES = ["Hit"] * 12 + ["Runner-up"] * 6 + ["hit", "Hit ", "", 'The "Quoted", Tale'] + [f"Title {n}" for n in range(15)]
+_ODD_NUMBERS = [None, "", " ", "n/a", "-", "1.234,56", " 7.25 ", "1e3", "2,5E+2", "0", "-4"]
+_ODD_NUMBERS += ["NaN", "inf", "1e999", "12d"]
+_PEOPLE = [f"Writer {number}" for number in range(70)] + ["Ka-Lu Bo", " padded ", "ΑΛΦΑ", "É", "E\u0301"]
+_TITLES = ["Hit"] * 12 + ["Runner-up"] * 6 + ["hit", "Hit ", "", 'The "Quoted", Tale']
+_TITLES += [f"Title {number}" for number in range(15)]
 _START = datetime(2024, 3, 30)
 
 
@@ -72,7 +74,8 @@ def _with_resends(random: Random, rows: list) -> list:
 
 
 def _gdp(random: Random) -> str | None:
-    return _sometimes(random, f"{random.lognormvariate(9, 1) ** random.choice([1] * 9 + [0.5]):.2f}".replace(".", random.choice(".,")), _ODD_NUMBERS)
+    amount = random.lognormvariate(9, 1) / _sometimes(random, 1, [1000])
+    return _sometimes(random, f"{amount:.2f}".replace(".", random.choice(".,")), _ODD_NUMBERS)
 
 
 def _cities(random: Random, count: int) -> list[dict]:
@@ -90,15 +93,17 @@ def _cities(random: Random, count: int) -> list[dict]:
             "capital": _sometimes(random, 0, [1, None, -(2**31)]),
             "pop_gdp": _sometimes(random, random.choice([700, 700, random.randrange(100, 9000)]), [None, 0, -5]),
             "gdp": _gdp(random),
+            "gdp_capita": city["gdp_capita"] and city["gdp_capita"] * 20_000,
             "area": _sometimes(random, f"{random.uniform(1, 4000):,.3f}", _ODD_NUMBERS),
             "rural_urban": random.choice(["urban", "rural", "Urban", "", None]),
             "mac": _sometimes(random, None, [0, 1, 2, -1], 0.5),
             "pr_assets": 2**53 + random.randrange(3),
             "comp_u": None,
         }
-        spots = [(random.uniform(-90, 90), random.uniform(-180, 180)), (random.gauss(5, 0.01), random.gauss(179.9, 0.01))]
+        anywhere = (random.uniform(-90, 90), random.uniform(-180, 180))
+        spots = [anywhere, (random.gauss(5, 0.01), random.gauss(179.9, 0.01)), (12.5, 40.0)]
         odd_spots = [(0.0, 0.0), (None, 3.0), (91.0, 0.0), (math.nan, 1.0), (90.0, 10.0), (0.0, -180.0)]
-        city["lat"], city["long"] = _sometimes(random, random.choice([*spots, (12.5, 40.0)]), odd_spots)
+        city["lat"], city["long"] = _sometimes(random, random.choice(spots), odd_spots)
         cities.append(city)
     return [*cities, {"state": "ZZ"}, {"state": "YY", "city": "Void", "pop_gdp": 0, "area": "0", "post_offices": 1}]
 
@@ -108,7 +113,7 @@ def _lines(random: Random, header: str, lines: list[str], separator: str) -> lis
         fields = line.split(separator)
         shortened = separator.join(fields[: random.randrange(1, len(fields))]) if '"' not in line else line
         junk = separator.join([*fields[:-1], random.choice(["?", "2.5", " 3 ", "99999999999"])])
-        return _sometimes(random, line, ["", line + separator, f"{line}{separator}extra", shortened, junk], 0.3)
+        return _sometimes(random, line, ["", "  ", line + separator, f"{line}{separator}extra", shortened, junk], 0.3)
 
     files = {"b.csv": lines[:-10], "a.csv": lines[-10:], "only-header.csv": []}
     rows = [

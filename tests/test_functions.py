@@ -28,7 +28,8 @@ def evaluate(spark, function, kind: str, inputs) -> list:
         (numbers.parse_score, {"4": 4.0, "4,25": 4.25, "4.25": 4.25, "-4": None, "4e1": None}),
         (text.parse_iso_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-2-9": None}),
         (text.snake_case, {"WAL-MART": "wal_mart", "CROP_VALUE_$": "crop_value", " GVA_TOTAL ": "gva_total"}),
-        (text.compose_accents, {"é": "é", "é": "é", "Å": "Å", "ﬁ": "ﬁ", None: None}),
+        (text.compose_accents, {"e\N{COMBINING ACUTE ACCENT}": "\xe9", "\xe9": "\xe9", None: None}),
+        (text.compose_accents, {"\N{ANGSTROM SIGN}": "\xc5", "\N{NUMERO SIGN}": "\N{NUMERO SIGN}"}),
     ],
 )
 def test_parsers(spark, ansi, function, cases):

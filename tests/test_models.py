@@ -34,7 +34,7 @@ def test_development_index_beats_the_mean(spark, sample_tables):
 def test_settlement_type_beats_the_commonest(spark, sample_tables):
     predictions, evaluation = city_labels.estimate_settlement_type(read_table(spark, sample_tables.dir, "cities"))
     predicted = {row.row_id: row.predicted for row in predictions.where("held_out").collect()}
-    held_out = sample_tables.rows("SELECT row_id, rural_urban FROM cities WHERE row_id % 5 = 0 AND rural_urban NOT NULL")
+    held_out = sample_tables.rows("SELECT row_id, rural_urban kind FROM cities WHERE row_id % 5 = 0 AND kind NOT NULL")
     assert evaluation.error == pytest.approx(np.mean([predicted[row_id] != label for row_id, label in held_out]))
     assert evaluation.error <= 0.75 * evaluation.baseline_error
 

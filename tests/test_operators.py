@@ -86,6 +86,12 @@ def test_a_crowded_set_is_not_expanded_into_pairs(spark, as_if_large):
     assert set(tuples(reached.paths)) == {(0, 0, True), (0, -1, False), (-1, 0, False), (-1, -1, False)}
 
 
+def test_the_size_of_a_crowd_does_not_multiply_its_members_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(pagerank_module, "NEIGHBOURS_PER_ROW", 16)
+    graph = pagerank_module._Graph(frame(spark, "set string, member bigint", [("huge", n) for n in range(300)]))
+    assert tuples(graph.nodes.select("degree", "parts").distinct()) == [(299, 1)]
+
+
 def assert_scores(found: list[tuple], members: list[tuple]) -> None:
     expected = brute_force.pagerank(members)
     assert {member: degree for member, degree, _ in found} == {member: row[0] for member, row in expected.items()}

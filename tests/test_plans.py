@@ -57,8 +57,8 @@ def test_leaders_are_picked_before_the_shuffle_too(spark, sample_tables, query):
 
 
 def test_a_line_is_parsed_once_even_under_a_filter(spark, sample_tables):
-    judged = ingest.judge_catalogue_lines(read_table(spark, sample_tables.dir, "catalogue_lines"))
-    assert plan_of(judged.where("verdict = 'ok'")).count("from_csv(") == 1
+    checked = ingest.check_catalogue_lines(read_table(spark, sample_tables.dir, "catalogue_lines"))
+    assert plan_of(checked.where("verdict = 'ok'")).count("from_csv(") == 1
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,10 @@ def test_described_fields_give_a_schema_that_reads_the_files(spark, tmp_path):
     ]
     rows = read_delimited(spark, str(tmp_path), CITY_DIALECT, schema_of(described))
     assert rows.columns == ["small", "wide", "huge", "comma", "field_5", "small_6", "blank"]
-    assert set(tuples(rows)) == {(2**31 - 1, 1, 1.0, "1", 1000.0, -1, None), (None, 2**31, 2.0**63, "1,5", 2.0, 2, None)}
+    assert set(tuples(rows)) == {
+        (2**31 - 1, 1, 1.0, "1", 1000.0, -1, None),
+        (None, 2**31, 2.0**63, "1,5", 2.0, 2, None),
+    }
 
 
 def test_catalogue_job_passes_on_whatever_the_header_names(spark, tmp_path):

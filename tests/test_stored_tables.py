@@ -51,7 +51,7 @@ def test_accepted_cities_are_cleaned_and_laid_out_by_state(spark, tmp_path):
     cities = [{"city": "A", "state": state, "gdp": "12,5", "area": "1,000.5"} for state in ("xa ", "XB", "../x")]
     lines = [("a.csv", *line) for line in enumerate([CITY_HEADER, *map(city_line, cities)], start=1)]
     load = ingest.city_load(spark, str(tmp_path))
-    load.write(ingest.judge_city_lines(frame(spark, "city_lines", lines)))
+    load.write(ingest.check_city_lines(frame(spark, "city_lines", lines)))
     assert CLEANED_FIELDS.items() <= dict(load.accepted().dtypes).items()
     assert set(tuples(load.accepted().select("state", "gdp", "area", "mac", "cars"))) == {
         (city["state"], 12.5, 1000.5, 0, None) for city in cities

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from civitome.sources.deliveries import split_evenly
 from civitome.sources.line_archive import header_line, write_files
 from civitome.sources.tables import read_table
 from civitome.streaming import sql
