@@ -63,11 +63,6 @@ def summarise_main_authors(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The files archived in ``catalogue_lines``, named by their header, every column text."""
-    return read_catalogue_files(spark, restore_files(spark, tables_dir, "catalogue_lines"))
-
-
 def main_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the catalogue job on the files archived in ``catalogue_lines``."""
     return run_catalogue_job(spark, restore_files(spark, tables_dir, "catalogue_lines"))

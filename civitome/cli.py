@@ -1,7 +1,8 @@
 """Run the jobs from a shell. The master and all other Spark settings come from the deployment."""
 
 import argparse
-from collections.abc import Mapping, Sequence
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,22 @@ def costs(spark: SparkSession, args: argparse.Namespace) -> None:
     _show({"costs": compare_reuse_costs(spark, args.input, args.repeats)})
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any query on a folder of input tables, and print its first rows or write all of them."""
+    result = args.function(spark, args.input)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show({args.function.__name__: result})
+
+
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"{__package__}.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 def _show(results: Mapping[str, DataFrame]) -> None:
     for name, rows in results.items():
         print(name)
@@ -113,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     options = add(watch, "input", "output", stream=_STREAMS)
     options.add_argument("--interval", help='such as "1 minute"; without it, stop after the files that are there')
     add(costs, "input").add_argument("--repeats", type=int, default=3)
+    options = add(query)
+    options.add_argument("function", type=_query_named, help="such as analysis.distribution.gdp_inequality")
+    options.add_argument("input")
+    options.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -92,14 +92,3 @@ def postal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the two postal reports, from a postal table that is cached on top of the cached roll-up."""
     names = [name for name, report in REPORTS.items() if report.reads_postal]
     return league_table(deliver_reports(read_table(spark, tables_dir, "cities"), ReuseMode.CACHE, names=names))
-
-
-def city_files_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The files archived in ``city_lines`` as the job reads them: numeric wherever every value is."""
-    return read_city_files(spark, restore_files(spark, tables_dir, "city_lines"))
-
-
-def city_files_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same files read in one pass, with the declared types; unreadable numbers are null."""
-    folder = restore_files(spark, tables_dir, "city_lines")
-    return with_declared_types(read_city_files(spark, folder, infer_types=False))

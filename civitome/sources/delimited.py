@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def read_delimited(
 
 def read_header(spark: SparkSession, folder: str, dialect: Dialect) -> list[str]:
     """The header of the first file by name that is not empty."""
-    for path in sorted(spark.read.text(folder).inputFiles()):
+    for path in sorted(map(unquote, spark.read.text(folder).inputFiles())):
         if line := spark.read.text(path).first():
             return dialect.split_header(line.value)
     return []

@@ -12,7 +12,7 @@ from civitome.operators.ordered import running_totals
 from civitome.operators.skew import profile_key
 from civitome.plans.scratch import new_folder, stage
 from civitome.schemas import text_ddl
-from civitome.sources.delimited import Dialect
+from civitome.sources.delimited import Dialect, read_catalogue_files, read_city_files, with_declared_types
 from civitome.sources.tables import read_table
 
 # monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
@@ -77,3 +77,19 @@ def restore_files(spark: SparkSession, tables_dir: str, archive: str) -> str:
     folder = new_folder(spark, archive)
     write_files(lines, folder, header_line(lines))
     return folder
+
+
+def city_files_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files archived in ``city_lines`` with inferred types: numeric wherever every value is."""
+    return read_city_files(spark, restore_files(spark, tables_dir, "city_lines"))
+
+
+def city_files_declared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files archived in ``city_lines``, read in one pass with the declared types; junk is null."""
+    folder = restore_files(spark, tables_dir, "city_lines")
+    return with_declared_types(read_city_files(spark, folder, infer_types=False))
+
+
+def catalogue_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files archived in ``catalogue_lines``, named by their header, every column text."""
+    return read_catalogue_files(spark, restore_files(spark, tables_dir, "catalogue_lines"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from civitome.books.sql import RECORD_COUNT
 from civitome.cli import main
 from civitome.sources.line_archive import restore_files
 from civitome.sources.tables import table_path
@@ -31,6 +32,12 @@ def test_book_commands(spark, awkward_tables, tmp_path, capsys):
     assert spark.read.parquet(books).columns[-1] == "main_author"
 
 
-def test_an_unknown_mode_is_refused():
+def test_any_query_can_be_run_by_name(spark, awkward_tables, tmp_path):
+    main(["query", "books.records.record_count", awkward_tables.dir, "--output", str(tmp_path / "count")])
+    awkward_tables.assert_gives(spark.read.parquet(str(tmp_path / "count")), RECORD_COUNT)
+
+
+@pytest.mark.parametrize("argv", [["ratings", "anywhere", "--mode", "sometimes"], ["query", "books.none", "anywhere"]])
+def test_unknown_names_are_refused(argv):
     with pytest.raises(SystemExit):
-        main(["ratings", "anywhere", "--mode", "sometimes"])
+        main(argv)

@@ -8,6 +8,8 @@ from civitome.analysis import access, distribution, extracts, indicators
 from civitome.books import catalogue, coauthors, ratings, readership
 from civitome.maintenance import corrections
 from civitome.models import vehicles
+from civitome.operators.nearest import nearest_site
+from civitome.plans.settings import session_settings
 from civitome.quality import consistency, ingest, profile
 from civitome.regional import cleaning, reports, rollup
 from civitome.sources.tables import read_table
@@ -87,3 +89,16 @@ def test_no_product_join_and_no_python(spark, awkward_tables, as_if_large, query
 def test_no_window_takes_a_hot_group_whole(spark, awkward_tables, as_if_large, query):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(query(spark, awkward_tables.dir)))
     assert windows and all("_slice" in window for window in windows)
+
+
+def test_spark_splits_the_join_on_a_site_that_is_nearest_to_everyone(spark, as_if_large):
+    seekers = spark.range(60_000).selectExpr("id", "id % 300 / 10D AS lat", "(id DIV 300) / 10D AS long")
+    far_away = spark.range(1, 400).selectExpr("id", "id % 20 / 10D - 50 AS lat", "(id DIV 20) / 10D - 150 AS long")
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+    }
+    with session_settings(spark, small_partitions):
+        found = nearest_site(seekers, far_away.union(seekers.where("id = 0")))
+        assert {row.site_id for row in found.collect()} == {0}
+    assert "skew=true" in plan_of(found)

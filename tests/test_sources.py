@@ -9,11 +9,10 @@ from civitome.books.catalogue import run_catalogue_job
 from civitome.books.records import append
 from civitome.plans.settings import session_settings
 from civitome.quality.file_schema import describe_fields, schema_of
-from civitome.regional.job import city_files_inferred
 from civitome.schemas import CITY_FIELDS
 from civitome.sources.delimited import CITY_DIALECT, read_city_files, read_delimited, with_declared_types
 from civitome.sources.deliveries import split_by_arrival, split_evenly
-from civitome.sources.line_archive import archive_files
+from civitome.sources.line_archive import archive_files, city_files_inferred
 from civitome.sources.sql import TYPED_CITY_FILES
 from civitome.sources.versioned import VersionedTable
 from tests.awkward import CITY_HEADER, city_line
@@ -36,7 +35,7 @@ def test_inference_leaves_codes_and_decimal_commas_alone(spark, tmp_path):
 
 def test_described_fields_give_a_schema_that_reads_the_files(spark, tmp_path):
     header = "Small;Wide +;Huge;Comma;;small;Blank\n"
-    (tmp_path / "a.csv").write_text(header + "2147483647;1;1;1;1e3;-1;null\n")
+    (tmp_path / "a 100%.csv").write_text(header + "2147483647;1;1;1;1e3;-1;null\n")
     (tmp_path / "b.csv").write_text(header + "null;2147483648;9223372036854775808;1,5;2;2\n")
     described = describe_fields(spark, str(tmp_path))
     assert sorted(tuples(described)) == [
