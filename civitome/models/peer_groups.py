@@ -1,31 +1,25 @@
 """Peer groups of similar cities, for fairer comparisons than by state."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civitome.models.common import select_features
+from civitome.operators.kmeans import kmeans
+from civitome.plans.scratch import stage
 from civitome.sources.tables import read_table
 
 PEER_FEATURES = {
-    "size": "ln(pop_gdp)",
+    "people": "ln(pop_gdp)",
     "wealth": "ln(gdp_capita)",
     "development": "idhm",
     "urbanisation": "try_divide(ibge_du_urban, ibge_du)",
     "car_ownership": "try_divide(cars, pop_gdp)",
 }
 
-# Centres that move less than this many standard deviations reassign well under 1% of the cities.
-_SETTLED = 0.01
-_MAX_ITERATIONS = 200
-_MAX_STARTS = 5
-
 
 def peer_groups(cities: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     """``cluster_no`` and ``distance`` to the cluster's mean for each city that has all five features.
 
-    Features are scaled to mean 0 and deviation 1, and clustered by k-means over all rows.
+    Features are scaled to mean 0 and deviation 1 before they are clustered; a constant one becomes 0.
     """
     points = select_features(cities, PEER_FEATURES, "row_id").dropna()
     moments = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0D))" for name in PEER_FEATURES)
@@ -34,26 +28,8 @@ def peer_groups(cities: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
         return points.selectExpr("row_id", "0 AS cluster_no", "0D AS distance")
 
     scores = (f"({name} - {mean}D) / {deviation}D" if deviation else "0D" for name, (mean, deviation) in scales.items())
-    scaled = points.selectExpr("row_id", *scores).toDF(*points.columns)
-    vectors = scaled.withColumn("features", array_to_vector(F.array(*PEER_FEATURES)))
-    assigned = _fit(vectors, k, seed).transform(vectors)
-
-    means = assigned.groupBy("cluster_no").agg(*(F.expr(f"avg({name}) AS mean_{name}") for name in PEER_FEATURES))
-    squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in PEER_FEATURES)
-    # There are k means.
-    centred = assigned.join(F.broadcast(means), "cluster_no")
-    return centred.selectExpr("row_id", "cluster_no", f"sqrt({squares}) AS distance")
-
-
-def _fit(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Fit k-means, starting over from more candidate centres if a cluster stays empty without need."""
-    kmeans = KMeans(k=k, tol=_SETTLED, maxIter=_MAX_ITERATIONS, predictionCol="cluster_no")
-    for start in range(1, _MAX_STARTS + 1):
-        model = kmeans.setSeed(seed + start).setInitSteps(2 * start).fit(vectors)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == k or used == vectors.select(*PEER_FEATURES).distinct().count():
-            break
-    return model
+    scaled = stage(points.selectExpr("row_id", *scores).toDF(*points.columns), "peer-features")
+    return kmeans(scaled, list(PEER_FEATURES), "row_id", k, seed).select("row_id", "cluster_no", "distance")
 
 
 def cluster_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

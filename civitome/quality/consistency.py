@@ -7,6 +7,7 @@ from civitome.functions.numbers import finite, parse_decimal_comma
 from civitome.functions.text import compose_accents, fold
 from civitome.operators.clipping import sigma_clip
 from civitome.operators.skew import profile_key, salted_join
+from civitome.plans.scratch import stage
 from civitome.regional.cleaning import with_numbers
 from civitome.regional.rollup import MONEY_UNIT, gdp_per_head
 from civitome.schemas import AGE_COLUMNS, CITY_KEY, SECTOR_COLUMNS
@@ -72,7 +73,8 @@ def gdp_outliers(cities: DataFrame, deviations: float = 2.5) -> DataFrame:
     """
     usable = with_numbers(cities).where("gdp > 0 AND pop_gdp > 0")
     per_head = usable.select("row_id", "state", gdp_per_head("gdp", "pop_gdp").alias("gdp_per_head"))
-    return sigma_clip(per_head, "state", finite(F.log("gdp_per_head")), deviations)
+    # Clipping scans its input several times, so the text is parsed once beforehand.
+    return sigma_clip(stage(per_head, "gdp-per-head"), "state", finite(F.log("gdp_per_head")), deviations)
 
 
 def check_city_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,13 +78,15 @@ def test_cities_with_next_to_nothing_known(spark, labels, index, kinds):
     assert {row.predicted for row in city_labels.estimate_settlement_type(cities)[0].collect()} == kinds
 
 
-def test_peer_groups_are_as_tight_as_converged_kmeans(spark, sample_tables):
-    statement = """
-        SELECT row_id, ln(pop_gdp), ln(gdp_capita), idhm, ibge_du_urban / ibge_du, cars / pop_gdp FROM cities
+@pytest.mark.parametrize("cars", ["cars", "if(row_id % 300 = 0, cars * row_id, cars)"], ids=["as listed", "outliers"])
+def test_peer_groups_are_as_tight_as_converged_kmeans(spark, sample_tables, cars):
+    statement = f"""
+        SELECT row_id, ln(pop_gdp), ln(gdp_capita), idhm, ibge_du_urban / ibge_du, {cars} / pop_gdp FROM cities
         WHERE pop_gdp > 0 AND gdp_capita > 0 AND isfinite(idhm + ibge_du_urban / ibge_du + cars) ORDER BY row_id"""
     expected = np.array(sample_tables.rows(statement))
     points = (expected[:, 1:] - expected[:, 1:].mean(axis=0)) / expected[:, 1:].std(axis=0)
-    row_ids, labels, distances = np.array(sorted(tuples(cluster_cities(spark, sample_tables.dir)))).T
+    cities = read_table(spark, sample_tables.dir, "cities").withColumn("cars", F.expr(cars))
+    row_ids, labels, distances = np.array(sorted(tuples(peer_groups(cities)))).T
 
     assert list(row_ids) == list(expected[:, 0]) and set(labels) == set(range(8))
     means = np.array([points[labels == number].mean(axis=0) for number in range(8)])

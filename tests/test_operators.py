@@ -13,6 +13,7 @@ from civitome.operators import pagerank as pagerank_module
 from civitome.operators.clipping import sigma_clip
 from civitome.operators.components import connected_components
 from civitome.operators.frequent import frequent_values
+from civitome.operators.kmeans import kmeans
 from civitome.operators.nearest import nearest_site
 from civitome.operators.ordered import running_totals, with_next_value
 from civitome.operators.reach import reach
@@ -135,6 +136,13 @@ def test_sigma_clip_is_exact_where_values_crowd_into_few_bins(spark):
     }
 
 
+def test_kmeans_finds_the_rare_points_that_its_sample_missed(spark):
+    points = spark.range(200_000).selectExpr("id", "if(id < 3, id / 10, id % 2 * 2 - 1) AS x")
+    clusters = tuples(kmeans(points, ["x"], "id", k=5, seed=0).drop("id").distinct())
+    assert sorted(number for _, number, _ in clusters) == list(range(5))
+    assert all(distance == 0 for *_, distance in clusters)
+
+
 def places(spark, positions):
     return frame(spark, "id bigint, lat double, long double", [(n, *position) for n, position in enumerate(positions)])
 
