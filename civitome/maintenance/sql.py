@@ -38,3 +38,19 @@ UPSERTED_CATALOGUE = f"""
     SELECT *, {MAIN_AUTHOR} AS main_author, 'kept' AS outcome FROM book_catalogue ANTI JOIN winners USING (book_id)
     UNION ALL
     SELECT *, {MAIN_AUTHOR}, if(book_id IN (SELECT book_id FROM book_catalogue), 'updated', 'inserted') FROM winners"""
+
+MONTH_END_TOTALS = """
+    WITH changes AS (
+        SELECT *, date_trunc('month', changed_at)::DATE AS since FROM city_updates
+        WHERE state IS NOT NULL AND city IS NOT NULL),
+    calendar AS (SELECT generate_series(min(since), max(since), INTERVAL 1 MONTH)::DATE[] FROM changes),
+    latest AS (
+        FROM (SELECT *, unnest((FROM calendar)) AS month FROM changes) WHERE since <= month
+        QUALIFY row_number() OVER (PARTITION BY month, state, city ORDER BY changed_at DESC, update_id DESC) = 1),
+    listed AS (SELECT state, city, pop_gdp, unnest((FROM calendar)) AS month FROM cities)
+    SELECT state, month, count(*) FILTER (is_removal IS NOT TRUE) AS city_ct,
+        coalesce(sum(if(update_id IS NULL, listed.pop_gdp, latest.pop_gdp)) FILTER (is_removal IS NOT TRUE), 0)::BIGINT
+            AS population,
+        count(DISTINCT city) FILTER (since = month) AS changed_ct
+    FROM listed FULL JOIN latest USING (state, city, month)
+    GROUP BY state, month"""

@@ -95,6 +95,15 @@ def test_peer_groups_are_as_tight_as_converged_kmeans(spark, sample_tables, cars
     assert (distances**2).sum() <= 1.1 * min(brute_force.kmeans_cost(points, 8, seed) for seed in range(10))
 
 
+def test_cities_with_an_undefined_feature_get_no_group(spark, awkward_tables):
+    defined = """
+        SELECT row_id FROM cities
+        WHERE pop_gdp > 0 AND gdp_capita > 0 AND ibge_du <> 0 AND isfinite(gdp_capita + idhm + ibge_du_urban + cars)"""
+    groups = cluster_cities(spark, awkward_tables.dir)
+    awkward_tables.assert_gives(groups.where("distance < 100").select("row_id"), defined)
+    assert {row.cluster_no for row in groups.collect()} == set(range(8))
+
+
 @pytest.mark.parametrize("different", [1, 3, 8, 9])
 def test_few_different_cities_use_as_many_groups_as_they_can(spark, different):
     sizes = [10 + number for number in range(different - 1)] + [5_000_000] * 200

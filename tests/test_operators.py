@@ -107,9 +107,9 @@ def test_pagerank_with_a_hub_a_chain_and_overlapping_crowds(spark, as_if_large,
     assert_scores(tuples(pagerank_module.pagerank(frame(spark, "set string, member bigint", members))), members)
 
 
-def test_author_influence_solves_its_equations(spark, sample_tables):
-    credits = sample_tables.rows(f"SELECT book_id, author FROM ({sql.AUTHORSHIP})")
-    assert_scores(tuples(author_influence(spark, sample_tables.dir)), credits)
+def test_author_influence_solves_its_equations(spark, tables):
+    credits = tables.rows(f"SELECT book_id, author FROM ({sql.AUTHORSHIP})")
+    assert_scores(tuples(author_influence(spark, tables.dir)), credits)
 
 
 def test_long_author_lists_give_the_same_pairs_in_blocks(spark, awkward_tables):
