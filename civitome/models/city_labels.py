@@ -34,6 +34,7 @@ SETTLEMENT_RANGES = {"log_people": (6, 14), "log_density": (-2, 9), "urban_share
 _BINS = 30
 _TREE_TASKS = 4
 
+# The tree tells this many of the commonest labels apart. Any rarer ones are junk and are never predicted.
 MAX_SETTLEMENT_TYPES = 100
 
 _IS_TRAINING = "NOT held_out AND target IS NOT NULL"
@@ -70,12 +71,11 @@ def estimate_settlement_type(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
     examples = _examples(cities, "rural_urban").withColumn("bins", F.expr(f"array({', '.join(bins)})"))
     cells = stage(examples.where(_IS_TRAINING).groupBy("bins", "target").agg(F.expr("count(*) AS weight")), "cells")
     commonest_first = cells.groupBy("target").sum("weight").orderBy(F.desc("sum(weight)"), "target")
-    types = [row.target for row in commonest_first.take(MAX_SETTLEMENT_TYPES + 1)]
-    if len(types) > MAX_SETTLEMENT_TYPES:
-        raise ValueError(f"rural_urban has more than {MAX_SETTLEMENT_TYPES} values and cannot be a settlement type")
+    types = [row.target for row in commonest_first.take(MAX_SETTLEMENT_TYPES)]
 
     names, features = F.lit(types).cast("array<string>"), array_to_vector(F.col("bins"))
     if len(types) > 1:
+        cells = cells.where(F.col("target").isin(types))
         # A fixed layout, because the tree picks its candidate splits by position in the input.
         cells = cells.repartition(_TREE_TASKS, "bins").sortWithinPartitions("bins", "target")
         cells = cells.withColumns({"features": features, "label": F.array_position(names, F.col("target")) - 1.0})

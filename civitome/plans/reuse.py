@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from civitome.plans.concurrent import for_each
 from civitome.plans.scratch import checkpoints_in
+from civitome.plans.settings import session_settings
 
 # Unless this is set, Spark skips a lazy checkpoint whose first consumer is itself a checkpoint.
 _WRITE_ALL_PENDING = "spark.checkpoint.checkpointAllMarkedAncestors"
 
+# Without this, a cached aggregate of a few rows keeps all shuffle partitions, and each consumer visits them.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class ReuseMode(StrEnum):
     """How a shared table reaches its consumers. The mode changes the cost, never the rows."""
@@ -57,7 +61,8 @@ class ReuseScope:
         if self.mode is ReuseMode.CACHE:
             # A table that the caller cached stays the caller's to release.
             if table.storageLevel == StorageLevel.NONE:
-                self._cleanup.callback(table.cache().unpersist)
+                with session_settings(self._spark, _MERGE_SMALL_PARTITIONS):
+                    self._cleanup.callback(table.cache().unpersist)
             return table
         return table.checkpoint(eager=self.mode is ReuseMode.CHECKPOINT)
 

@@ -58,6 +58,12 @@ def test_every_city_is_predicted_and_held_out_labels_play_no_part(
     assert_same_rows(tuples(estimate(relabelled)[0]), predictions)
 
 
+def test_a_flood_of_junk_labels_does_not_stop_the_classifier(spark):
+    cities = [{"row_id": n, "rural_urban": "urban" if n % 2 else f"junk {n}"} for n in range(400)]
+    predictions, _ = city_labels.estimate_settlement_type(frame(spark, "cities", cities))
+    assert {row.predicted for row in predictions.collect()} == {"urban"}
+
+
 def test_settlement_type_does_not_depend_on_partitioning(spark, sample_tables):
     cities = read_table(spark, sample_tables.dir, "cities").withColumn("copy", F.explode(F.lit(list(range(10)))))
     cities = cities.withColumns({"row_id": F.expr("row_id * 10 + copy"), "pop_gdp": F.expr("pop_gdp * (copy + 1)")})

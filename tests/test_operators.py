@@ -39,6 +39,11 @@ def test_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(tuples(salted_join(skewed, lookup, key, how)), tuples(skewed.join(lookup, "key", how)))
 
 
+def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
+    with pytest.raises(ValueError, match="full join"):
+        salted_join(skewed, skewed, profile_key(skewed, "key"), "full")
+
+
 def test_salted_join_spreads_hot_keys_evenly(spark, skewed, as_if_large):
     joined = salted_join(skewed, spark.range(300).toDF("key"), profile_key(skewed, "key"), "left")
     sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())

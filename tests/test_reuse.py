@@ -69,6 +69,12 @@ def test_rating_job_delivers_both_counts_in_order(spark, sample_tables, as_if_la
     sample_tables.assert_gives(counts["year"], sql.FIVES_PER_YEAR, ordered=True)
 
 
+def test_a_small_aggregate_is_cached_in_one_partition(spark):
+    with ReuseScope(spark, "cache") as scope:
+        counts = scope.share(spark.range(1000).groupBy(F.expr("id % 50")).count())
+        assert counts.select(F.spark_partition_id()).distinct().count() == 1
+
+
 def test_cache_is_released_after_an_error_but_the_callers_is_not(spark):
     own, callers = spark.range(5), spark.range(6).cache()
     with pytest.raises(ZeroDivisionError), ReuseScope(spark, "cache") as scope:
@@ -93,6 +99,13 @@ def test_staged_tables_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_local_session_without_a_folder_gets_one_and_keeps_it():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) == folders[1]
+
+
 def test_a_cluster_gets_no_local_temporary_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -104,6 +104,7 @@ def test_rollup_follows_unordered_repeated_and_interrupted_deliveries(spark, awk
     assert_same_rows(tuples(restarted.read()), opening)
     for delivery in (second, third, second):
         restarted.apply(delivery)
+        restarted.create_if_missing(table("cities"))
     awkward_tables.assert_gives(restarted.read(), sql.CORRECTED_ROLLUP)
     assert VersionedTable(spark, tmp_path / "journal").read().isEmpty()
 
