@@ -1,7 +1,5 @@
 """A stored state roll-up that follows corrections by adding differences."""
 
-from itertools import takewhile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from civitome.regional.rollup import gdp_per_head
 from civitome.schemas import CITY_KEY, CORRECTED_FIGURES
 from civitome.sources.deliveries import split_by_arrival
 from civitome.sources.tables import read_table
-from civitome.sources.versioned import VersionedTable
+from civitome.sources.versioned import CHANGES, FULL, VersionedTable
 
 _COUNTS = {"pop_gdp": "pop_2016", "post_offices": "post_offices_ct", "cars": "cars_ct", "motorcycles": "moto_ct"}
 
@@ -29,9 +27,12 @@ class LiveRollup:
     The journal opens with one entry per city. A delivery adds, for each city it changes, one entry
     that takes the old contribution out and one that puts the new one in. The totals then add only
     the entries they have not seen, so the cities are never read again and writes are as small as
-    the delivery. A run that stops between the two writes is completed by the next.
+    the delivery. A run that stops between the two writes is completed by the next. Every
+    ``merge_every`` deliveries the journal is carried forward as one entry per city again.
     """
 
+    merge_every = 16
+
     def __init__(self, spark: SparkSession, folder: str):
         self._journal = VersionedTable(spark, f"{folder}/journal")
         self._totals = VersionedTable(spark, f"{folder}/totals")
@@ -41,24 +42,24 @@ class LiveRollup:
         if not self._journal.exists():
             opening = _as_amounts(cities.withColumn("city_ct", F.lit(1))).groupBy(*CITY_KEY).agg(*_sums())
             entries = opening.selectExpr(*CITY_KEY, "city_ct AS listed_ct", "0 AS revision", *NO_STAMP, *_AMOUNTS)
-            self._journal.write(entries, label="opening")
+            self._journal.write(entries, FULL)
         self._post()
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in the corrections that are newer than what each city has."""
         changes = pending_changes(delivery)
-        entries = self._journal.read(self._journal.history()).join(changes, CITY_KEY, "left_semi")
-        standing = entries.groupBy(*CITY_KEY).agg(
-            *(F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING),
-            F.expr(f"struct({', '.join(f'-sum({name}) AS {name}' for name in _AMOUNTS)}) AS reversal"),
-        )
+        entries = self._journal.read(self._journal.since_full()).join(changes, CITY_KEY, "left_semi")
+        negated = ", ".join(f"-{name} AS {name}" for name in _AMOUNTS)
+        standing = _balances(entries).selectExpr(*CITY_KEY, *_STANDING, f"struct({negated}) AS reversal")
         newer = changes.join(standing, CITY_KEY, "left").where(IS_NEWER)
         # New figures replace those of every row the city was listed with; an unlisted city has one row.
         advanced = ["coalesce(listed_ct, 1) AS listed_ct", "coalesce(revision, 0) + 1 AS revision"]
         figures = newer.selectExpr(*CITY_KEY, *advanced, "reversal", "change.*")
         amounts = _as_amounts(figures.withColumn("city_ct", F.expr("if(is_removal, 0, listed_ct)")))
         both_entries = f"inline(array_compact(array(reversal, struct({', '.join(_AMOUNTS)}))))"
-        self._journal.write(amounts.selectExpr(*CITY_KEY, *_STANDING, both_entries), label="delivery")
+        self._journal.write(amounts.selectExpr(*CITY_KEY, *_STANDING, both_entries), CHANGES)
+        if len(versions := self._journal.since_full()) > self.merge_every:
+            self._journal.write(_balances(self._journal.read(versions)), FULL)
         self._post()
 
     def read(self) -> DataFrame:
@@ -73,11 +74,11 @@ class LiveRollup:
         """Add the journal versions that the totals lack. The totals' label is the last one they include."""
         posted = next(self._totals.history(), None)
         last_posted = int(posted.label) if posted else 0
-        pending = list(takewhile(lambda version: version.number > last_posted, self._journal.history()))
+        pending = [version for version in self._journal.since_full() if version.number > last_posted]
         if not pending:
             return
         entries = self._journal.read(pending).selectExpr("state", *_AMOUNTS)
-        if posted:
+        if pending[-1].label != FULL:
             entries = entries.unionByName(self._totals.read([posted]))
         self._totals.write(entries.groupBy("state").agg(*_sums()), label=str(pending[0].number))
 
@@ -86,6 +87,12 @@ def _sums() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in _AMOUNTS]
 
 
+def _balances(entries: DataFrame) -> DataFrame:
+    """One entry per city: where it stands, and what all its entries add up to."""
+    newest = (F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING)
+    return entries.groupBy(*CITY_KEY).agg(*newest, *_sums())
+
+
 def _as_amounts(figures: DataFrame) -> DataFrame:
     """Turn the five figures into what ``city_ct`` rows with those figures contribute."""
     as_decimal, as_double = exact_parts(F.col("gdp"))

@@ -12,7 +12,7 @@ from civitome.schemas import CITY_FIELDS, CITY_KEY, CORRECTED_FIGURES
 from civitome.sources.delimited import CITY_DIALECT, with_declared_types
 from civitome.sources.deliveries import split_by_arrival
 from civitome.sources.tables import read_table
-from civitome.sources.versioned import Version, VersionedTable
+from civitome.sources.versioned import CHANGES, FULL, VersionedTable
 from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows, state_partitions_for
 from civitome.streaming.folder_stream import LARGE_STATE, FolderStream, SummaryStream
 
@@ -44,21 +44,12 @@ class LatestCityFigures(FolderStream):
         return changes.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, changes: DataFrame, _batch_id: int) -> None:
-        self._table.write(changes, label="changes")
-        if len(self._live_versions()) > self.merge_every:
-            self._table.write(self._current(), label="full")
+        self._table.write(changes, CHANGES)
+        if len(self._table.since_full()) > self.merge_every:
+            self._table.write(self._current(), FULL)
 
     def _current(self) -> DataFrame:
-        return latest_changes(self._table.read(self._live_versions())).where("NOT is_removal")
-
-    def _live_versions(self) -> list[Version]:
-        """The last full version and the changes after it."""
-        live = []
-        for version in self._table.history():
-            live.append(version)
-            if version.label == "full":
-                break
-        return live
+        return latest_changes(self._table.read(self._table.since_full())).where("NOT is_removal")
 
     @cached_property
     def _table(self) -> VersionedTable:

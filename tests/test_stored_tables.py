@@ -109,6 +109,16 @@ def test_rollup_follows_unordered_repeated_and_interrupted_deliveries(spark, awk
     assert VersionedTable(spark, tmp_path / "journal").read().isEmpty()
 
 
+def test_rollup_is_the_same_when_its_journal_is_carried_forward(spark, awkward_tables, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveRollup, "merge_every", 2)
+    rollup = LiveRollup(spark, str(tmp_path))
+    rollup.create_if_missing(table("cities"))
+    for delivery in split_evenly(table("city_updates"), 3):
+        rollup.apply(delivery)
+    awkward_tables.assert_gives(rollup.read(), sql.CORRECTED_ROLLUP)
+    assert VersionedTable(spark, tmp_path / "journal").since_full() == [(5, "changes"), (4, "full")]
+
+
 def test_upserting_twice_leaves_the_same_books(spark, awkward_tables, tmp_path):
     for _ in range(2):
         books = upsert_catalogue(spark, awkward_tables.dir, str(tmp_path))
