@@ -35,7 +35,8 @@ def running_totals(rows: DataFrame, group: Key, order: Order, **amounts: Column)
         for name, subtotal in subtotals.items()
         for part in ("so_far", "total")
     ]
-    carried = hot_rows.groupBy(*_SLICE).agg(F.struct(*carries).alias("_carried"))
+    is_split = _window_sums(["_group"], ["_slice"], {"slices": F.lit(1)})["slices_total"] > 1
+    carried = hot_rows.groupBy(*_SLICE).agg(F.when(is_split, F.struct(*carries)).alias("_carried"))
 
     within = _window_sums(_SLICE, order, amounts)
     joined = _join_per_slice(sliced.withColumns(within), carried)
@@ -61,15 +62,16 @@ def with_next_value(rows: DataFrame, group: Key, order: Sequence[str], value: st
 def _slice(rows: DataFrame, group: Key, order: Order) -> tuple[DataFrame, DataFrame]:
     """All rows with their slice, and the rows of the hot groups alone."""
     rows = rows.withColumn("_group", F.struct(*group.columns))
-    ranges = rows.where(group.is_hot).repartitionByRange(*group.columns, *order)
+    is_hot = group.is_hot if group.lists_all_hot else F.lit(True)
+    ranges = rows.where(is_hot).repartitionByRange(*group.columns, *order)
     # Range bounds are drawn anew for every plan, so the slices are written down before they are used twice.
     hot_rows = stage(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-    return rows.where(~group.is_hot).withColumn("_slice", F.lit(-1)).unionByName(hot_rows), hot_rows
+    return rows.where(~is_hot).withColumn("_slice", F.lit(-1)).unionByName(hot_rows), hot_rows
 
 
 def _join_per_slice(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    # Slices are ranges, so there are no more of them than shuffle partitions plus hot keys.
-    return rows.join(F.broadcast(carried), _SLICE, "left").drop(*_SLICE)
+    # Only the first and the last group in a range can reach beyond it: two rows per shuffle partition.
+    return rows.join(F.broadcast(carried.where("_carried IS NOT NULL")), _SLICE, "left").drop(*_SLICE)
 
 
 def _window_sums(partition: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> dict[str, Column]:

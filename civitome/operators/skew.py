@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.civitome.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows and is processed unsplit.
+# Any key beyond the heaviest thousand holds under a thousandth of the rows; joins leave it unsalted.
 _MAX_HOT_KEYS = 1000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
@@ -31,6 +31,11 @@ class Key:
         """Whether a row has one of the hot values. Null is a value like any other."""
         return F.expr(self._is_hot)
 
+    @property
+    def lists_all_hot(self) -> bool:
+        """False if there were too many hot values to list them all."""
+        return len(self.hot) < _MAX_HOT_KEYS
+
     def salts(self, total: int) -> Column:
         """Into how many parts a row's key is split: the hot ones share ``total`` by their weight."""
         per_sighting = total / sum(self.hot.values())

@@ -55,8 +55,11 @@ def test_hot_keys_are_found_with_the_default_settings(spark):
     assert tuples(rows.where(profile_key(rows, "key").is_hot).distinct()) == [(-1,)]
 
 
-def test_sliced_windows_equal_plain_windows(skewed, as_if_large):
+@pytest.mark.parametrize("room", [1000, 1], ids=["hot keys listed", "too many to list"])
+def test_sliced_windows_equal_plain_windows(skewed, as_if_large, monkeypatch, room):
+    monkeypatch.setattr("civitome.operators.skew._MAX_HOT_KEYS", room)
     key = profile_key(skewed, "key")
+    assert key.lists_all_hot == (room > 1)
     totals = running_totals(skewed, key, [F.desc("amount"), "id"], sums=F.col("amount"))
     expected = skewed.selectExpr(
         "*", "sum(amount) OVER (PARTITION BY key ORDER BY amount DESC, id)", "sum(amount) OVER (PARTITION BY key)"
