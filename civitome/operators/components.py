@@ -1,18 +1,17 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitome.operators.skew import profile_key, salted_join
+from civitome.operators.skew import hot_key_rows, lookup_join
 from civitome.plans.scratch import stage
 
-# How many Arrow batches, normally of 10,000 edges each, a task holds in memory at a time.
-_BATCHES_AT_ONCE = 200
+# How many edges a task holds in memory at a time.
+_EDGES_AT_ONCE = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,26 +19,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step the nodes are renumbered at random, and each merges into the lowest-numbered node
     that some task can reach from it over that task's own edges. That includes all its neighbours,
-    so the graph shrinks by a constant factor and even a long chain takes few steps.
+    so the graph shrinks by a constant factor and even a long chain takes few steps. Once no more
+    edges are left than one key may put into a task, a single step settles them. The result is stored.
     """
+    last_step_edges = min(hot_key_rows(edges.sparkSession), _EDGES_AT_ONCE)
     edges = stage(edges, "edges")
     steps = []
-    while True:
+    while edges.count() > last_step_edges:
         leaders = stage(_leaders(edges, seed=len(steps)), "leaders")
         steps.append(leaders)
         edges = stage(_contract(edges, leaders), "edges")
-        if edges.isEmpty():
-            break
 
-    labels = steps.pop().withColumnRenamed("leader", "component")
+    labels = stage(_offers(edges.coalesce(1), seed=len(steps)).withColumnRenamed("bid", "component"), "labels")
     for seed, leaders in reversed(list(enumerate(steps))):
-        later = labels.withColumnRenamed("node", "leader")
-        followed = salted_join(leaders, later, profile_key(leaders, "leader"), "left")
+        followed = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         # A component that was complete early goes through the later renumberings too, to stay distinct.
         renumbered = "leader"
         for later_seed in range(seed + 1, len(steps) + 1):
             renumbered = _renumber(renumbered, later_seed)
-        labels = followed.selectExpr("node", f"coalesce(component, {renumbered}) AS component")
+        labels = stage(followed.selectExpr("node", f"coalesce(component, {renumbered}) AS component"), "labels")
     return labels
 
 
@@ -48,26 +46,36 @@ def _renumber(node: str, seed: int) -> str:
     return f"xxhash64({seed}, {node})"
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _offers(edges: DataFrame, seed: int) -> DataFrame:
     bids = edges.selectExpr("a", "b", f"least({_renumber('a', seed)}, {_renumber('b', seed)}) AS bid")
-    offers = bids.mapInArrow(_local_search(), "node bigint, bid bigint")
-    return offers.groupBy("node").agg(F.expr("min(bid) AS leader"))
+    return bids.mapInArrow(_local_search(_EDGES_AT_ONCE), "node bigint, bid bigint")
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    return _offers(edges, seed).groupBy("node").agg(F.expr("min(bid) AS leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = edges
     for end in ("a", "b"):
         leader_of = leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader")
-        merged = salted_join(merged, leader_of, profile_key(edges, end))
+        merged = lookup_join(merged, leader_of, [end])
     between = merged.where("a_leader <> b_leader")
     return between.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b").distinct()
 
 
-def _local_search() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _local_search(edges_at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     # A closure is pickled whole, so executors do not need this package installed.
+    def next_portion(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        portion, edges = [], 0
+        while edges < edges_at_once and (batch := next(batches, None)) is not None:
+            portion.append(batch)
+            edges += len(batch)
+        return portion
+
     def lowest_bids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node, the lowest bid on any edge that the edges at hand connect it to."""
-        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        while some := next_portion(batches):
             a, b, bid = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
             nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
             left, right = np.split(places, 2)

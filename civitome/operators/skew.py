@@ -1,46 +1,64 @@
 """Find the keys that hold too many rows for one task, and join on them without a straggler."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitome.plans.scratch import stage
+
 HOT_KEY_ROWS_SETTING = "spark.civitome.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_ROWS_SETTING = "spark.civitome.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows; joins leave it unsalted.
+# So many hot keys are written into a plan as literals; more are looked up in a table.
 _MAX_HOT_KEYS = 1000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
 # Salts fall on partitions at random, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
-_MAX_SALTS = 100_000
 
 
 @dataclass(frozen=True)
 class Key:
-    """Columns to join or group by, and how often each of their hot values was seen, by its hash."""
+    """Columns to join or group by, and how often each of their hot values was seen, by its hash.
+
+    ``hot`` lists the heaviest values. If there are more, ``overflow`` is a table of them all.
+    """
 
     columns: tuple[str, ...]
     hot: Mapping[int, int]
+    overflow: DataFrame | None = None
 
     @property
     def is_hot(self) -> Column:
-        """Whether a row has one of the hot values. Null is a value like any other."""
+        """Whether a row has one of the listed hot values. Null is a value like any other."""
         return F.expr(self._is_hot)
 
     @property
     def lists_all_hot(self) -> bool:
         """False if there were too many hot values to list them all."""
-        return len(self.hot) < _MAX_HOT_KEYS
-
-    def salts(self, total: int) -> Column:
-        """Into how many parts a row's key is split: the hot ones share ``total`` by their weight."""
-        per_sighting = total / sum(self.hot.values())
-        parts = ", ".join(f"{value}L, {math.ceil(seen * per_sighting)}" for value, seen in self.hot.items())
-        return F.expr(f"if({self._is_hot}, map({parts})[{self._hash}], 1)")
+        return self.overflow is None
+
+    def with_salts(self, total: int, *tables: DataFrame) -> list[DataFrame]:
+        """Add ``_salts``, the number of parts of a row's key, to each table. Hot keys share ``total`` by weight."""
+        if self.lists_all_hot:
+            per_sighting = total / sum(self.hot.values())
+            parts = ", ".join(f"{value}L, {math.ceil(seen * per_sighting)}" for value, seen in self.hot.items())
+            salts = F.expr(f"if({self._is_hot}, map({parts})[{self._hash}], 1)")
+            return [table.withColumn("_salts", salts) for table in tables]
+
+        per_sighting = total / self.overflow.agg(F.sum("count")).first()[0]
+        salts = F.ceil(F.col("count") * per_sighting).cast("int").alias("_salts")
+        # Fewer than ``total`` keys can get more than one part, which bounds the broadcast.
+        split = F.broadcast(self.overflow.select(F.col("key_hash").alias("_hash"), salts).where("_salts > 1"))
+        return [
+            table.join(split, F.expr(f"_hash = {self._hash}"), "left").drop("_hash").fillna({"_salts": 1})
+            for table in tables
+        ]
 
     @property
     def _hash(self) -> str:
@@ -61,31 +79,47 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table of narrow rows has few enough to be broadcast. It is counted, so it should be stored."""
+    return lookup.count() <= int(lookup.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def profile_key(rows: DataFrame, *columns: str) -> Key:
     """Estimate which values of a key are hot, in one scan of its columns.
 
-    The estimate only decides how work is divided. A key that is mischecked either way gives the same
+    The estimate only decides how work is divided. A key that is misjudged either way gives the same
     results, so ``rows`` may be a cheaper table with about the same distribution.
     """
     threshold = hot_key_rows(rows.sparkSession)
     sightings = min(threshold, _SIGHTINGS_OF_A_HOT_KEY)
     hashes = rows.select(F.xxhash64(*columns).alias("key_hash")).sample(sightings / threshold, seed=0)
     heavy = hashes.groupBy("key_hash").count().where(f"count >= {sightings}")
-    return Key(columns, dict(heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)))
+    heaviest = dict(heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    return Key(columns, heaviest, stage(heavy, "hot-keys") if len(heaviest) == _MAX_HOT_KEYS else None)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner", spread_by: str = "*") -> DataFrame:
     """Join ``rows`` to ``lookup``, spreading the rows of the hot keys over all shuffle partitions.
 
-    Only the lookup rows of hot keys are copied, about 100,000 times in all at the most. The key
-    columns must have the same types on both sides. Spark still broadcasts a lookup that it finds small.
+    The rows of a key are dealt out by a hash of the column ``spread_by``, or of all columns. Only the
+    lookup rows of hot keys are copied, 16 times per shuffle partition in all. The key columns must
+    have the same types on both sides. Spark still broadcasts a lookup that it finds small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if not key.hot:
         return rows.join(lookup, list(key.columns), how)
-    salts = key.salts(min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS))
+    rows, lookup = key.with_salts(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), rows, lookup)
     # The source partition spreads even identical rows. Neither it nor the row changes when a task is retried.
-    spread = rows.withColumn("_salt", F.pmod(F.expr("hash(spark_partition_id(), *)"), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*key.columns, "_salt"], how).drop("_salt")
+    spread = rows.withColumn("_salt", F.expr(f"pmod(hash(spark_partition_id(), {spread_by}), _salts)"))
+    copies = lookup.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return spread.drop("_salts").join(copies.drop("_salts"), [*key.columns, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, columns: Sequence[str], how: str = "inner", spread_by: str = "*"
+) -> DataFrame:
+    """Join ``rows`` to a stored table of narrow rows: by broadcast if it counts few enough, otherwise salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(columns), how)
+    return salted_join(rows, lookup, profile_key(rows, *columns), how, spread_by)

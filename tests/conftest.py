@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from civitome.operators.skew import HOT_KEY_ROWS_SETTING
+from civitome.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from civitome.plans.settings import session_settings
 from civitome.schemas import TABLES
 from tests.awkward import awkward_rows
@@ -37,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables():
     """The sample tables of the middle size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the table folders sf0.001, sf0.01 and sf0.1", 4)
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +58,7 @@ def as_if_large(spark):
     """Make small inputs take the paths of large ones: split keys, shuffle joins and many partitions."""
     large = {
         HOT_KEY_ROWS_SETTING: "20",
+        BROADCAST_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -80,7 +80,7 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, as_if_large
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1100)] + [(-5, -5)]
     edges += [(random.randrange(2000, 2600), random.randrange(2000, 2600)) for _ in range(300)]
     random.shuffle(edges)
-    monkeypatch.setattr("civitome.operators.components._BATCHES_AT_ONCE", 2)
+    monkeypatch.setattr("civitome.operators.components._EDGES_AT_ONCE", 20)
     found = defaultdict(set)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         for node, component in tuples(connected_components(frame(spark, "a bigint, b bigint", edges))):
