@@ -5,7 +5,6 @@ reach the model. Both models are fitted to sums and counts, so they do not depen
 partitioned.
 """
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +30,10 @@ FEATURES = {
 
 # What makes a place urban or rural, with the range over which each feature is cut into bins.
 SETTLEMENT_RANGES = {"log_people": (6, 14), "log_density": (-2, 9), "urban_share": (0, 1)}
-_BINS = 30
-_TREE_TASKS = 4
+_HALVINGS = 4
 
-# The tree tells this many of the commonest labels apart. Any rarer ones are junk and are never predicted.
-MAX_SETTLEMENT_TYPES = 100
+# A cell decides only if this many training rows in it agree.
+_MIN_SUPPORT = 4
 
 _IS_TRAINING = "NOT held_out AND target IS NOT NULL"
 _IS_TEST = "held_out AND target IS NOT NULL"
@@ -61,33 +59,42 @@ def estimate_development(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
 
 
 def estimate_settlement_type(cities: DataFrame) -> tuple[DataFrame, Evaluation]:
-    """Every city's ``predicted`` rural or urban type from a decision tree, and the held-out error.
+    """Every city's ``predicted`` rural or urban type, and the held-out error.
 
-    One pass counts the training rows per type and combination of bins. The tree is grown on those
-    counts as weights, where it would otherwise scan all cities once for each of its levels.
+    The space of the features is halved again and again, and one pass counts the training rows per type
+    in the finest cells. A city gets the commonest type of the smallest cell around it in which enough
+    rows agree, at worst of the whole space. The types stay in tables, so there may be any number of them.
     """
-    ranges = SETTLEMENT_RANGES.items()
-    bins = (f"coalesce(width_bucket({name}, {low}, {high}, {_BINS}), -1)" for name, (low, high) in ranges)
-    examples = _examples(cities, "rural_urban").withColumn("bins", F.expr(f"array({', '.join(bins)})"))
-    cells = stage(examples.where(_IS_TRAINING).groupBy("bins", "target").agg(F.expr("count(*) AS weight")), "cells")
-    commonest_first = cells.groupBy("target").sum("weight").orderBy(F.desc("sum(weight)"), "target")
-    types = [row.target for row in commonest_first.take(MAX_SETTLEMENT_TYPES)]
-
-    names, features = F.lit(types).cast("array<string>"), array_to_vector(F.col("bins"))
-    if len(types) > 1:
-        cells = cells.where(F.col("target").isin(types))
-        # A fixed layout, because the tree picks its candidate splits by position in the input.
-        cells = cells.repartition(_TREE_TASKS, "bins").sortWithinPartitions("bins", "target")
-        cells = cells.withColumns({"features": features, "label": F.array_position(names, F.col("target")) - 1.0})
-        tree = DecisionTreeClassifier(maxDepth=6, minWeightFractionPerNode=0.003, weightCol="weight", seed=0).fit(cells)
-        scored = tree.setRawPredictionCol("").setProbabilityCol("").transform(examples.withColumn("features", features))
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    scored = scored.withColumn("predicted", F.get(names, F.expr("int(prediction)")))
-    evaluation = Evaluation.of_labels(scored.where(_IS_TEST), "target", types[0] if types else None)
+    answers = _halvings()
+    # A cell's number is a 1 followed by the answers that lead to it, so a shift gives the cells around it.
+    cell = " + ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(reversed(["1", *answers])))
+    examples = _examples(cities, "rural_urban").withColumn("cell", F.expr(cell))
+    counts = stage(examples.groupBy("cell", F.expr("if(held_out, NULL, target) AS label")).count(), "cells")
+    around = F.expr(f"explode(transform(sequence(0, {len(answers)}), steps -> shiftright(cell, steps)))")
+
+    votes = counts.where("label IS NOT NULL").withColumn("around", around).groupBy("around", "label")
+    leaders = votes.agg(F.expr("sum(count) AS votes")).groupBy("around")
+    leaders = leaders.agg(F.expr("min(struct(-votes, label)).label AS label"), F.expr("max(votes) AS votes"))
+    deciding = stage(leaders.where(f"votes >= {_MIN_SUPPORT} OR around = 1"), "deciding-cells")
+    nested = counts.select("cell").distinct().withColumn("around", around).join(deciding, "around")
+    verdicts = stage(nested.groupBy("cell").agg(F.expr("max_by(label, around) AS predicted")), "verdicts")
+
+    # The number of cells is fixed, at under 5,000.
+    scored = examples.join(F.broadcast(verdicts), "cell", "left")
+    commonest = deciding.where("around = 1").first()
+    evaluation = Evaluation.of_labels(scored.where(_IS_TEST), "target", commonest.label if commonest else None)
     return scored.select("row_id", "held_out", "predicted"), evaluation
 
 
+def _halvings() -> list[str]:
+    """SQL for a city's side, 0 or 1, of each cut. A missing feature takes the middle, and is told apart last."""
+    n_bins = 2**_HALVINGS
+    buckets = (f"width_bucket({name}, {low}, {high}, {n_bins})" for name, (low, high) in SETTLEMENT_RANGES.items())
+    bins = [f"least(greatest(coalesce({bucket} - 1, {n_bins // 2}), 0), {n_bins - 1})" for bucket in buckets]
+    sides = [f"int(getbit({bin_no}, {bit}))" for bit in reversed(range(_HALVINGS)) for bin_no in bins]
+    return sides + [f"int({name} IS NULL)" for name in SETTLEMENT_RANGES]
+
+
 def _examples(cities: DataFrame, target: str) -> DataFrame:
     labelled = with_numbers(cities).withColumns({"held_out": F.expr("row_id % 5 = 0"), "target": F.expr(target)})
     return select_features(labelled, FEATURES, "row_id", "held_out", "target")

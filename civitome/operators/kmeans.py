@@ -1,22 +1,24 @@
 """K-means over all rows, from the best of many starts.
 
-One start can settle in a poor optimum, above all with outliers, and takes dozens of passes. So the
-starts are tried on a small weighted sample that favours far points (Bachem, Lucic and Krause,
-"Lightweight Coresets", 2018), and only the winner is refined on the whole table. MLlib's k-means
-cannot be given its starting centres, hence the refinement is a plain aggregation.
+One start can settle in a poor optimum, above all with outliers. So twenty starts are seeded by
+k-means++, improved and scored side by side: each pass over the table serves all of them, and only
+their centres are collected. The winner is then refined. MLlib's k-means can neither share passes
+between starts nor be given its starting centres, hence the passes are plain aggregations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civitome.functions.draws import random_bits
+from civitome.plans.shipping import ship_package
 
 _STARTS = 20
-_SAMPLE_ROWS = (1000, 10_000)
-_SAMPLE_ITERATIONS = 30
+_TRIAL_PASSES = 5
 
 # Refinement ends when fewer than this share of the rows would change their cluster.
 _SETTLED_SHARE = 0.01
@@ -63,28 +65,61 @@ def _farthest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -
 
 
 def _starting_centres(points: DataFrame, features: Sequence[str], identity: str, k: int, seed: int) -> np.ndarray:
-    row_ct = points.count()
-    wanted = np.clip(row_ct // 10, *_SAMPLE_ROWS)
-    # Scaled squares average at most 1, so the chances add up to no more than the rows wanted.
-    remoteness = F.expr(" + ".join(f"{name} * {name}" for name in features)) / len(features)
-    chance = F.least((1 + remoteness) * float(wanted / row_ct / 2), F.lit(1.0))
-    drawn = points.where(random_bits(identity, seed, "kmeans") / 2.0**64 + 0.5 <= chance)
-    sample = np.array(sorted(drawn.select(*features, 1 / chance).collect()))
-
-    random = np.random.default_rng(seed)
-    tries = (_fit_sample(sample[:, :-1], sample[:, -1], k, random) for _ in range(_STARTS))
-    return min(tries, key=lambda fit: fit[0])[1]
-
-
-def _fit_sample(x: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted run from a k-means++ start."""
-    chosen, squares = [], np.ones(len(x))
-    while len(chosen) < k and squares.max() > _SAME_POINT:
-        chosen.append(x[random.choice(len(x), p=weights * squares / (weights @ squares))])
-        squares = ((x[:, None] - chosen) ** 2).sum(axis=2).min(axis=1)
-    centres = np.array(chosen)
-    for _ in range(_SAMPLE_ITERATIONS):
-        nearest = ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
-        members = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = members @ x / members.sum(axis=1, keepdims=True)
-    return weights @ ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1), centres
+    """The centres of the cheapest start after a few passes. Centres are indexed by start, cluster and feature."""
+    ship_package(points.sparkSession)
+    rows = points.select(F.array(*features).cast("array<double>").alias("point"), F.col(identity).alias("identity"))
+    centres = _seeds(rows, len(features), k, seed)
+    for _ in range(_TRIAL_PASSES):
+        parts = rows.select("point").mapInArrow(partial(_cluster_sums, centres=centres), "place bigint, value double")
+        totals = np.array([row[1] for row in sorted(parts.groupBy("place").sum("value").collect())])
+        sizes, costs, sums = np.split(totals.reshape(*centres.shape[:2], -1), [1, 2], axis=2)
+        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+    return centres[costs.sum(axis=(1, 2)).argmin()]
+
+
+def _seeds(rows: DataFrame, dimensions: int, k: int, seed: int) -> np.ndarray:
+    """In each pass every start draws one more row, with a chance in proportion to its squared distance."""
+    centres = np.zeros((_STARTS, 0, dimensions))
+    for step in range(k):
+        bits = random_bits("identity", seed, f"kmeans {step}")
+        draws = F.transform(F.lit(list(range(_STARTS))), lambda start: F.xxhash64(bits, start))
+        runners = rows.select("point", draws.alias("draws"))
+        entries = runners.mapInArrow(partial(_race, centres=centres), "start int, time double, point array<double>")
+        winners = sorted(entries.groupBy("start").agg(F.expr("min(struct(time, point)).point")).collect())
+        if len(winners) < _STARTS:
+            break
+        centres = np.concatenate([centres, np.array([[row[1]] for row in winners])], axis=1)
+    return centres
+
+
+def _race(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each start's first row of a batch when rows arrive at exponential times, the far ones sooner."""
+    for batch in batches:
+        x = _matrix(batch["point"])
+        gaps = _squares(x, centres).min(axis=2) if centres.size else np.ones((len(x), _STARTS))
+        uniform = ((_matrix(batch["draws"]).view(np.uint64) >> 11) + 1) / 2.0**53
+        times = np.where(gaps > _SAME_POINT, -np.log(uniform) / np.maximum(gaps, _SAME_POINT), np.inf)
+        starts = np.flatnonzero(np.isfinite(times).any(axis=0)).astype(np.int32)
+        first = times.argmin(axis=0)[starts]
+        yield pa.record_batch({"start": starts, "time": times[first, starts], "point": batch["point"].take(first)})
+
+
+def _cluster_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The size, cost and feature sums of every cluster of every start, as one flat list."""
+    n_starts, n_clusters, dimensions = centres.shape
+    totals = np.zeros((n_starts * n_clusters, 2 + dimensions))
+    for batch in batches:
+        x = _matrix(batch["point"])
+        squares = _squares(x, centres)
+        clusters = (squares.argmin(axis=2) + n_clusters * np.arange(n_starts)).ravel()
+        for place, amounts in enumerate([None, squares.min(axis=2).ravel(), *x.T.repeat(n_starts, axis=1)]):
+            totals[:, place] += np.bincount(clusters, amounts, len(totals))
+    yield pa.record_batch({"place": np.arange(totals.size), "value": totals.ravel()})
+
+
+def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((values[:, None, None] - centres[:, :, feature]) ** 2 for feature, values in enumerate(x.T))
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -11,9 +11,10 @@ from civitome.models import city_labels
 from civitome.models.peer_groups import cluster_cities, peer_groups
 from civitome.models.tastes import predict_ratings
 from civitome.models.vehicles import estimate_missing_vehicles, impute_vehicle_counts
+from civitome.schemas import TABLES
 from civitome.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import Tables, assert_same_rows, frame, tuples
 
 
 def rmse(errors) -> float:
@@ -64,6 +65,17 @@ def test_a_flood_of_junk_labels_does_not_stop_the_classifier(spark):
     assert {row.predicted for row in predictions.collect()} == {"urban"}
 
 
+def test_a_rare_but_separate_type_is_learned_among_many_commoner_ones(spark):
+    villages = [(f"village {n // 40}", 900, 1) for n in range(40 * 150)]
+    rows = enumerate(villages + [("metro", 800_000 + n, 10) for n in range(29)])
+    known = [
+        {"row_id": n, "rural_urban": kind, "pop_gdp": people, "area": "300", "ibge_du": 10, "ibge_du_urban": homes}
+        for n, (kind, people, homes) in rows
+    ]
+    predictions, _ = city_labels.estimate_settlement_type(frame(spark, "cities", known))
+    assert {row.predicted for row in predictions.where(f"row_id >= {len(villages)}").collect()} == {"metro"}
+
+
 def test_settlement_type_does_not_depend_on_partitioning(spark, sample_tables):
     cities = read_table(spark, sample_tables.dir, "cities").withColumn("copy", F.explode(F.lit(list(range(10)))))
     cities = cities.withColumns({"row_id": F.expr("row_id * 10 + copy"), "pop_gdp": F.expr("pop_gdp * (copy + 1)")})
@@ -165,6 +177,13 @@ def test_each_event_gets_one_prediction_that_depends_only_on_reader_and_title(sp
     assert len(by_pair) == len({(name, title) for _, name, title, _ in events})
 
 
+def test_the_ratings_in_the_feed_change_no_prediction(spark, awkward_tables, tmp_path):
+    rows = {name: awkward_tables.rows(f"FROM {name}") for name in TABLES}
+    rows["rating_feed"] = awkward_tables.rows("SELECT * REPLACE (3 AS rating) FROM rating_feed")
+    rerated = Tables.write(tmp_path, rows)
+    assert_same_rows(tuples(predict_ratings(spark, rerated.dir)), tuples(predict_ratings(spark, awkward_tables.dir)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
