@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civitome.functions.numbers import DECIMAL_TOTAL, exact_parts, join_parts, parse_decimal_comma
 from civitome.maintenance.corrections import IS_NEWER, NO_STAMP, STAMP, pending_changes
-from civitome.plans.scratch import new_folder
+from civitome.plans.scratch import new_folder, stage
 from civitome.regional.rollup import gdp_per_head
 from civitome.schemas import CITY_KEY, CORRECTED_FIGURES
 from civitome.sources.deliveries import split_by_arrival
@@ -15,7 +15,11 @@ from civitome.sources.versioned import CHANGES, FULL, VersionedTable
 _COUNTS = {"pop_gdp": "pop_2016", "post_offices": "post_offices_ct", "cars": "cars_ct", "motorcycles": "moto_ct"}
 
 # Amounts that can be added and taken away again. Counting the known values tells a sum of 0 from no sum.
-_AMOUNTS = ["city_ct", *_COUNTS, "gdp_decimal", "gdp_double", *(f"{name}_known" for name in CORRECTED_FIGURES)]
+_AMOUNTS = ["city_ct", *_COUNTS, "gdp_decimal", *(f"{name}_known" for name in CORRECTED_FIGURES)]
+
+# A GDP that no decimal holds could not be taken out of a sum of doubles again. So it is never summed in storage:
+# entries and totals are kept apart by this value, and their ``city_ct`` says how often it counts.
+_OUTLIER = "gdp_outlier"
 
 # What a city's newest entry says about it: the rows it was first listed with and its last change.
 _STANDING = ["listed_ct", "revision", *STAMP]
@@ -40,24 +44,25 @@ class LiveRollup:
     def create_if_missing(self, cities: DataFrame) -> None:
         """Store the roll-up of the cities, unless there is one."""
         if not self._journal.exists():
-            opening = _as_amounts(cities.withColumn("city_ct", F.lit(1))).groupBy(*CITY_KEY).agg(*_sums())
-            entries = opening.selectExpr(*CITY_KEY, "city_ct AS listed_ct", "0 AS revision", *NO_STAMP, *_AMOUNTS)
-            self._journal.write(entries, FULL)
+            opening = _as_amounts(cities.withColumn("city_ct", F.lit(1))).groupBy(*CITY_KEY, _OUTLIER).agg(*_sums())
+            standing = ["sum(city_ct) OVER (PARTITION BY state, city) AS listed_ct", "0 AS revision", *NO_STAMP]
+            self._journal.write(opening.selectExpr(*CITY_KEY, *standing, _OUTLIER, *_AMOUNTS), FULL)
         self._post()
 
     def apply(self, delivery: DataFrame) -> None:
         """Take in the corrections that are newer than what each city has."""
         changes = pending_changes(delivery)
         entries = self._journal.read(self._journal.since_full()).join(changes, CITY_KEY, "left_semi")
-        negated = ", ".join(f"-{name} AS {name}" for name in _AMOUNTS)
-        standing = _balances(entries).selectExpr(*CITY_KEY, *_STANDING, f"struct({negated}) AS reversal")
-        newer = changes.join(standing, CITY_KEY, "left").where(IS_NEWER)
+        balances = stage(_balances(entries), "balances")
+        newer = changes.join(balances.groupBy(*CITY_KEY).agg(*_newest()), CITY_KEY, "left").where(IS_NEWER)
         # New figures replace those of every row the city was listed with; an unlisted city has one row.
         advanced = ["coalesce(listed_ct, 1) AS listed_ct", "coalesce(revision, 0) + 1 AS revision"]
-        figures = newer.selectExpr(*CITY_KEY, *advanced, "reversal", "change.*")
-        amounts = _as_amounts(figures.withColumn("city_ct", F.expr("if(is_removal, 0, listed_ct)")))
-        both_entries = f"inline(array_compact(array(reversal, struct({', '.join(_AMOUNTS)}))))"
-        self._journal.write(amounts.selectExpr(*CITY_KEY, *_STANDING, both_entries), CHANGES)
+        figures = newer.selectExpr(*CITY_KEY, *advanced, "change.*")
+        additions = _as_amounts(figures.withColumn("city_ct", F.expr("if(is_removal, 0, listed_ct)")))
+        replaced = balances.drop(*_STANDING).join(figures.select(*CITY_KEY, *_STANDING), CITY_KEY)
+        entry = [*CITY_KEY, *_STANDING, _OUTLIER]
+        reversals = replaced.where("city_ct > 0").selectExpr(*entry, *(f"-{name} AS {name}" for name in _AMOUNTS))
+        self._journal.write(reversals.unionByName(additions.select(*entry, *_AMOUNTS)), CHANGES)
         if len(versions := self._journal.since_full()) > self.merge_every:
             self._journal.write(_balances(self._journal.read(versions)), FULL)
         self._post()
@@ -65,8 +70,9 @@ class LiveRollup:
     def read(self) -> DataFrame:
         """The current totals of every state that has cities."""
         totals = {name: F.expr(f"if({figure}_known > 0, {figure}, NULL)") for figure, name in _COUNTS.items()}
-        totals["gdp_2016"] = F.when(F.expr("gdp_known > 0"), join_parts(F.col("gdp_decimal"), F.col("gdp_double")))
-        states = self._totals.read().where("city_ct > 0").withColumns(totals)
+        totals["gdp_2016"] = F.when(F.expr("gdp_known > 0"), join_parts(F.col("gdp_decimal"), F.col("outliers")))
+        outliers = F.expr(f"sum({_OUTLIER} * city_ct) AS outliers")
+        states = self._totals.read().groupBy("state").agg(outliers, *_sums()).withColumns(totals)
         states = states.selectExpr("state", "city_ct", "pop_2016", "gdp_2016", "post_offices_ct", "cars_ct", "moto_ct")
         return states.withColumn("gdp_capita", gdp_per_head("gdp_2016", "pop_2016"))
 
@@ -77,20 +83,24 @@ class LiveRollup:
         pending = [version for version in self._journal.since_full() if version.number > last_posted]
         if not pending:
             return
-        entries = self._journal.read(pending).selectExpr("state", *_AMOUNTS)
+        entries = self._journal.read(pending).selectExpr("state", _OUTLIER, *_AMOUNTS)
         if pending[-1].label != FULL:
             entries = entries.unionByName(self._totals.read([posted]))
-        self._totals.write(entries.groupBy("state").agg(*_sums()), label=str(pending[0].number))
+        totals = entries.groupBy("state", _OUTLIER).agg(*_sums()).where("city_ct > 0")
+        self._totals.write(totals, label=str(pending[0].number))
 
 
 def _sums() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in _AMOUNTS]
 
 
+def _newest() -> list[Column]:
+    return [F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING]
+
+
 def _balances(entries: DataFrame) -> DataFrame:
-    """One entry per city: where it stands, and what all its entries add up to."""
-    newest = (F.expr(f"max_by({name}, revision) AS {name}") for name in _STANDING)
-    return entries.groupBy(*CITY_KEY).agg(*newest, *_sums())
+    """One entry per city and outlier: where it stands, and what all its entries add up to."""
+    return entries.groupBy(*CITY_KEY, _OUTLIER).agg(*_newest(), *_sums())
 
 
 def _as_amounts(figures: DataFrame) -> DataFrame:
@@ -98,11 +108,10 @@ def _as_amounts(figures: DataFrame) -> DataFrame:
     as_decimal, as_double = exact_parts(F.col("gdp"))
     amounts = {name: f"coalesce({name}, 0L) * city_ct" for name in _COUNTS}
     amounts |= {f"{name}_known": f"if({name} IS NULL, 0L, city_ct)" for name in CORRECTED_FIGURES}
-    amounts["gdp_double"] = "coalesce(gdp_double, 0D) * city_ct"
     amounts["gdp_decimal"] = f"cast(coalesce(gdp_decimal, 0) * cast(city_ct AS decimal(12, 0)) AS {DECIMAL_TOTAL})"
     return (
         figures.withColumn("gdp", parse_decimal_comma("gdp"))
-        .withColumns({"gdp_decimal": as_decimal, "gdp_double": as_double})
+        .withColumns({"gdp_decimal": as_decimal, _OUTLIER: as_double})
         .withColumns({name: F.expr(amount) for name, amount in amounts.items()})
     )
 

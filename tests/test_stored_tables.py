@@ -119,6 +119,20 @@ def test_rollup_is_the_same_when_its_journal_is_carried_forward(spark, awkward_t
     assert VersionedTable(spark, tmp_path / "journal").since_full() == [(5, "changes"), (4, "full")]
 
 
+def test_correcting_absurd_gdps_leaves_exact_totals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveRollup, "merge_every", 2)
+    listed = [("A", "x", "1.1e30"), ("A", "y", "3.3e22"), ("A", "z", "7"), *[("B", "x", "1e308")] * 2, ("B", "z", "10")]
+    listed += [("C", "z", "1e20"), ("D", "x", "1e20"), ("D", "x", "1")]
+    cities = [{"state": state, "city": city, "gdp": gdp} for state, city, gdp in listed]
+    correction = {"gdp": "5", "update_id": 1, "is_removal": False, "changed_at": datetime(2024, 1, 1)}
+    rollup = LiveRollup(spark, str(tmp_path))
+    rollup.create_if_missing(frame(spark, "cities", cities))
+    # The second delivery repeats the first, and the journal is carried forward after it.
+    for _ in range(2):
+        rollup.apply(frame(spark, "city_updates", [city | correction for city in cities if city["city"] != "z"]))
+        assert dict(tuples(rollup.read().select("state", "gdp_2016"))) == {"A": 17, "B": 20, "C": 1e20, "D": 10}
+
+
 def test_upserting_twice_leaves_the_same_books(spark, awkward_tables, tmp_path):
     for _ in range(2):
         books = upsert_catalogue(spark, awkward_tables.dir, str(tmp_path))
