@@ -3,10 +3,13 @@
 Both sets of places are gridded at several resolutions, and the search descends the two grids
 together (the dual-tree method of Gray and Moore, 2000). A cell of seekers keeps a cell of sites only
 if that cell could be nearer than the worst case of every other. A handful survive per cell, and only
-their subcells are compared at the next resolution. Bounds are boxes around unit vectors, so the
+their subcells are compared at the next resolution. A cell of seekers that has few sites left is finished,
+so a dense spot takes only its own places further down. Bounds are boxes around unit vectors, so the
 poles and the date line need no special care.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +18,14 @@ from civitome.plans.scratch import stage
 
 EARTH_RADIUS_KM = 6371.0
 
-# A level has 2**level cells per degree. The first is a single cell; the last has cells under 2 cm wide.
-_LEVELS = list(range(-9, 24, 2))
+# A level has 2**level cells per degree. The first is a single cell; the last is as fine as doubles can tell.
+_LEVELS = list(range(-9, 42, 2))
 
-# The descent starts at a level with few cells and ends where every cell has few places.
+# The descent skips levels while there are few cells, and ends for a cell of seekers that has few sites left.
 _CELLS_AT_START = 128
-_SITES_PER_CELL = 16
-_SEEKERS_PER_CELL = 1024
+_SITES_PER_SEEKER = 128
 
-# Slack on squared chords, well above their rounding errors, so that pruning never decides a tie.
+# Slack on chords, well above their rounding errors, so that pruning never decides a tie. It is under 0.1 µm.
 _SLACK = 1e-14
 
 _AXES = {
@@ -45,68 +47,79 @@ def nearest_site(seekers: DataFrame, sites: DataFrame) -> DataFrame:
     both = seekers.withColumn("is_site", F.lit(False)).unionByName(sites.withColumn("is_site", F.lit(True)))
     distinct = both.groupBy("is_site", "lat", "long").agg(F.expr("min(id) AS id"))
     places = stage(distinct.selectExpr("*", *(f"{value} AS {axis}" for axis, value in _AXES.items())), "places")
-    seeker_places, site_places = places.where("NOT is_site"), places.where("is_site")
-
-    levels = _choose_levels(places)
-    pairs = None
-    for parent_level, level in zip([_LEVELS[0], *levels], levels):
-        seeker_boxes = _boxes(seeker_places, "seeker", parent_level, level)
-        pairs = _prune(_subdivide(pairs, seeker_boxes, _boxes(site_places, "site", parent_level, level)))
-
-    cell = _cell(levels[-1])
-    candidates = site_places.selectExpr(f"{cell} AS site_cell", "id AS site_id", "lat AS site_lat", "long AS site_long")
     distance = f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least({_HAVERSINE}, 1D)))"
-    best = (
-        pairs.join(candidates, "site_cell")
-        .join(seeker_places.selectExpr(f"{cell} AS seeker_cell", "lat", "long"), "seeker_cell")
-        .groupBy("lat", "long")
-        .agg(F.expr(f"min(struct({distance} AS distance_km, site_id)) AS best"))
-    )
+    nearest = F.expr(f"min(struct({distance} AS distance_km, site_id)) AS best")
+    best = _comparisons(places).groupBy("lat", "long").agg(nearest)
     found = salted_join(seekers, best, profile_key(seekers, "lat", "long"), "left")
     return found.select("id", "best.site_id", "best.distance_km")
 
 
+def _comparisons(places: DataFrame) -> DataFrame:
+    """Each seeker's position beside every site that the descent could not rule out for it."""
+    pairs, located = _descend(places)
+    sites = located.where("is_site").selectExpr("cell AS site_cell", "id AS site_id", "lat AS site_lat", "long AS site_long")
+    seekers = located.where("NOT is_site").selectExpr("cell AS seeker_cell", "lat", "long")
+    candidates = salted_join(pairs, sites, profile_key(pairs, "site_cell"))
+    return salted_join(seekers, candidates, profile_key(seekers, "seeker_cell"))
+
+
+def _descend(places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The finished pairs of cells of all levels, and the places with their ``cell`` at each level they reached."""
+    finished, located = [], []
+    pairs, level = None, _LEVELS[0]
+    while True:
+        parent_level, level = level, _next_level(places, level)
+        cells = places.withColumns({"parent": F.expr(_cell(parent_level)), "cell": F.expr(_cell(level))})
+        survivors = stage(_prune(_subdivide(pairs, cells)), "cell-pairs")
+        is_finished = F.expr(f"sites_left <= {_SITES_PER_SEEKER} OR {level == _LEVELS[-1]}")
+        finished.append(survivors.where(is_finished))
+        located.append(cells)
+        pairs = survivors.where(~is_finished)
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, finished), reduce(DataFrame.unionByName, located)
+        still_open = pairs.selectExpr("stack(2, false, seeker_cell, true, site_cell) AS (is_site, cell)").distinct()
+        remaining = salted_join(cells, still_open, profile_key(cells, "is_site", "cell"), "left_semi")
+        places = stage(remaining.drop("parent", "cell"), "places")
+
+
 def _cell(level: int) -> str:
     # Cells whose hashes collide act as one larger cell, which adds candidates but loses none.
     scale = f"{2.0**level}D"
-    return f"xxhash64(floor((lat + 90) * {scale}), floor((long + 180) * {scale}))"
+    return f"xxhash64({level}, floor((lat + 90) * {scale}), floor((long + 180) * {scale}))"
 
 
-def _choose_levels(places: DataFrame) -> list[int]:
-    """The levels worth visiting. The choice affects only the amount of work."""
-    thinned = places.sampleBy("is_site", {True: 1.0, False: _SITES_PER_CELL / _SEEKERS_PER_CELL}, seed=0)
-    cells = thinned.selectExpr("is_site", f"posexplode(array({', '.join(map(_cell, _LEVELS))})) AS (step, cell)")
-    occupancy = cells.groupBy("step", "is_site", "cell").count().groupBy("step")
-    steps = occupancy.agg(F.expr("count(*) AS cells"), F.expr("max(count) AS fullest")).collect()
-    if not steps:
-        return _LEVELS[:1]
-    last = min((row.step for row in steps if row.fullest <= _SITES_PER_CELL), default=len(_LEVELS) - 1)
-    first = max(row.step for row in steps if row.cells <= _CELLS_AT_START and row.step <= last)
-    return _LEVELS[first : last + 1]
+def _next_level(places: DataFrame, level: int) -> int:
+    """The finest level at which the places fill few cells, but at least the next. It affects only the work."""
+    finer = _LEVELS[_LEVELS.index(level) + 1 :]
+    cells = places.selectExpr(f"posexplode(array({', '.join(map(_cell, finer))})) AS (step, cell)")
+    coarse = cells.groupBy("step").agg(F.expr("approx_count_distinct(cell, 0.2) AS cells"))
+    return finer[max((row.step for row in coarse.collect() if row.cells <= _CELLS_AT_START), default=0)]
 
 
-def _boxes(places: DataFrame, side: str, parent_level: int, level: int) -> DataFrame:
-    cells = places.groupBy(F.expr(f"{_cell(parent_level)} AS {side}_parent"), F.expr(f"{_cell(level)} AS {side}_cell"))
+def _boxes(cells: DataFrame, side: str) -> DataFrame:
+    grouped = cells.groupBy(F.expr(f"parent AS {side}_parent"), F.expr(f"cell AS {side}_cell"))
     corners = ", ".join(f"{end}({axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max"))
-    return cells.agg(F.expr(f"struct({corners}) AS {side}"))
+    return grouped.agg(F.expr(f"struct({corners}, count(*) AS size) AS {side}"))
 
 
-def _subdivide(pairs: DataFrame | None, seeker_boxes: DataFrame, site_boxes: DataFrame) -> DataFrame:
+def _subdivide(pairs: DataFrame | None, cells: DataFrame) -> DataFrame:
     """The pairs of boxes within the surviving pairs of cells; without any, within the one cell at the top."""
+    seeker_boxes, site_boxes = _boxes(cells.where("NOT is_site"), "seeker"), _boxes(cells.where("is_site"), "site")
     if pairs is None:
         return seeker_boxes.join(site_boxes.withColumnRenamed("site_parent", "seeker_parent"), "seeker_parent")
-    # A lone site can be in very many pairs. Both sides are shuffled for this join, so Spark can split its key.
-    parents = pairs.toDF("seeker_parent", "site_parent")
-    return parents.join(site_boxes, "site_parent").join(seeker_boxes, "seeker_parent")
+    # A lone site can be in very many pairs.
+    parents = pairs.selectExpr("seeker_cell AS seeker_parent", "site_cell AS site_parent")
+    return salted_join(parents, site_boxes, profile_key(parents, "site_parent")).join(seeker_boxes, "seeker_parent")
 
 
 def _prune(boxes: DataFrame) -> DataFrame:
     gaps = [f"greatest(seeker.min_{a} - site.max_{a}, site.min_{a} - seeker.max_{a}, 0D)" for a in _AXES]
     spans = [f"greatest(seeker.max_{a} - site.min_{a}, site.max_{a} - seeker.min_{a})" for a in _AXES]
     at_best, at_worst = (" + ".join(f"pow({side}, 2)" for side in sides) for sides in (gaps, spans))
+    per_cell = "OVER (PARTITION BY seeker_parent, seeker_cell)"
     return (
-        boxes.withColumns({"at_best": F.expr(at_best), "at_worst": F.expr(at_worst)})
-        .withColumn("bound", F.expr("min(at_worst) OVER (PARTITION BY seeker_parent, seeker_cell)"))
+        boxes.withColumns({"at_best": F.expr(f"sqrt({at_best})"), "at_worst": F.expr(f"sqrt({at_worst})")})
+        .withColumn("bound", F.expr(f"min(at_worst) {per_cell}"))
         .where(f"at_best <= bound + {_SLACK}D")
-        .select("seeker_cell", "site_cell")
+        .selectExpr("seeker_cell", "site_cell", f"sum(site.size) {per_cell} AS sites_left")
     )

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitome.operators.reach import reach
-from civitome.operators.skew import profile_key, salted_join
+from civitome.operators.skew import profile_key, salted_join, shuffle_partitions
 from civitome.plans.scratch import stage
+from civitome.plans.settings import session_settings
 
 NEIGHBOURS_PER_ROW = 2000
 
 # Steps between two writes to shared storage. They share one shuffle of the neighbour lists.
 _STEPS_PER_WRITE = 8
+_LINKS_PER_TASK = 50_000
 
 _STATE = ("degree", "parts", "score", "previous")
 
@@ -22,7 +24,7 @@ _STATE = ("degree", "parts", "score", "previous")
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``member``, ``degree`` and ``score`` for everyone who shares a set with somebody else.
 
-    ``members`` has distinct rows of ``set`` and ``member``; two members are linked once however
+    ``members`` has distinct rows of ``set`` and ``member``, a bigint; two members are linked once however
     many sets they share. Scores solve ``score = 1 - damping + damping * sum(score / degree)`` over a
     member's neighbours, each to within the relative ``tolerance``.
 
@@ -36,10 +38,11 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     error = 1 / (1 - damping)
     while error > tolerance:
         steps_needed = math.ceil(math.log(error / tolerance, gain_per_step))
-        for chain in batched(islice(weights, steps_needed), graph.steps_per_write):
+        for chain in batched(islice(weights, steps_needed), _STEPS_PER_WRITE):
             for weight in chain:
                 scores = _advance(graph.with_inflow(scores), damping, weight)
-            scores = stage(scores, "scores")
+            with session_settings(members.sparkSession, graph.step_settings):
+                scores = stage(scores, "scores")
         error = _error_bound(scores, damping)
     return scores.selectExpr("member", "degree", "previous + residual AS score")
 
@@ -78,56 +81,61 @@ def _error_bound(scores: DataFrame, damping: float) -> float:
 
 
 class _Graph:
-    """Links as lists of neighbours, except those within a member's anchor, which are summed per set.
+    """Links as lists of receivers. A receiver is a neighbour, or a crowd that passes its total on to its owners.
 
     A hub's list is cut into parts that are joined separately. Every member is also in its own list,
-    which carries its state through a step, so that the step is one join and one aggregation.
+    which carries its state through a step, so that a step reads the scores once and steps can be chained.
     """
 
     def __init__(self, members: DataFrame):
         reached = reach(members.withColumnRenamed("member", "owner"), members)
-        self._anchors, self._crowd = reached.anchors, reached.anchor_members
-        # With anchors a step reads the scores twice, so chained steps would be computed again and again.
-        self.steps_per_write = _STEPS_PER_WRITE if self._anchors is None else 1
-
-        # An anchor's total includes the owner's own share; a self link with sign -1 takes it out again.
-        links = reached.paths.where("NOT in_anchor").selectExpr("owner", "member", "int(owner <> member) AS sign")
-        if self._anchors is not None:
-            links = links.unionByName(self._anchors.selectExpr("owner", "owner AS member", "-1 AS sign"))
-            self._crowd_key = profile_key(self._crowd, "member")
-            self._anchor_key = profile_key(self._anchors, "set")
+        direct = reached.paths.where("NOT is_covered")
+        links = direct.selectExpr("owner", "false AS is_crowd", "member", "int(owner <> member) AS sign")
+        if reached.crowds is not None:
+            # Its crowds' totals include an owner's own share; a self link with sign -1 takes it out again.
+            links = links.union(reached.crowds.selectExpr("owner", "false", "owner", "-1"))
+            links = links.union(reached.crowd_members.where("NOT is_covered").selectExpr("crowd", "true", "member", "1"))
         links = stage(links.distinct(), "links")
 
-        neighbours = links.selectExpr("owner", "bigint(sign) AS amount")
-        if self._anchors is not None:
-            neighbours = neighbours.unionByName(self._anchor_totals(self._crowd, "count(*)"))
-        degrees = neighbours.groupBy(F.expr("owner AS member")).agg(F.expr("sum(amount) AS degree"))
+        self._audience = None
+        if reached.crowds is not None:
+            themselves = links.where("sign < 1").selectExpr("owner", "owner AS receiver", "false AS is_crowd")
+            self._audience = stage(themselves.union(reached.crowds.selectExpr("owner", "crowd", "true")), "audience")
+            self._audience_key = profile_key(self._audience, "receiver", "is_crowd")
+
+        degrees = self._deliver(links.withColumn("inflow", F.col("sign"))).toDF("member", "degree")
         parts = links.groupBy("member").agg(F.expr(f"ceil(count(*) / {NEIGHBOURS_PER_ROW}) AS parts"))
         self.nodes = stage(degrees.where("degree > 0").join(parts, "member"), "nodes")
 
         sized = salted_join(links, self.nodes.drop("degree"), profile_key(links, "member"))
         by_part = sized.groupBy("member", F.expr("pmod(xxhash64(owner), parts) AS part"))
-        lists = by_part.agg(F.expr("collect_list(owner) AS owners"), F.expr("min(sign) AS own_sign"))
+        lists = by_part.agg(F.expr("collect_list(struct(owner, is_crowd)) AS receivers"), F.expr("min(sign) AS own_sign"))
         self._lists = stage(lists, "lists")
 
+        # All steps are alike and their size is known, so planning each anew would only cost a job per shuffle.
+        tasks = min(links.count() // _LINKS_PER_TASK + 1, shuffle_partitions(members.sparkSession))
+        self.step_settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+
     def with_inflow(self, scores: DataFrame) -> DataFrame:
         """Each owner's state, and the sum of ``score / degree`` over its neighbours."""
         parts = scores.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part")
+        is_own = "owner = member AND NOT is_crowd"
         flows = (
             parts.join(self._lists, ["member", "part"])
-            .selectExpr("*", "explode(owners) AS owner")
+            .selectExpr("*", "inline(receivers)")
             .selectExpr(
                 "owner",
-                "if(owner = member, own_sign, 1) * score / degree AS amount",
-                *(f"if(owner = member, {name}, NULL) AS {name}" for name in _STATE),
+                "is_crowd",
+                f"if({is_own}, own_sign, 1) * score / degree AS inflow",
+                *(f"if({is_own}, {name}, NULL) AS {name}" for name in _STATE),
             )
         )
-        if self._anchors is not None:
-            crowd = salted_join(self._crowd, scores, self._crowd_key)
-            flows = flows.unionByName(self._anchor_totals(crowd, "sum(score / degree)"), allowMissingColumns=True)
-        totals = ["sum(amount) AS inflow", *(f"max({name}) AS {name}" for name in _STATE)]
-        return flows.groupBy("owner").agg(*map(F.expr, totals))
-
-    def _anchor_totals(self, crowd: DataFrame, total: str) -> DataFrame:
-        totals = crowd.groupBy("set").agg(F.expr(f"{total} AS amount"))
-        return salted_join(self._anchors, totals, self._anchor_key).select("owner", "amount")
+        return self._deliver(flows, *_STATE)
+
+    def _deliver(self, flows: DataFrame, *carried: str) -> DataFrame:
+        """Sum ``inflow`` per owner, with the total of each crowd added for every one of its owners."""
+        totals = [F.expr("sum(inflow) AS inflow"), *(F.expr(f"max({name}) AS {name}") for name in carried)]
+        if self._audience is not None:
+            received = flows.groupBy(F.expr("owner AS receiver"), "is_crowd").agg(*totals)
+            flows = salted_join(self._audience, received, self._audience_key)
+        return flows.groupBy("owner").agg(*totals)

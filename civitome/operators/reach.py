@@ -1,11 +1,14 @@
 """Who is reached through shared sets, without pairing everyone in a huge set.
 
 Owners hold sets and sets have members: authors hold titles that have readers, or books that have
-co-authors. Joining the two explodes when one set has many of both. But an owner reaches
+co-authors. Joining the two explodes when a set is crowded with both. But an owner reaches
 
-    all members of one chosen set, its anchor  +  the members of its other sets that are not in the anchor
+    the members of its anchor, the largest crowded set that it holds
+    + those of its other crowded sets that are not in the anchor
+    + those of its ordinary sets that are in neither.
 
-and the first term can be summarised once per set, however many owners share it.
+The first term is the same for all owners with that anchor, and the second for all that hold that
+combination of crowded sets. Each such *crowd* is listed once, however many owners share it.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitome.operators.skew import hot_key_rows, profile_key, salted_join
+from civitome.operators.skew import hot_key_rows, lookup_join, profile_key, salted_join
 from civitome.plans.scratch import stage
 
 # A set with no more owners than this multiplies its members by a small factor at worst.
@@ -22,53 +25,59 @@ _FEW_OWNERS = 8
 
 @dataclass(frozen=True)
 class Reach:
-    """Everything that owners reach, in two disjoint parts."""
+    """Everything that owners reach. A row ``is_covered`` if an earlier term has reached its member already."""
 
     paths: DataFrame
-    """``owner``, ``member`` and ``in_anchor``: a row for each member row of each set that is not the
-    owner's anchor. Members of sets that nobody holds have a null owner."""
+    """``owner``, ``member`` and ``is_covered``: a row for each member row of each ordinary set of the
+    owner. Members of sets that nobody holds have a null owner."""
 
-    anchors: DataFrame | None = None
-    """``owner`` and ``set`` for the owners that hold a crowded set, or ``None`` if there is no such set."""
+    crowds: DataFrame | None = None
+    """``owner`` and ``crowd``, a bigint, at most twice per owner; ``None`` if no set is crowded."""
 
-    anchor_members: DataFrame | None = None
-    """The member rows of the sets that are somebody's anchor."""
+    crowd_members: DataFrame | None = None
+    """``crowd``, ``member`` and ``is_covered``: a row for each member row of each set in the crowd."""
 
 
 def reach(holdings: DataFrame, members: DataFrame) -> Reach:
-    """Follow distinct ``holdings`` (``owner``, ``set``) to ``members`` (``set``, ``member``).
-
-    Each owner is anchored at the largest crowded set it holds. The split is exact; only an owner
-    with several crowded sets is still paired with the members of the smaller ones.
-    """
+    """Follow distinct ``holdings`` (``owner``, ``set``) to ``members`` (``set``, ``member``). The split is exact."""
     by_set = profile_key(members, "set")
-    anchors = _anchors(holdings, members)
-    if anchors is None:
+    crowded = _crowded_sets(holdings, members)
+    if crowded.isEmpty():
         paths = salted_join(members, holdings, by_set, "left")
-        return Reach(paths.selectExpr("owner", "member", "false AS in_anchor"))
-
-    anchor_of = anchors.withColumnRenamed("set", "anchor")
-    anchored = salted_join(holdings, anchor_of, profile_key(holdings, "owner"), "left")
-    anchor_sets = anchors.select("set").distinct()
-    # One row stands for all owners anchored at a set, so that its members do not look unowned.
-    routes = anchored.where("NOT anchor <=> set").unionByName(
-        anchor_sets.selectExpr("set", "set AS anchor"), allowMissingColumns=True
+        return Reach(paths.selectExpr("owner", "member", "false AS is_covered"))
+
+    crowded = stage(crowded.withColumn("number", F.monotonically_increasing_id()), "crowded-sets")
+    held = lookup_join(holdings, crowded, ["set"], "left")
+    # An anchor's crowd has the set's number, and a combination's a negative fingerprint of the numbers.
+    crowds_of = held.where("number IS NOT NULL").groupBy("owner").agg(
+        F.expr("max(struct(size, number)).number AS anchor"),
+        F.expr("bit_xor(xxhash64(number)) | shiftleft(1L, 63) AS combination"),
+    )
+    routes = lookup_join(held, stage(crowds_of, "crowds"), ["owner"], "left")
+    crowd = F.expr("CASE WHEN number = anchor THEN anchor WHEN number IS NOT NULL THEN combination END")
+    routes = stage(routes.withColumn("crowd", crowd), "routes")
+
+    shared = routes.where("crowd IS NOT NULL")
+    crowd_sets = shared.selectExpr("set", "crowd", "nullif(anchor, crowd) AS anchor").distinct()
+    all_routes = routes.where("crowd IS NULL").unionByName(crowd_sets, allowMissingColumns=True)
+    reached = salted_join(members, all_routes, by_set, "left")
+    reached = stage(reached.select("owner", "crowd", "anchor", "combination", "member"), "paths")
+
+    listed = reached.where("crowd IS NOT NULL").select("crowd", "member").distinct()
+    marked = reached
+    for term in ("anchor", "combination"):
+        covering = listed.selectExpr(f"crowd AS {term}", "member", f"true AS in_{term}")
+        marked = salted_join(marked, covering, profile_key(reached, term, "member"), "left")
+    marked = marked.withColumn("is_covered", F.expr("coalesce(in_anchor, in_combination, false)"))
+    return Reach(
+        marked.where("crowd IS NULL").select("owner", "member", "is_covered"),
+        shared.select("owner", "crowd").distinct(),
+        marked.where("crowd IS NOT NULL").select("crowd", "member", "is_covered"),
     )
-    paths = salted_join(members, routes, by_set, "left").where("anchor IS NULL OR anchor <> set")
-    paths = stage(paths.select("owner", "anchor", "member"), "paths")
-
-    anchor_members = stage(salted_join(members, anchor_sets, by_set, "left_semi"), "anchor-members")
-    covered = anchor_members.distinct().selectExpr("set AS anchor", "member", "true AS in_anchor")
-    paths = salted_join(paths, covered, profile_key(paths, "anchor", "member"), "left")
-    return Reach(paths.selectExpr("owner", "member", "in_anchor IS TRUE AS in_anchor"), anchors, anchor_members)
 
 
-def _anchors(holdings: DataFrame, members: DataFrame) -> DataFrame | None:
-    shared = holdings.groupBy("set").agg(F.expr("count(*) AS owners")).where(f"owners > {_FEW_OWNERS}")
-    sizes = members.groupBy("set").agg(F.expr("count(*) AS size"))
+def _crowded_sets(holdings: DataFrame, members: DataFrame) -> DataFrame:
+    both = holdings.selectExpr("set", "true AS is_owner").unionByName(members.selectExpr("set", "false AS is_owner"))
+    sizes = both.groupBy("set").agg(F.expr("count_if(is_owner) AS owners"), F.expr("count_if(NOT is_owner) AS size"))
     limit = hot_key_rows(holdings.sparkSession)
-    crowded = sizes.join(shared, "set").where(f"double(owners) * size > {limit}")
-    if crowded.isEmpty():
-        return None
-    held = salted_join(holdings, crowded, profile_key(holdings, "set"))
-    return stage(held.groupBy("owner").agg(F.expr("max(struct(size, set)).set AS set")), "anchors")
+    return sizes.where(f"owners > {_FEW_OWNERS} AND double(owners) * size > {limit}").drop("owners")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civitome.books import sql
 from civitome.books.coauthors import author_influence, shared_books
+from civitome.operators import nearest as nearest_module
 from civitome.operators import pagerank as pagerank_module
 from civitome.operators.clipping import sigma_clip
 from civitome.operators.components import connected_components
@@ -50,6 +51,15 @@ def test_salted_join_spreads_hot_keys_evenly(spark, skewed, as_if_large):
     assert max(sizes.values()) < 1.3 * 2400 / 8
 
 
+def test_salted_join_spreads_more_hot_keys_than_it_can_list(spark, skewed, as_if_large, monkeypatch):
+    monkeypatch.setattr("civitome.operators.skew._MAX_HOT_KEYS", 1)
+    lookup = spark.range(300).selectExpr("id AS key", "-id AS note")
+    joined = salted_join(skewed, lookup, profile_key(skewed, "key"), "left")
+    assert_same_rows(tuples(joined), tuples(skewed.join(lookup, "key", "left")))
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 1.3 * 2400 / 8
+
+
 def test_hot_keys_are_found_with_the_default_settings(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key")
     assert tuples(rows.where(profile_key(rows, "key").is_hot).distinct()) == [(-1,)]
@@ -91,10 +101,16 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark, as_if_large
 def test_a_crowded_set_is_not_expanded_into_pairs(spark, as_if_large):
     members = frame(spark, "set string, member int", [("huge", n) for n in range(300)] + [("duo", 0), ("duo", -1)])
     reached = reach(members.withColumnRenamed("member", "owner"), members)
-    assert reached.anchors.count() == 300
+    assert reached.crowds.count() == 300
     assert set(tuples(reached.paths)) == {(0, 0, True), (0, -1, False), (-1, 0, False), (-1, -1, False)}
 
 
+def test_overlapping_huge_sets_give_rows_in_proportion_to_their_members(spark):
+    teams = spark.range(15_000).selectExpr("id DIV 5000 AS set", "id % 5000 + 100 * (id DIV 5000) AS member")
+    reached = reach(teams.withColumnRenamed("member", "owner"), teams)
+    assert sum(part.count() for part in (reached.paths, reached.crowds, reached.crowd_members)) < 4 * 15_000
+
+
 def test_the_size_of_a_crowd_does_not_multiply_its_members_rows(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(pagerank_module, "NEIGHBOURS_PER_ROW", 16)
     graph = pagerank_module._Graph(frame(spark, "set string, member bigint", [("huge", n) for n in range(300)]))
@@ -144,7 +160,7 @@ def test_sigma_clip_is_exact_where_values_crowd_into_few_bins(spark):
     }
 
 
-def test_kmeans_finds_the_rare_points_that_its_sample_missed(spark):
+def test_kmeans_finds_three_rare_points_among_many(spark):
     points = spark.range(200_000).selectExpr("id", "if(id < 3, id / 10, id % 2 * 2 - 1) AS x")
     clusters = tuples(kmeans(points, ["x"], "id", k=5, seed=0).drop("id").distinct())
     assert sorted(number for _, number, _ in clusters) == list(range(5))
@@ -185,3 +201,18 @@ def test_nearest_site_among_dense_clusters_poles_and_the_date_line(spark):
 )
 def test_nearest_site_edge_cases(spark, sites, site, km):
     assert tuples(nearest_site(places(spark, [(10.0, 20.0)]), places(spark, sites))) == [(0, site, km)]
+
+
+def test_places_within_centimetres_are_not_all_compared(spark, monkeypatch):
+    compare, comparisons = nearest_module._comparisons, []
+
+    def recorded(all_places):
+        comparisons.append(compare(all_places))
+        return comparisons[-1]
+
+    monkeypatch.setattr(nearest_module, "_comparisons", recorded)
+    seekers, sites = np.random.default_rng(6).uniform((10, 20), (10 + 1e-6, 20 + 1e-6), (2, 2000, 2))
+    found = sorted(tuples(nearest_site(places(spark, seekers), places(spark, sites))))
+    nearest = [brute_force.distances_km(seeker, sites).min() for seeker in seekers]
+    assert [km for *_, km in found] == pytest.approx(nearest, abs=1e-11)
+    assert comparisons[0].count() <= 128 * len(seekers)
