@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.books.ratings import COUNTS, counted_columns
+from civitome.books.records import generate_records
 from civitome.plans.reuse import ReuseMode, ReuseScope
+from civitome.regional.job import read_figures
 from civitome.regional.reports import REPORTS, build_report, postal_rates
 from civitome.regional.rollup import roll_up
+from civitome.sources.line_archive import restore_files
 from civitome.sources.tables import read_table
 
 
@@ -53,7 +56,7 @@ def _regional_steps(cities: DataFrame, scope: ReuseScope) -> Iterator[str]:
     postal = scope.share(postal_rates(states))
     yield "share_postal"
     for name in REPORTS:
-        scope.deliver(build_report(name, states, postal))
+        _run(build_report(name, states, postal))
         yield name
 
 
@@ -62,10 +65,15 @@ def _rating_steps(records: DataFrame, scope: ReuseScope) -> Iterator[str]:
     selection = scope.share(counted_columns(records))
     yield "share_selection"
     for dimension, count in COUNTS.items():
-        scope.deliver(count(selection))
+        _run(count(selection))
         yield f"count_by_{dimension}"
 
 
+def _run(result: DataFrame) -> None:
+    """Compute a result without storing it, so that a timing holds no write but the mode's own."""
+    result.write.format("noop").mode("append").save()
+
+
 def _timed(steps: Iterator[str]) -> Iterator[tuple[str, float]]:
     started = time.perf_counter()
     for step in steps:
@@ -77,3 +85,9 @@ def compare_reuse_costs(spark: SparkSession, tables_dir: str, repeats: int = 1)
     """Measure the reuse modes on ``cities`` and ``book_records``; each job's fastest mode comes first."""
     cities = read_table(spark, tables_dir, "cities")
     return measure_reuse(cities, read_table(spark, tables_dir, "book_records"), repeats)
+
+
+def reuse_costs_from_sources(spark: SparkSession, tables_dir: str, repeats: int = 1) -> DataFrame:
+    """Measure the reuse modes where recomputing is dear: on the files of ``city_lines`` and on generated records."""
+    cities = read_figures(spark, restore_files(spark, tables_dir, "city_lines"))
+    return measure_reuse(cities, generate_records(spark, tables_dir), repeats)

@@ -6,15 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitome.analysis.reuse_costs import compare_reuse_costs
+from civitome.analysis.reuse_costs import compare_reuse_costs, reuse_costs_from_sources
 from civitome.books.catalogue import run_catalogue_job
 from civitome.books.ratings import run_rating_job
 from civitome.books.records import run_generator
 from civitome.plans.reuse import ReuseMode
 from civitome.quality.ingest import catalogue_load, city_load, check_catalogue_lines, check_city_lines
-from civitome.regional.job import run_regional_job
+from civitome.regional.job import read_figures, run_regional_job
 from civitome.regional.publishing import Publication
-from civitome.sources.delimited import read_city_files, with_declared_types
 from civitome.sources.generator import DEFAULT_BASE_YEAR, DEFAULT_SEED
 from civitome.sources.line_archive import archive_files
 from civitome.streaming.books import BooksWithMainAuthor, DailyRatings, RatingCounts
@@ -35,7 +34,8 @@ _STREAMS = {
 
 def regional(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the nine state reports on a folder of city files."""
-    _show(run_regional_job(spark, args.input, args.mode, args.checkpoint_dir, not args.declared_types))
+    options = {"infer_types": not args.declared_types, "by_header": args.by_header}
+    _show(run_regional_job(spark, args.input, args.mode, args.checkpoint_dir, **options))
 
 
 def ratings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +56,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the reports on a folder of city files as tables, or finish an interrupted publication."""
     publication = Publication(spark, args.output)
-    written = publication.publish(lambda: with_declared_types(read_city_files(spark, args.input, infer_types=False)))
+    written = publication.publish(lambda: read_figures(spark, args.input, args.by_header))
     print(f"published: {', '.join(written) or 'nothing new'}")
 
 
@@ -73,8 +73,9 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def costs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print what each reuse mode costs on a folder with the tables cities and book_records."""
-    _show({"costs": compare_reuse_costs(spark, args.input, args.repeats)})
+    """Print what each reuse mode costs on a folder of input tables."""
+    measure = reuse_costs_from_sources if args.from_sources else compare_reuse_costs
+    _show({"costs": measure(spark, args.input, args.repeats)})
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +117,11 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--mode", choices=[mode.value for mode in ReuseMode], default=default.value)
         options.add_argument("--checkpoint-dir", help="a shared folder; by default spark.checkpoint.dir")
 
+    def add_by_header(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--by-header", action="store_true", help="find fields by header name, not by position")
+
     options = add(regional, "input")
+    add_by_header(options)
     add_reuse(options, ReuseMode.CHECKPOINT)
     options.add_argument("--declared-types", action="store_true", help="skip the pass that infers the types")
     add_reuse(add(ratings, "input"), ReuseMode.CACHE)
@@ -125,11 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--count", type=int, required=True)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
     options.add_argument("--base-year", type=int, default=DEFAULT_BASE_YEAR)
-    add(publish, "input", "output")
+    add_by_header(add(publish, "input", "output"))
     add(ingest, "input", "output", kind=_LOADS)
     options = add(watch, "input", "output", stream=_STREAMS)
     options.add_argument("--interval", help='such as "1 minute"; without it, stop after the files that are there')
-    add(costs, "input").add_argument("--repeats", type=int, default=3)
+    options = add(costs, "input")
+    options.add_argument("--repeats", type=int, default=3)
+    options.add_argument("--from-sources", action="store_true", help="parse city files and generate the records")
     options = add(query)
     options.add_argument("function", type=_query_named, help="such as analysis.distribution.gdp_inequality")
     options.add_argument("input")

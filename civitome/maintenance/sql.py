@@ -1,7 +1,8 @@
 """What the maintained tables hold in the end, restated for DuckDB."""
 
 from civitome.books.sql import MAIN_AUTHOR
-from civitome.sources.sql import CATALOGUE_DATA_LINES, GDP, exact_sum
+from civitome.schemas import CITY_FIELDS, CORRECTED_FIGURES
+from civitome.sources.sql import CATALOGUE_DATA_LINES, CITY_DATA_LINES, GDP, exact_sum, typed
 
 LATEST_CHANGES = """
     FROM city_updates WHERE state IS NOT NULL AND city IS NOT NULL
@@ -43,14 +44,38 @@ MONTH_END_TOTALS = """
     WITH changes AS (
         SELECT *, date_trunc('month', changed_at)::DATE AS since FROM city_updates
         WHERE state IS NOT NULL AND city IS NOT NULL),
-    calendar AS (SELECT generate_series(min(since), max(since), INTERVAL 1 MONTH)::DATE[] FROM changes),
+    months AS (SELECT DISTINCT state, since AS month FROM changes),
     latest AS (
-        FROM (SELECT *, unnest((FROM calendar)) AS month FROM changes) WHERE since <= month
+        FROM changes JOIN months USING (state) WHERE since <= month
         QUALIFY row_number() OVER (PARTITION BY month, state, city ORDER BY changed_at DESC, update_id DESC) = 1),
-    listed AS (SELECT state, city, pop_gdp, unnest((FROM calendar)) AS month FROM cities)
-    SELECT state, month, count(*) FILTER (is_removal IS NOT TRUE) AS city_ct,
-        coalesce(sum(if(update_id IS NULL, listed.pop_gdp, latest.pop_gdp)) FILTER (is_removal IS NOT TRUE), 0)::BIGINT
-            AS population,
-        count(DISTINCT city) FILTER (since = month) AS changed_ct
-    FROM listed FULL JOIN latest USING (state, city, month)
-    GROUP BY state, month"""
+    listed AS (SELECT state, city, pop_gdp, month FROM cities JOIN months USING (state)),
+    totals AS (
+        SELECT state, month, count(*) FILTER (is_removal IS NOT TRUE) AS city_ct,
+            sum(if(update_id IS NULL, listed.pop_gdp, latest.pop_gdp)) FILTER (is_removal IS NOT TRUE) AS people,
+            count(DISTINCT city) FILTER (since = month) AS changed_ct
+        FROM listed FULL JOIN latest USING (state, city, month) GROUP BY state, month
+        UNION ALL
+        SELECT state, NULL, count(*), sum(pop_gdp), 0 FROM cities GROUP BY state)
+    SELECT state, month, city_ct, coalesce(people, 0)::BIGINT AS population, changed_ct,
+        lead(month) OVER (PARTITION BY state ORDER BY month NULLS FIRST) AS next_month
+    FROM totals"""
+
+_FIELD = {name: f"fields[{place}]" for place, name in enumerate(CITY_FIELDS, start=1)}
+_LINE_FIGURES = ", ".join(f"{typed(_FIELD[name], CITY_FIELDS[name])} AS {name}" for name in CORRECTED_FIGURES)
+
+EDITION_CORRECTIONS = f"""
+    WITH lines AS (
+        SELECT file_name, line_no, len(fields) AS field_ct, fields[1] AS city, fields[2] AS state, {_LINE_FIGURES}
+        FROM {CITY_DATA_LINES} WHERE city IS NOT NULL AND state IS NOT NULL),
+    delivered AS (
+        SELECT state, city, pop_gdp, {GDP} AS gdp, post_offices, cars, motorcycles FROM lines WHERE field_ct = 81
+        QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY file_name DESC, line_no DESC) = 1),
+    listed AS (
+        SELECT state, city, pop_gdp, {GDP} AS gdp, post_offices, cars, motorcycles FROM cities
+        WHERE city IS NOT NULL AND state IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY row_id) = 1)
+    SELECT state, city, if(is_listed, 'changed', 'added') AS change_kind, {", ".join(CORRECTED_FIGURES)}
+    FROM (FROM delivered EXCEPT FROM listed)
+    LEFT JOIN (SELECT state, city, true AS is_listed FROM listed) USING (state, city)
+    UNION ALL BY NAME
+    SELECT state, city, 'removed' AS change_kind FROM listed ANTI JOIN lines USING (state, city)"""

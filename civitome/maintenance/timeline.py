@@ -12,7 +12,10 @@ _TOTALS = ["city_ct", "population"]
 
 
 def month_end_totals(cities: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each state's city rows and population at the end of every month from the first change to the last.
+    """Each state's city rows and population at the end of every month in which it had changes.
+
+    The totals hold until ``next_month``, or to this day if that is null. A row with a null month gives
+    the state as listed. So a stray date adds one row, however far off it is.
 
     ``changed_ct`` is the number of cities corrected or removed in the month. Unknown populations
     count as 0. Rather than rebuild the table for every month, this adds up differences: a city's
@@ -38,16 +41,10 @@ def month_end_totals(cities: DataFrame, updates: DataFrame) -> DataFrame:
     sums = [F.expr(f"sum({name}) AS {name}") for name in _TOTALS]
     per_month = opening.unionByName(steps).groupBy("state", "month").agg(*sums, F.expr("count(month) AS changed_ct"))
 
-    # A difference holds from its own month on; the listed figures, which have no month, hold throughout.
-    calendar = changes.selectExpr("sequence(min(month), max(month), INTERVAL 1 MONTH)").scalar()
-    return (
-        per_month.withColumnRenamed("month", "since")
-        .withColumn("calendar", calendar)
-        .withColumn("month", F.explode("calendar"))
-        .where("since IS NULL OR since <= month")
-        .groupBy("state", "month")
-        .agg(*sums, F.expr("sum(if(since = month, changed_ct, 0)) AS changed_ct"))
-    )
+    # A state's window has one row per month with changes. The listed figures have no month and come first.
+    in_order = "OVER (PARTITION BY state ORDER BY month NULLS FIRST)"
+    running = (f"sum({name}) {in_order} AS {name}" for name in _TOTALS)
+    return per_month.selectExpr("state", "month", *running, "changed_ct", f"lead(month) {in_order} AS next_month")
 
 
 def monthly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.plans.scratch import new_folder
+from civitome.plans.scratch import new_folder, stage
 from civitome.schemas import HIGHEST_RATING, LANGUAGES, LOWEST_RATING, MAX_BOOK_AGE, RECORD_FIELDS
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import VersionedTable
@@ -29,13 +29,13 @@ def screen_feed(feed: DataFrame, folder: str) -> DataFrame:
     """Store valid events as book records and the others in a quarantine; return each event's outcome.
 
     The tables are ``records`` and ``quarantine`` in ``folder``. A resent event counts once.
+    The feed is read and shuffled once.
     """
     spark = feed.sparkSession
-    checked = with_failures(feed)
-    valid = checked.where("is_valid").select("event_id", *RECORD_FIELDS).distinct()
-    VersionedTable(spark, f"{folder}/records").write(valid.drop("event_id"))
-    VersionedTable(spark, f"{folder}/quarantine").write(checked.where("NOT is_valid").drop("is_valid").distinct())
-    return checked.select("event_id", "is_valid", "failed").distinct()
+    checked = stage(with_failures(feed.distinct()), "checked-feed")
+    VersionedTable(spark, f"{folder}/records").write(checked.where("is_valid").select(*RECORD_FIELDS))
+    VersionedTable(spark, f"{folder}/quarantine").write(checked.where("NOT is_valid").drop("is_valid"))
+    return checked.select("event_id", "is_valid", "failed")
 
 
 def validate_rating_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql.types import StructType
 
 from civitome.functions.numbers import parse_number
 from civitome.functions.text import fold, snake_case
+from civitome.plans.scratch import new_folder
 from civitome.schemas import ddl, text_ddl
 from civitome.sources.delimited import CITY_DIALECT, Dialect, read_delimited, read_header
 from civitome.sources.line_archive import header_line, restore_files, split_lines
 from civitome.sources.tables import read_table
+from civitome.sources.versioned import VersionedTable
 
 # From narrowest to widest; each type holds every value of those before it.
 _TYPES = ["int", "bigint", "double", "string"]
@@ -20,6 +22,7 @@ def describe_fields(spark: SparkSession, folder: str, dialect: Dialect = CITY_DI
     """Each header field with a usable name, the narrowest type that fits all its values and its null count.
 
     Unlike Spark's own inference, this never takes ``12,50`` for a number or a code for a date.
+    Numbers may have outer spaces.
     """
     header = read_header(spark, folder, dialect)
     names = _positional_names(header)
@@ -31,7 +34,7 @@ def describe_fields(spark: SparkSession, folder: str, dialect: Dialect = CITY_DI
         WHEN try_cast(text AS bigint) IS NOT NULL THEN {_BIGINT}
         ELSE {_DOUBLE} END""")
     width = (
-        F.when(text.rlike(r"\A[+-]?[0-9]+\z"), whole)
+        F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), whole)
         .when(parse_number(text).isNotNull(), _DOUBLE)
         .when(text.isNotNull(), _STRING)
     )
@@ -51,7 +54,7 @@ def describe_fields(spark: SparkSession, folder: str, dialect: Dialect = CITY_DI
 
 
 def schema_of(description: DataFrame) -> StructType:
-    """The schema to pass to ``read_delimited``, from the result of ``describe_fields``.
+    """The schema to pass to ``read_city_files``, from the result of ``describe_fields``.
 
     A name that is empty or already taken gets its position appended.
     """
@@ -103,9 +106,15 @@ def _header_table(spark: SparkSession, header: list[str]) -> DataFrame:
     return spark.tvf.posexplode(F.lit(header).cast("array<string>")).toDF("place", "header")
 
 
-def infer_city_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Describe the fields of the files archived in ``city_lines``; ``schema_of`` makes a schema of it."""
-    return describe_fields(spark, restore_files(spark, tables_dir, "city_lines"))
+def stored_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema that ``infer_city_schema`` last stored in a folder."""
+    return schema_of(VersionedTable(spark, folder).read())
+
+
+def infer_city_schema(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Describe the fields of the files archived in ``city_lines``, and store that in ``folder`` for later reads."""
+    description = describe_fields(spark, restore_files(spark, tables_dir, "city_lines"))
+    return VersionedTable(spark, folder or new_folder(spark, "city-schema")).write(description)
 
 
 def dictionary_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from civitome.functions.numbers import exact_sum
 from civitome.plans.reuse import stack
 from civitome.quality.consistency import match_keys, with_gdp_repair
-from civitome.regional.cleaning import ROLLUP_FIELDS
+from civitome.regional.cleaning import ROLLUP_FIELDS, with_counts
 from civitome.regional.rollup import gdp_per_head, read_states, roll_up
 from civitome.schemas import CITY_FIELDS
-from civitome.sources.delimited import CITY_DIALECT, with_declared_types
+from civitome.sources.delimited import CITY_DIALECT
 from civitome.sources.line_archive import split_lines
 from civitome.sources.tables import read_table
 
@@ -58,5 +58,5 @@ def repair_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_city_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the state totals would change if the edition in ``city_lines`` replaced the ``cities`` table."""
     delivered = split_lines(read_table(spark, tables_dir, "city_lines"), CITY_DIALECT, CITY_FIELDS)
-    new_states = roll_up(with_declared_types(delivered.selectExpr(*ROLLUP_FIELDS)))
+    new_states = roll_up(with_counts(delivered.selectExpr(*ROLLUP_FIELDS)))
     return rollup_differences(read_states(spark, tables_dir), new_states)

@@ -5,10 +5,10 @@ from civitome.schemas import AGE_COLUMNS, CITY_FIELDS, SECTOR_COLUMNS
 from civitome.sources.sql import (
     CATALOGUE_DATA_LINES,
     CITY_DATA_LINES,
+    CITY_FILE_FIGURES,
     CITY_HEADER,
     GDP,
     NUMERIC_CITIES,
-    TYPED_CITY_FILES,
     digits,
     exact_sum,
     number,
@@ -66,7 +66,7 @@ _HEADER_FIELDS = f"(SELECT generate_subscripts(written, 1) AS position, unnest(w
 _VALUES = f"""(
     FROM (SELECT generate_subscripts(fields, 1) AS position, unnest(fields) AS text FROM {CITY_DATA_LINES})
     WHERE text IS NOT NULL)"""
-_IS_WHOLE = "regexp_full_match(text, '[+-]?[0-9]+')"
+_IS_WHOLE = "regexp_full_match(text, ' *[+-]?[0-9]+ *')"
 
 CITY_FILE_FIELDS = f"""
     SELECT position::INT AS position, header,
@@ -165,5 +165,5 @@ EDITION_DIFFERENCES = f"""
         old.value AS old_value, new.value AS new_value,
         (new_value - old_value) / nullif(abs(old_value), 0) * 100 AS change_pct
     FROM ({_STATE_FIGURES}) old
-    FULL JOIN (WITH cities AS ({TYPED_CITY_FILES}) {_STATE_FIGURES}) new
+    FULL JOIN (WITH cities AS ({CITY_FILE_FIGURES}) {_STATE_FIGURES}) new
     ON old.figure = new.figure AND old.state IS NOT DISTINCT FROM new.state"""

@@ -1,6 +1,7 @@
 """Repairs that the city figures need before they can be summed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitome.functions.numbers import parse_decimal_comma, parse_grouped
 from civitome.schemas import CITY_FIELDS
@@ -30,6 +31,15 @@ ROLLUP_FIELDS = [
 ]
 
 
+def with_counts(cities: DataFrame) -> DataFrame:
+    """Turn the roll-up's counts from text into bigints. Anything but a signed whole number is null.
+
+    Every job that sums files reads them this way, so a figure never depends on what other lines hold.
+    """
+    counts = (name for name in ROLLUP_FIELDS if CITY_FIELDS[name] != "string")
+    return cities.withColumns({name: F.expr(f"try_cast({name} AS bigint)") for name in counts})
+
+
 def with_numbers(cities: DataFrame) -> DataFrame:
     """Turn ``gdp`` (decimal comma or point) and ``area`` (grouped thousands) into doubles; junk is null."""
     return cities.withColumns({"gdp": parse_decimal_comma("gdp"), "area": parse_grouped("area")})

@@ -5,11 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from civitome.plans.reuse import ReuseMode, ReuseScope, stack
-from civitome.regional.cleaning import ROLLUP_FIELDS
+from civitome.regional.by_header import figures_by_header
+from civitome.regional.cleaning import ROLLUP_FIELDS, with_counts
 from civitome.regional.reports import REPORTS, build_report, league_table, postal_rates
 from civitome.regional.rollup import first_states, roll_up
-from civitome.sources.delimited import read_city_files, with_declared_types
-from civitome.sources.line_archive import restore_files
+from civitome.sources.delimited import read_city_files
+from civitome.sources.line_archive import archive_files, restore_files
 from civitome.sources.tables import read_table
 
 
@@ -20,18 +21,26 @@ def run_regional_job(
     checkpoint_dir: str | None = None,
     infer_types: bool = True,
     preview: bool = True,
+    by_header: bool = False,
 ) -> dict[str, DataFrame]:
     """The nine reports on a folder of city files, by name.
 
-    ``infer_types=False`` saves one pass over the files. ``preview`` prints ten input rows, their
-    schema and the first five states.
+    ``preview`` prints ten input rows, their schema and the first five states. That schema is inferred
+    in one more pass unless ``infer_types`` is off; the sums are the same either way. Fields are found
+    by position, or with ``by_header`` under the names in each file's header.
     """
-    cities = read_city_files(spark, input_dir, infer_types)
     if preview:
+        cities = read_city_files(spark, input_dir, infer_types)
         cities.show(10)
         cities.printSchema()
-    typed = with_declared_types(cities.selectExpr(*ROLLUP_FIELDS))
-    return deliver_reports(typed, mode, checkpoint_dir, preview=preview)
+    return deliver_reports(read_figures(spark, input_dir, by_header), mode, checkpoint_dir, preview=preview)
+
+
+def read_figures(spark: SparkSession, input_dir: str, by_header: bool = False) -> DataFrame:
+    """The fields that the roll-up needs from a folder of city files, each read from its own text alone."""
+    if by_header:
+        return figures_by_header(archive_files(spark, input_dir))
+    return with_counts(read_city_files(spark, input_dir, infer_types=False).selectExpr(*ROLLUP_FIELDS))
 
 
 def deliver_reports(

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitome.functions.numbers import truncated_rate
+from civitome.functions.numbers import truncate, truncated_rate
 from civitome.operators.ranking import top_per_group
 from civitome.plans.reuse import stack
-from civitome.regional.rollup import read_states
+from civitome.regional.rollup import gdp_per_head, read_states
 
 LONG_LIST = 30
 SHORT_LIST = 5
@@ -38,6 +38,9 @@ class Report:
     reads_postal: bool = False
     """Whether the input is the postal table rather than the roll-up."""
 
+    is_whole: bool = False
+    """Whether the measure is listed as a bigint. It is ranked as a double, which no size overflows."""
+
     def value(self) -> Column:
         """The measure of a state."""
         return self.formula() if self.formula else F.col(self.measure)
@@ -47,7 +50,12 @@ class Report:
         if self.formula:
             states = states.withColumn(self.measure, self.formula())
         listed = states.selectExpr("state", "capital", *self.shown, self.measure)
-        return listed.orderBy(F.desc(self.measure), "state").limit(self.length)
+        leaders = listed.orderBy(F.desc(self.measure), "state").limit(self.length)
+        return leaders.withColumn(self.measure, F.col(self.measure).try_cast("bigint")) if self.is_whole else leaders
+
+    def listed_value(self) -> Column:
+        """The measure as a double, from a row of the finished report."""
+        return self.value() if self.is_whole else F.col(self.measure).cast("double")
 
 
 def _per_million_people(amount: str) -> Column:
@@ -59,12 +67,14 @@ REPORTS = {
     "area": Report("area", lambda: F.round("area", 2), length=LONG_LIST),
     "mcdonalds": Report("mcd_1m_inh", lambda: _per_million_people("mc_donalds_ct"), ("pop_2016", "mc_donalds_ct")),
     "walmart": Report("walmart_1m_inh", lambda: _per_million_people("wal_mart_ct"), ("pop_2016", "wal_mart_ct")),
-    "gdp_per_capita": Report("gdp_capita", lambda: F.expr("try_cast(gdp_capita AS bigint)"), ("pop_2016", "gdp_2016")),
+    "gdp_per_capita": Report(
+        "gdp_capita", lambda: truncate(gdp_per_head("gdp_2016", "pop_2016")), ("pop_2016", "gdp_2016"), is_whole=True
+    ),
     "post_by_population": Report("post_office_1m_inh", shown=("pop_2016", "post_offices_ct"), reads_postal=True),
     "post_by_area": Report("post_office_100k_km2", shown=("post_offices_ct", "area"), reads_postal=True),
     "vehicles": Report(
         "veh_1k_inh",
-        lambda: truncated_rate(F.expr("cars_ct + moto_ct"), "pop_2016", per=1000, decimals=2),
+        lambda: truncated_rate(F.try_add("cars_ct", "moto_ct"), "pop_2016", per=1000, decimals=2),
         ("pop_2016", "cars_ct", "moto_ct"),
     ),
     "agriculture": Report(
@@ -91,7 +101,7 @@ def build_report(name: str, states: DataFrame, postal: DataFrame | None = None)
 def league_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Finished reports as one table of ``report``, ``position``, ``state``, ``capital`` and ``value``."""
     values = {
-        name: report.selectExpr("state", "capital", f"double({REPORTS[name].measure}) AS value")
+        name: report.select("state", "capital", REPORTS[name].listed_value().alias("value"))
         for name, report in reports.items()
     }
     return _numbered(stack(values, "report"))

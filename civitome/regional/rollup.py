@@ -25,30 +25,38 @@ def gdp_per_head(gdp: Column | str, population: Column | str) -> Column:
     return F.try_divide(gdp, population) * MONEY_UNIT
 
 
-def roll_up(cities: DataFrame) -> DataFrame:
-    """Clean the cities and sum them into one row of 17 columns per state.
+def roll_up(cities: DataFrame, columnar: bool = False) -> DataFrame:
+    """Clean the cities and sum them into one row of 17 columns per state. A sum beyond 64 bits is null.
 
-    Every task reduces its cities to one row per state before the only shuffle, so a large state
-    costs no more than a small one. ``cities`` may be a stream.
+    Every task reduces its cities to one row per state before the shuffle, so a large state costs no
+    more than a small one. ``cities`` may be a stream.
+
+    Picking the capital makes Spark sort the rows that it aggregates. With ``columnar`` that is left to
+    a scan of three columns and the sums are hashed, which pays where most of them are read from Parquet.
     """
-    by_state = clean(cities).groupBy("state")
-    states = by_state.agg(
-        capital_city().alias("capital"),
-        F.expr("sum(ibge_res_pop_bras) AS pop_brazil"),
-        F.expr("sum(ibge_res_pop_estr) AS pop_foreign"),
-        F.expr("sum(pop_gdp) AS pop_2016"),
+    sums = [
+        F.expr("try_sum(ibge_res_pop_bras) AS pop_brazil"),
+        F.expr("try_sum(ibge_res_pop_estr) AS pop_foreign"),
+        F.expr("try_sum(pop_gdp) AS pop_2016"),
         exact_sum("gdp").alias("gdp_2016"),
-        F.expr("sum(post_offices) AS post_offices_ct"),
-        F.expr("sum(wal_mart) AS wal_mart_ct"),
-        F.expr("sum(mac) AS mc_donalds_ct"),
-        F.expr("sum(cars) AS cars_ct"),
-        F.expr("sum(motorcycles) AS moto_ct"),
+        F.expr("try_sum(post_offices) AS post_offices_ct"),
+        F.expr("try_sum(wal_mart) AS wal_mart_ct"),
+        F.expr("try_sum(mac) AS mc_donalds_ct"),
+        F.expr("try_sum(cars) AS cars_ct"),
+        F.expr("try_sum(motorcycles) AS moto_ct"),
         exact_sum("area").alias("area"),
-        F.expr(f"sum(ibge_planted_area) / {HECTARES_PER_KM2} AS agr_area"),
-        F.expr("sum(ibge_crop_production) AS agr_prod"),
-        F.expr("sum(hotels) AS hotels_ct"),
-        F.expr("sum(beds) AS beds_ct"),
-    )
+        F.expr(f"try_sum(ibge_planted_area) / {HECTARES_PER_KM2} AS agr_area"),
+        F.expr("try_sum(ibge_crop_production) AS agr_prod"),
+        F.expr("try_sum(hotels) AS hotels_ct"),
+        F.expr("try_sum(beds) AS beds_ct"),
+    ]
+    capital = capital_city().alias("capital")
+    if columnar:
+        named = cities.groupBy("state").agg(capital)
+        totals = clean(cities).groupBy(F.expr("state AS summed_state")).agg(*sums)
+        states = named.join(totals, F.expr("state <=> summed_state")).drop("summed_state")
+    else:
+        states = clean(cities).groupBy("state").agg(capital, *sums)
     return states.withColumn("gdp_capita", gdp_per_head("gdp_2016", "pop_2016"))
 
 
@@ -59,7 +67,7 @@ def read_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roll-up of the ``cities`` table by ascending state."""
-    return read_states(spark, tables_dir).orderBy("state")
+    return roll_up(read_table(spark, tables_dir, "cities"), columnar=True).orderBy("state")
 
 
 def first_states(states: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The regional queries restated for DuckDB."""
 
-from civitome.sources.sql import AREA, GDP, NUMERIC_CITIES, TYPED_CITY_FILES, exact_sum
+from civitome.regional.cleaning import ROLLUP_FIELDS
+from civitome.sources.sql import AREA, CITY_FILE_FIGURES, CITY_LINES, GDP, NUMERIC_CITIES, exact_sum, typed
 
 CLEAN_CITIES = f"""
     SELECT row_id, city, state, capital, ibge_res_pop_bras, ibge_res_pop_estr, pop_gdp, gdp, area,
@@ -103,7 +104,20 @@ LEAGUE_TABLE = _league_table(
     }
 )
 
-LEAGUE_TABLE_OF_FILES = f"WITH cities AS MATERIALIZED ({TYPED_CITY_FILES}) {LEAGUE_TABLE}"
+LEAGUE_TABLE_OF_FILES = f"WITH cities AS MATERIALIZED ({CITY_FILE_FIGURES}) {LEAGUE_TABLE}"
 
 LEAGUE_TABLE_PER_MODE = f"""
     SELECT unnest(['none', 'cache', 'checkpoint', 'checkpoint_lazy']) AS mode, * FROM ({LEAGUE_TABLE})"""
+
+_CLEANED = {name: typed(name, "bigint") for name in ROLLUP_FIELDS}
+_CLEANED |= {name: f"coalesce({_CLEANED[name]}, 0)" for name in ("wal_mart", "mac")}
+_CLEANED |= {"city": "city", "state": "state", "gdp": GDP, "area": AREA}
+
+FIGURES_BY_HEADER = f"""
+    WITH headers AS (
+        SELECT file_name, [trim(regexp_replace(lower(name), '[^a-z0-9]+', '_', 'g'), '_') FOR name IN written] AS names
+        FROM {CITY_LINES} WHERE line_no = 1),
+    picked AS MATERIALIZED (
+        SELECT file_name, line_no, {", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in _CLEANED)}
+        FROM {CITY_LINES} LEFT JOIN headers USING (file_name) WHERE line_no > 1 AND line_text <> '')
+    SELECT file_name, line_no, {", ".join(f"{value} AS {name}" for name, value in _CLEANED.items())} FROM picked"""

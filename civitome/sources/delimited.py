@@ -66,12 +66,19 @@ def read_catalogue_files(spark: SparkSession, folder: str) -> DataFrame:
     return books if books.columns else read_delimited(spark, folder, CATALOGUE_DIALECT, text_ddl(CATALOGUE_FIELDS))
 
 
-def read_city_files(spark: SparkSession, folder: str, infer_types: bool = True) -> DataFrame:
+def read_city_files(
+    spark: SparkSession, folder: str, infer_types: bool = True, schema: StructType | None = None
+) -> DataFrame:
     """City files with their 81 fields named by position, typed by inference or left as text.
 
     Text fields are never inferred: Spark would read the state code ``01`` as 1, and a GDP of
     ``12,50`` as 1250. ``with_declared_types`` gives the result the types of the ``cities`` table.
+    A ``schema``, such as ``quality.file_schema`` delivers, gives names and types without any inference.
     """
+    if schema:
+        text = read_delimited(spark, folder, CITY_DIALECT, text_ddl(schema.names))
+        kinds = {field.name: field.dataType.simpleString() for field in schema}
+        return text.withColumns({name: _convert(name, "string", kind) for name, kind in kinds.items()})
     if not infer_types:
         return read_delimited(spark, folder, CITY_DIALECT, text_ddl(CITY_FIELDS))
     inferred = read_delimited(spark, folder, CITY_DIALECT, infer_types=True).dtypes

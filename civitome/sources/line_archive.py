@@ -3,6 +3,7 @@
 An archive lets a job point at the very line that it refused. Line 1 of each file is its header.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,12 @@ from civitome.schemas import text_ddl
 from civitome.sources.delimited import Dialect, read_catalogue_files, read_city_files, with_declared_types
 from civitome.sources.tables import read_table
 
-# monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
+# Makes the CSV writer copy one column verbatim: every character that it treats specially is one that no line holds.
+_VERBATIM = {
+    **dict.fromkeys(["sep", "quote", "escape", "comment"], "\n"),
+    **dict.fromkeys(["escapeQuotes", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"], "false"),
+    "emptyValue": "",
+}
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,20 +60,24 @@ def split_lines(lines: DataFrame, dialect: Dialect, names: Iterable[str]) -> Dat
     )
 
 
+def with_field_list(lines: DataFrame, dialect: Dialect, width: int | None = None) -> DataFrame:
+    """Add ``fields``, an array of each line's first ``width`` fields. By default a pass finds a width that fits all."""
+    width = width or lines.agg(F.max(F.size(F.split("line_text", re.escape(dialect.separator))))).first()[0] or 1
+    names = [f"field_{place}" for place in range(width)]
+    parsed = lines.withColumn("fields", F.explode(F.array(F.from_csv("line_text", text_ddl(names), dialect.options))))
+    return parsed.withColumn("fields", F.expr("explode(array(array(fields.*)))"))
+
+
 def write_files(lines: DataFrame, folder: str, header: str) -> None:
-    """Add archived lines to a folder as delimited files.
+    """Add the data lines of an archive to a folder as delimited files.
 
-    Every task writes one file that starts with ``header``, so nothing is shuffled and a huge
-    original comes back in parts. The archived headers become empty lines, which readers skip.
-    They would skip a line of only spaces too, so that is quoted.
+    Every file that Spark writes starts with ``header``, so nothing is shuffled and a huge original
+    comes back in parts. Readers would skip a line of only blanks and control characters, so that is quoted.
     """
-    line = F.expr("""CASE
-        WHEN line_no = 1 OR line_text = '' THEN ''
-        WHEN trim(line_text) = '' THEN concat('"', line_text, '"')
-        ELSE line_text END""")
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    text = F.when(opens_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
-    lines.select(text).write.option("maxRecordsPerFile", 0).mode("append").text(folder)
+    text = F.col("line_text")
+    line = F.when(text.rlike(r"[^\x00-\x20]"), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+    data = lines.where("line_no > 1 AND line_text <> ''").select(line).toDF(header)
+    data.write.options(**_VERBATIM).csv(folder, mode="append", header=True)
 
 
 def restore_files(spark: SparkSession, tables_dir: str, archive: str) -> str:

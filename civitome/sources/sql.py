@@ -51,11 +51,11 @@ GDP = number("replace(gdp, ',', '.')")
 AREA = number("replace(area, ',', '')")
 NUMERIC_CITIES = f"(SELECT * REPLACE ({GDP} AS gdp, {AREA} AS area) FROM cities)"
 
-_CITY_LINES = _split("city_lines", ";", "'', 'null'")
+CITY_LINES = _split("city_lines", ";", "'', 'null'")
 _CATALOGUE_LINES = _split("catalogue_lines", ",", "''")
 
-CITY_HEADER = f"(SELECT written FROM {_CITY_LINES} WHERE line_no = 1 ORDER BY file_name LIMIT 1)"
-CITY_DATA_LINES = f"(FROM {_CITY_LINES} WHERE line_no > 1 AND line_text <> '')"
+CITY_HEADER = f"(SELECT written FROM {CITY_LINES} WHERE line_no = 1 ORDER BY file_name LIMIT 1)"
+CITY_DATA_LINES = f"(FROM {CITY_LINES} WHERE line_no > 1 AND line_text <> '')"
 
 CATALOGUE_DATA_LINES = f"""(
     SELECT file_name, line_no, len(fields) AS field_ct,
@@ -65,4 +65,10 @@ CATALOGUE_DATA_LINES = f"""(
 _TYPED_FIELDS = [f"{typed(f'fields[{i}]', kind)} AS {name}" for i, (name, kind) in enumerate(CITY_FIELDS.items(), 1)]
 TYPED_CITY_FILES = f"SELECT {', '.join(_TYPED_FIELDS)} FROM {CITY_DATA_LINES}"
 
+_FIGURES = [
+    f"{typed(f'fields[{i}]', 'bigint' if kind == 'int' else kind)} AS {name}"
+    for i, (name, kind) in enumerate(CITY_FIELDS.items(), 1)
+]
+CITY_FILE_FIGURES = f"SELECT {', '.join(_FIGURES)} FROM {CITY_DATA_LINES}"
+
 CATALOGUE_FILES = f"SELECT {', '.join(CATALOGUE_FIELDS)} FROM {CATALOGUE_DATA_LINES}"

@@ -1,5 +1,7 @@
 """Look at folders through the file systems that Spark itself reads."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,3 +26,8 @@ class Storage:
         if not self._files.exists(self._folder):
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._folder))
+
+
+def literal_pattern(path: str) -> str:
+    """A path as Spark's readers must be given it, which take brackets, braces and wildcards for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,23 +7,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from civitome.operators.skew import shuffle_partitions
 from civitome.sources.deliveries import split_evenly
 from civitome.sources.line_archive import header_line, write_files
 from civitome.streaming.folder_stream import FolderStream
 
 DELIVERIES = 3
 
-_ROWS_PER_STATE_PARTITION = 250_000
-
-
-def state_partitions_for(history: DataFrame) -> int:
-    """How widely to spread a state that grows with the history: at most over the session's shuffle partitions.
-
-    Every partition opens and commits a store of its own in each batch, however few keys it has.
-    """
-    return min(2 + history.count() // _ROWS_PER_STATE_PARTITION, shuffle_partitions(history.sparkSession))
-
 
 def backfill_rows(stream: FolderStream, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Land each delivery as Parquet files and return the stream's table after the last."""

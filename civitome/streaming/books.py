@@ -11,7 +11,7 @@ from civitome.schemas import CATALOGUE_FIELDS, text_ddl
 from civitome.sources.delimited import CATALOGUE_DIALECT
 from civitome.sources.deliveries import split_by_arrival, split_evenly
 from civitome.sources.tables import read_table
-from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows, state_partitions_for
+from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows
 from civitome.streaming.folder_stream import LARGE_STATE, FolderStream, SummaryStream
 
 
@@ -61,10 +61,10 @@ def stream_rated_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_rows(RatingCounts(spark), split_evenly(records, DELIVERIES))
 
 
-def stream_daily_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_ratings(spark: SparkSession, tables_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Backfill ``DailyRatings`` from ``rating_feed``, in order of arrival."""
     feed = read_table(spark, tables_dir, "rating_feed")
-    stream = DailyRatings(spark, state_partitions=state_partitions_for(feed))
+    stream = DailyRatings(spark, state_partitions=state_partitions)
     return backfill_rows(stream, split_by_arrival(feed, DELIVERIES))
 
 

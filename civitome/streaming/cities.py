@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from civitome.maintenance.corrections import latest_changes
-from civitome.regional.cleaning import ROLLUP_FIELDS
+from civitome.regional.cleaning import ROLLUP_FIELDS, with_counts
 from civitome.regional.rollup import roll_up
 from civitome.schemas import CITY_FIELDS, CITY_KEY, CORRECTED_FIGURES
-from civitome.sources.delimited import CITY_DIALECT, with_declared_types
+from civitome.sources.delimited import CITY_DIALECT
 from civitome.sources.deliveries import split_by_arrival
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import CHANGES, FULL, VersionedTable
-from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows, state_partitions_for
+from civitome.streaming.backfill import DELIVERIES, backfill_lines, backfill_rows
 from civitome.streaming.folder_stream import LARGE_STATE, FolderStream, SummaryStream
 
 
@@ -22,7 +22,7 @@ class StateRollup(SummaryStream):
 
     def _summary(self) -> DataFrame:
         cities = self._delimited_source(CITY_DIALECT, CITY_FIELDS).selectExpr(*ROLLUP_FIELDS)
-        return roll_up(with_declared_types(cities))
+        return roll_up(with_counts(cities))
 
 
 class LatestCityFigures(FolderStream):
@@ -63,8 +63,8 @@ def stream_state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return states.selectExpr("state", "capital", "pop_2016", "gdp_2016", "area", *counts, "agr_area")
 
 
-def stream_latest_city_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_city_figures(spark: SparkSession, tables_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Backfill ``LatestCityFigures`` from ``city_updates``, in order of arrival."""
     updates = read_table(spark, tables_dir, "city_updates")
-    stream = LatestCityFigures(spark, state_partitions=state_partitions_for(updates))
+    stream = LatestCityFigures(spark, state_partitions=state_partitions)
     return backfill_rows(stream, split_by_arrival(updates, DELIVERIES))

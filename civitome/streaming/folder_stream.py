@@ -36,8 +36,8 @@ class FolderStream(ABC):
     last one stopped, with no row lost or counted twice. Folders that are not given are made in
     the session's shared folder.
 
-    ``state_partitions`` overrides the number of tasks that hold the state. Spark fixes that number
-    at a stream's first run.
+    ``state_partitions`` is the number of tasks that hold the state; a state that grows takes the session's
+    shuffle partitions by default. Spark fixes that number at a stream's first run, so size it for the future.
     """
 
     settings: ClassVar[Mapping[str, str]] = {}

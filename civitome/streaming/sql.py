@@ -3,7 +3,7 @@
 from civitome.books.sql import BOOKS_WITH_MAIN_AUTHOR, RATING_BREAKDOWN
 from civitome.maintenance.sql import LATEST_CHANGES
 from civitome.regional.sql import STATE_ROLLUP
-from civitome.sources.sql import TYPED_CITY_FILES
+from civitome.sources.sql import CITY_FILE_FIGURES
 
 RATING_COUNTS = RATING_BREAKDOWN
 
@@ -15,7 +15,7 @@ DAILY_RATINGS = """
     FROM (SELECT DISTINCT ON (event_id) * FROM rating_feed) GROUP BY ALL"""
 
 ROLLUP_OF_FILES = f"""
-    WITH cities AS ({TYPED_CITY_FILES})
+    WITH cities AS ({CITY_FILE_FIGURES})
     SELECT state, capital, pop_2016, gdp_2016, area, post_offices_ct, wal_mart_ct, mc_donalds_ct, cars_ct, moto_ct,
         agr_area
     FROM ({STATE_ROLLUP})"""

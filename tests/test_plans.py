@@ -9,8 +9,7 @@ from civitome.books import catalogue, coauthors, ratings, readership
 from civitome.maintenance import corrections
 from civitome.models import vehicles
 from civitome.operators.nearest import nearest_site
-from civitome.plans.settings import session_settings
-from civitome.quality import consistency, ingest, profile
+from civitome.quality import consistency, feed, ingest, profile
 from civitome.regional import cleaning, reports, rollup
 from civitome.sources.tables import read_table
 from tests.support import plan_of
@@ -91,14 +90,20 @@ def test_no_window_takes_a_hot_group_whole(spark, awkward_tables, as_if_large, q
     assert windows and all("_slice" in window for window in windows)
 
 
-def test_spark_splits_the_join_on_a_site_that_is_nearest_to_everyone(spark, as_if_large):
+def test_the_join_on_a_site_that_is_nearest_to_everyone_is_salted(spark, as_if_large):
     seekers = spark.range(60_000).selectExpr("id", "id % 300 / 10D AS lat", "(id DIV 300) / 10D AS long")
     far_away = spark.range(1, 400).selectExpr("id", "id % 20 / 10D - 50 AS lat", "(id DIV 20) / 10D - 150 AS long")
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
-    }
-    with session_settings(spark, small_partitions):
-        found = nearest_site(seekers, far_away.union(seekers.where("id = 0")))
-        assert {row.site_id for row in found.collect()} == {0}
-    assert "skew=true" in plan_of(found)
+    found = nearest_site(seekers, far_away.union(seekers.where("id = 0")))
+    assert re.search(r"hashpartitioning\(seeker_cell#\w+, _salt", plan_of(found))
+    assert {row.site_id for row in found.collect()} == {0}
+
+
+def test_the_whole_rollup_hashes_its_sums_and_sorts_three_columns(spark, sample_tables):
+    nodes = plan_of(rollup.state_rollup(spark, sample_tables.dir)).split("\n\n")
+    assert all("HashAggregate" in node for node in nodes if "sum(" in node)
+    assert any("ReadSchema: struct<city:string,state:string,capital:int>" in node for node in nodes)
+
+
+def test_the_outcome_of_a_feed_check_does_not_read_the_feed_again(spark, sample_tables):
+    plan = plan_of(feed.validate_rating_feed(spark, sample_tables.dir))
+    assert "rating_feed" not in plan and count_nodes(plan, "Exchange") == 0

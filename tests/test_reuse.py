@@ -6,7 +6,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from civitome.analysis.reuse_costs import compare_reuse_costs
+from civitome.analysis.reuse_costs import compare_reuse_costs, reuse_costs_from_sources
 from civitome.books import sql
 from civitome.books.ratings import filter_rating, run_rating_job
 from civitome.plans.concurrent import for_each
@@ -120,8 +120,9 @@ def test_concurrent_actions_keep_the_callers_properties_and_raise_errors(spark):
         for_each(spark, [1, 0], lambda divisor: 1 / divisor)
 
 
-def test_costs_cover_every_step_of_both_jobs_in_every_mode(spark, awkward_tables):
-    costs = compare_reuse_costs(spark, awkward_tables.dir).toPandas()
+@pytest.mark.parametrize("measure", [compare_reuse_costs, reuse_costs_from_sources])
+def test_costs_cover_every_step_of_both_jobs_in_every_mode(spark, awkward_tables, measure):
+    costs = measure(spark, awkward_tables.dir).toPandas()
     steps = costs.groupby(["job", "mode"]).size().to_dict()
     assert steps == {(job, mode): count for job, count in (("ratings", 3), ("regional", 11)) for mode in ReuseMode}
     assert (costs.seconds > 0).all()

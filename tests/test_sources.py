@@ -8,15 +8,16 @@ from pyspark.errors import PySparkException
 from civitome.books.catalogue import run_catalogue_job
 from civitome.books.records import append
 from civitome.plans.settings import session_settings
-from civitome.quality.file_schema import describe_fields, schema_of
-from civitome.schemas import CITY_FIELDS
+from civitome.quality.file_schema import describe_fields, infer_city_schema, schema_of, stored_schema
+from civitome.regional.by_header import HeaderWarning, figures_by_header
+from civitome.schemas import CITY_FIELDS, TABLES
 from civitome.sources.delimited import CITY_DIALECT, read_city_files, read_delimited, with_declared_types
 from civitome.sources.deliveries import split_by_arrival, split_evenly
-from civitome.sources.line_archive import archive_files, city_files_inferred
+from civitome.sources.line_archive import archive_files, city_files_inferred, restore_files, write_files
 from civitome.sources.sql import TYPED_CITY_FILES
 from civitome.sources.versioned import VersionedTable
 from tests.awkward import CITY_HEADER, city_line
-from tests.support import frame, tuples
+from tests.support import Tables, frame, tuples
 
 
 def test_inferred_types_lose_no_value(spark, tables):
@@ -55,6 +56,49 @@ def test_described_fields_give_a_schema_that_reads_the_files(spark, tmp_path):
     }
 
 
+def test_a_stored_schema_reads_padded_and_large_integers(spark, tmp_path):
+    lines = [("a.csv", *line) for line in enumerate(["Padded;Large", "1;3000000000", " 2 ;1"], start=1)]
+    tables = Tables.write(tmp_path, dict.fromkeys(TABLES, ()) | {"city_lines": lines})
+    infer_city_schema(spark, tables.dir, str(tmp_path / "schema"))
+    schema = stored_schema(spark, str(tmp_path / "schema"))
+    rows = read_city_files(spark, restore_files(spark, tables.dir, "city_lines"), schema=schema)
+    assert rows.dtypes == [("padded", "int"), ("large", "bigint")]
+    assert sorted(tuples(rows)) == [(1, 3_000_000_000), (2, 1)]
+
+
+def test_written_files_hold_every_line_verbatim_under_a_header(spark, tmp_path):
+    odd = ['"a, \\"b\\"",c', "#1, x ", "back\\slash,'", '"', "\x00,é"]
+    texts = ["\t", "  ", "\x01", *odd, *(f"{number},A-B" for number in range(92))]
+    lines = frame(spark, "catalogue_lines", [("a.csv", *line) for line in enumerate(texts, start=2)])
+    write_files(lines, str(tmp_path), '"id.`x`",authors')
+    files = [path.read_text().split("\n") for path in tmp_path.glob("part-*")]
+    assert {file[0] for file in files} == {'"id.`x`",authors'}
+    assert set(odd) <= {line for file in files for line in file}
+    assert len(run_catalogue_job(spark, str(tmp_path), preview=False).collect()) == 100
+
+
+def test_fields_are_found_under_the_header_of_their_own_file(spark):
+    lines = [("a", 1, "STATE;Extra;CITY; Pop-GDP ;pop_gdp"), ("a", 2, 'XA;"x;y";Town;3000000000;7'), ("b", 2, "Town;XB")]
+    lines += [("c", 1, "city;area"), ("c", 2, "Other;1,000.5;surplus"), ("c", 3, ""), ("c", 4, "Short")]
+    with pytest.warns(HeaderWarning) as warned:
+        figures = figures_by_header(frame(spark, "city_lines", lines))
+    assert sorted(tuples(figures.select("file_name", "line_no", "state", "city", "pop_gdp", "area"))) == [
+        ("a", 2, "XA", "Town", 3_000_000_000, None),
+        ("b", 2, None, None, None, None),
+        ("c", 2, None, "Other", None, "1,000.5"),
+        ("c", 4, None, "Short", None, None),
+    ]
+    messages = " ".join(str(warning.message) for warning in warned)
+    faults = ["is absent in 1", "lacks columns in 2", "repeats columns in 1", "adds columns in 1", "reorders columns in 1"]
+    assert all(fault in messages for fault in faults)
+
+
+def test_a_table_folder_is_not_taken_for_a_pattern(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path / "run[1]{a}*")
+    for size in (2, 3):
+        assert table.write(spark.range(size)).count() == table.read().count() == size
+
+
 def test_catalogue_job_passes_on_whatever_the_header_names(spark, tmp_path):
     (tmp_path / "books.csv").write_text('isbn,authors\n01,Anne-Marie X\n02,-A\n03,\n04,"A, B"\n')
     books = run_catalogue_job(spark, str(tmp_path), preview=False)

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from civitome.operators.skew import shuffle_partitions
 from civitome.sources.line_archive import header_line, write_files
 from civitome.sources.tables import read_table
 from civitome.streaming import sql
 from civitome.streaming.backfill import backfill_rows
 from civitome.streaming.books import BooksWithMainAuthor, DailyRatings, RatingCounts
-from civitome.streaming.cities import LatestCityFigures, StateRollup
+from civitome.streaming.cities import LatestCityFigures, StateRollup, stream_latest_city_figures
 from tests.awkward import CATALOGUE_HEADER
 from tests.support import frame
 
@@ -68,6 +69,12 @@ def test_a_removal_outlasts_merges_and_older_changes(spark, monkeypatch):
     assert deliver(4, day=5, is_removal=False) == [4]
 
 
+def test_a_small_backfill_spreads_its_state_as_the_session_says(spark, awkward_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("civitome.streaming.folder_stream.new_folder", lambda _, purpose: tmp_path / purpose)
+    stream_latest_city_figures(spark, awkward_tables.dir)
+    assert len(list(tmp_path.glob("stream/progress/state/0/[0-9]*"))) == shuffle_partitions(spark)
+
+
 def test_a_running_stream_takes_files_however_old_they_are(spark, tmp_path):
     def land(name: str, changed: float | None) -> None:
         hidden = Path(stream.landing_dir) / f".{name}"
