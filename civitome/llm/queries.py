@@ -98,7 +98,8 @@ def mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
     plan = mixing.plan_mix(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS), F.col("size"))
-    return plan.annotate(sized).selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    mixed = plan.annotate(sized)
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

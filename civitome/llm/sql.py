@@ -55,7 +55,8 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
 FROM judged GROUP BY doc_id"""
 
 SIMILARITY_COMPONENTS = f"""
-WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER.format(text="text"))} AS words FROM documents),
+WITH RECURSIVE
+worded AS (SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER.format(text="text"))} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 3 PRECEDING) AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)

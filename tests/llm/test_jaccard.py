@@ -52,7 +52,12 @@ def test_no_link_is_lost(spark, tangled_texts, every_link):
 
 def test_a_mass_of_near_copies_is_not_paired_up_and_odd_rows_stay(spark, monkeypatch):
     verify, compared = prefix_join._verify, []
-    monkeypatch.setattr(prefix_join, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(prefix_join, "_verify", counted)
     random = Random(4)
     original = prose(random, 200)
     family = [(number, edited(random, original, 1 + number % 2)) for number in range(10, 1500)]

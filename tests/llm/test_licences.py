@@ -48,12 +48,12 @@ CASES = [
     (MIT_GRANT + MIT_CONDITION + AS_IS, ["MIT"], "permissive"),
     (MIT_GRANT + AS_IS, ["MIT-0"], "permissive"),
     (MIT_CONDITION + MIT_GRANT, [], None),
-    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
+    ("This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
     ("Text is available under the Creative Commons Attribution-ShareAlike Licence 3.0", ["CC-BY-SA-3.0"], "copyleft"),
     ("Author: Someone\nLicense: GPLv2", ["GPL-2.0-only"], "copyleft"),
     ("// SPDX-License-Identifier: Apache-2.0\nint main;", ["Apache-2.0"], "permissive"),
     ("SPDX-License-Identifier: (MIT OR Custom-1.0)", ["(MIT OR Custom-1.0)"], "unknown"),
-    ("© 2020 Acme. All rights reserved. Unauthorized copying is prohibited.", ["LicenseRef-Proprietary"], "proprietary"),
+    ("© 2020 Acme. All rights reserved. Unauthorized use is prohibited.", ["LicenseRef-Proprietary"], "proprietary"),
     ("ALL RIGHTS RESERVED", [RESERVED], "reserved"),
     ("Words. " * 50_000 + " ".join(ONE_LINERS), sorted(ONE_LINERS.values()), "non-commercial"),
 ]

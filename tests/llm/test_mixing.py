@@ -26,7 +26,8 @@ def test_report_brings_every_source_to_its_target(spark, corpus):
     report = mix_report(spark, corpus.dir)
     assert not any(node in plan_of(report) for node in ("Python", "Arrow", "Pandas", "RDD"))
     found = {row.doc_id: row for row in report.collect()}
-    docs = [(n, len(words_of(text)), source) for n, text, source in corpus.rows("SELECT doc_id, text, source FROM documents")]
+    listed = corpus.rows("SELECT doc_id, text, source FROM documents")
+    docs = [(doc_id, len(words_of(text)), source) for doc_id, text, source in listed]
     assert len(found) == len(docs)
     sizes, taken = Counter(), Counter()
     for doc_id, size, source in docs:

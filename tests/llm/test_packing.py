@@ -28,7 +28,7 @@ def count_gapless_sequences(pieces: list, capacity: int) -> int:
 def fewest_bins(lengths: list[int], capacity: int) -> int:
     states = {()}
     for length in lengths:
-        grown = ((*fills[:at], fill + length, *fills[at + 1 :]) for fills in states for at, fill in enumerate((*fills, 0)))
+        grown = ((*old[:at], fill + length, *old[at + 1 :]) for old in states for at, fill in enumerate((*old, 0)))
         states = {tuple(sorted(fills)) for fills in grown if max(fills) <= capacity}
     return min(map(len, states))
 
@@ -77,7 +77,7 @@ def test_sequences_hold_the_ids_of_null_and_repeated_rows(spark, vocabulary, pla
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, None)]
     packing = pack_pieces(cut_pieces(with_clashing_columns(documents(spark, rows), "ids"), vocabulary, 4), 4)
     ids = [*plain_ids("a b c d e f"), 7]
-    found = [(np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.offsets) for row in packing.sequences().collect()]
+    found = [(np.frombuffer(ids, "<u4").tolist(), *places) for _, ids, *places in packing.sequences().collect()]
     assert_same_rows(found, [(ids[3:], [1], [0])] * 2 + [(ids[:3], [1], [0]), ([*ids[:3], 7], [1, None], [0, 3])])
 
 

@@ -41,8 +41,8 @@ def test_small_files_null_ids_repeated_rows_and_leftovers(spark, tmp_path, vocab
     assert len(files) >= 5 and sum(file.n_documents for file in files) == len(rows)
 
     def read(doc_ids=None) -> list[tuple]:
-        found = read_token_files(spark, str(folder), doc_ids).collect()
-        return [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(found, key=lambda row: row.start)]
+        found = sorted(read_token_files(spark, str(folder), doc_ids).collect(), key=lambda row: row.start)
+        return [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found]
 
     # Made up for the test: what a lost task attempt might have left.
     (folder / "tokens" / "000000-0000-unfinished.zst").write_bytes(b"half a frame")
