@@ -57,7 +57,7 @@ def nearest_site(seekers: DataFrame, sites: DataFrame) -> DataFrame:
 def _comparisons(places: DataFrame) -> DataFrame:
     """Each seeker's position beside every site that the descent could not rule out for it."""
     pairs, located = _descend(places)
-    sites = located.where("is_site").selectExpr("cell AS site_cell", "id AS site_id", "lat AS site_lat", "long AS site_long")
+    sites = located.where("is_site").selectExpr(*(f"{name} AS site_{name}" for name in ("cell", "id", "lat", "long")))
     seekers = located.where("NOT is_site").selectExpr("cell AS seeker_cell", "lat", "long")
     candidates = salted_join(pairs, sites, profile_key(pairs, "site_cell"))
     return salted_join(seekers, candidates, profile_key(seekers, "seeker_cell"))

@@ -94,7 +94,8 @@ class _Graph:
         if reached.crowds is not None:
             # Its crowds' totals include an owner's own share; a self link with sign -1 takes it out again.
             links = links.union(reached.crowds.selectExpr("owner", "false", "owner", "-1"))
-            links = links.union(reached.crowd_members.where("NOT is_covered").selectExpr("crowd", "true", "member", "1"))
+            crowded = reached.crowd_members.where("NOT is_covered")
+            links = links.union(crowded.selectExpr("crowd", "true", "member", "1"))
         links = stage(links.distinct(), "links")
 
         self._audience = None
@@ -109,8 +110,8 @@ class _Graph:
 
         sized = salted_join(links, self.nodes.drop("degree"), profile_key(links, "member"))
         by_part = sized.groupBy("member", F.expr("pmod(xxhash64(owner), parts) AS part"))
-        lists = by_part.agg(F.expr("collect_list(struct(owner, is_crowd)) AS receivers"), F.expr("min(sign) AS own_sign"))
-        self._lists = stage(lists, "lists")
+        receivers = F.expr("collect_list(struct(owner, is_crowd)) AS receivers")
+        self._lists = stage(by_part.agg(receivers, F.expr("min(sign) AS own_sign")), "lists")
 
         # All steps are alike and their size is known, so planning each anew would only cost a job per shuffle.
         tasks = min(links.count() // _LINKS_PER_TASK + 1, shuffle_partitions(members.sparkSession))
