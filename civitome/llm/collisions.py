@@ -7,14 +7,17 @@ the windows, which rehashes the block without rebuilding it. Only vectors with e
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 
 # In standard deviations of a projection of a vector at the search radius.
 _HALF_WINDOW = 1.2
 _FIRST_RADIUS = 0.3
-_LEAST_GROWTH = 1.2
+_LEAST_GROWTH, _MOST_GROWTH = 1.1, 1.5
 _DIAMETER = 2.0
+# Windows are rounded out to whole pages of an array, so that a vector's place in it fits one byte.
+_PAGES = 255
 
 
 @dataclass(frozen=True)
@@ -64,13 +67,17 @@ class CollisionIndex:
 
         projected = self._directions @ self._points.T
         order = projected.argsort(axis=1)
-        self._ranks = np.empty(order.shape, np.min_scalar_type(2 * len(vectors)))
-        np.put_along_axis(self._ranks, order, np.arange(len(vectors)), axis=1)
+        page_rows = -(-len(vectors) // _PAGES)
+        self._pages, self._scratch = np.empty((2, *order.shape), np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // page_rows, axis=1)
         # The arrays are laid end to end, each raised above the last, so that one binary search serves all.
         self._reach = _DIAMETER * math.sqrt(self._points.shape[1]) + 1
         self._floors = 2 * self._reach * np.arange(hashing.projections)
-        self._arrays = (np.take_along_axis(projected, order, axis=1) + self._floors[:, None]).ravel()
-        self._array_starts = len(vectors) * np.arange(hashing.projections)
+        arrays = np.take_along_axis(projected, order, axis=1) + self._floors[:, None]
+        page_starts = np.arange(0, len(vectors), page_rows)
+        self._page_lows = arrays[:, page_starts].ravel()
+        self._page_highs = np.maximum.reduceat(arrays, page_starts, axis=1).ravel()
+        self._first_pages = len(page_starts) * np.arange(hashing.projections)
 
     def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
         """The ascending places of the vectors that pass the threshold by the time ``k`` lie within the radius."""
@@ -83,23 +90,27 @@ class CollisionIndex:
             collisions = self._collisions(centres, radius)
             found = np.flatnonzero(collisions >= self._threshold)
             if len(found) < k:
-                # Collisions grow at most in proportion to the radius, so this step does not overshoot.
-                kth_most = max(int(np.partition(collisions, -k)[-k]), self._threshold / 4)
-                radius *= max(self._threshold / kth_most, _LEAST_GROWTH)
+                # Widen the windows by as much as should lift the k-th highest count to the threshold.
+                kth_most = max(int(np.sort(collisions, kind="stable")[-k]), self._threshold / 4)
+                radius *= max(self._window_for(self._threshold) / self._window_for(kth_most), _LEAST_GROWTH)
                 continue
             kth_distance = math.sqrt(max(2 - 2 * np.partition(self._points[found] @ point, -k)[-k], 0))
             if kth_distance <= radius:
                 return found
-            radius = min(kth_distance + 1e-9, radius * _LEAST_GROWTH**2)
+            radius = min(kth_distance + 1e-9, radius * _MOST_GROWTH)
+
+    def _window_for(self, collisions: float) -> float:
+        """The half window, in standard deviations, at which a vector can expect so many collisions."""
+        return NormalDist().inv_cdf((1 + collisions / (len(self._pages) + 1)) / 2)
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         half_window = min(_HALF_WINDOW * radius, self._reach)
-        low = self._arrays.searchsorted(centres - half_window, "left")
-        high = self._arrays.searchsorted(centres + half_window, "right")
-        first, width = (bound.astype(self._ranks.dtype)[:, None] for bound in (low - self._array_starts, high - low))
-        # Ranks are unsigned, so those before a window wrap round to beyond it.
-        in_window = self._ranks - first < width
-        return in_window.view(np.uint8).sum(axis=0, dtype=self._count_type)
+        first = self._page_highs.searchsorted(centres - half_window, "left") - self._first_pages
+        end = self._page_lows.searchsorted(centres + half_window, "right") - self._first_pages
+        # Page numbers are unsigned, so those before a window wrap round to beyond it.
+        np.subtract(self._pages, first.astype(np.uint8)[:, None], out=self._scratch)
+        np.less(self._scratch, (end - first).astype(np.uint8)[:, None], out=self._scratch.view(bool))
+        return self._scratch.sum(axis=0, dtype=self._count_type)
 
 
 def _shrink(vectors: np.ndarray) -> np.ndarray:
