@@ -13,9 +13,10 @@ import numpy as np
 
 # In standard deviations of a projection of a vector at the search radius.
 _HALF_WINDOW = 1.2
-_FIRST_RADIUS = 0.3
-_LEAST_GROWTH, _MOST_GROWTH = 1.1, 1.5
+_FIRST_RADIUS = 0.5
+_LEAST_GROWTH, _MOST_GROWTH = 1.2, 1.5
 _DIAMETER = 2.0
+_ROUNDING = 1e-9
 # Windows are rounded out to whole pages of an array, so that a vector's place in it fits one byte.
 _PAGES = 255
 
@@ -54,11 +55,12 @@ class CollisionIndex:
     """The sorted arrays of some finite, non-zero vectors, for searches by largest inner product.
 
     One more coordinate lifts the vectors onto the unit sphere, where a larger inner product with a query
-    is a smaller distance from it (Neyshabur and Srebro, ICML 2015).
+    is a smaller distance from it (Neyshabur and Srebro, ICML 2015). ``n_verified`` counts the vectors that
+    have passed the threshold in all searches, which shows how selective the hashing is.
     """
 
     def __init__(self, vectors: np.ndarray, hashing: Hashing):
-        self._vectors = vectors
+        self.n_verified = 0
         self._threshold = hashing.threshold
         self._count_type = np.min_scalar_type(hashing.projections)
         shrunk = _shrink(vectors)
@@ -79,10 +81,13 @@ class CollisionIndex:
         self._page_highs = np.maximum.reduceat(arrays, page_starts, axis=1).ravel()
         self._first_pages = len(page_starts) * np.arange(hashing.projections)
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The ascending places of the vectors that pass the threshold by the time ``k`` lie within the radius."""
-        if len(self._vectors) <= k:
-            return np.arange(len(self._vectors))
+    def search(self, query: np.ndarray, k: int) -> np.ndarray:
+        """The ascending places of the ``k`` nearest verified vectors, and of any that may tie with them.
+
+        The radius grows until ``k`` of the vectors that pass the collision threshold lie within it.
+        """
+        if len(self._points) <= k:
+            return np.arange(len(self._points))
         point = np.append(_shrink(query[None]), 0)
         centres = self._directions @ point + self._floors
         radius = _FIRST_RADIUS
@@ -94,10 +99,13 @@ class CollisionIndex:
                 kth_most = max(int(np.sort(collisions, kind="stable")[-k]), self._threshold / 4)
                 radius *= max(self._window_for(self._threshold) / self._window_for(kth_most), _LEAST_GROWTH)
                 continue
-            kth_distance = math.sqrt(max(2 - 2 * np.partition(self._points[found] @ point, -k)[-k], 0))
+            closeness = self._points.take(found, axis=0) @ point
+            kth_closeness = np.partition(closeness, -k)[-k]
+            kth_distance = math.sqrt(max(2 - 2 * kth_closeness, 0))
             if kth_distance <= radius:
-                return found
-            radius = min(kth_distance + 1e-9, radius * _MOST_GROWTH)
+                self.n_verified += len(found)
+                return found[closeness >= kth_closeness - _ROUNDING]
+            radius = min(kth_distance + _ROUNDING, radius * _MOST_GROWTH)
 
     def _window_for(self, collisions: float) -> float:
         """The half window, in standard deviations, at which a vector can expect so many collisions."""

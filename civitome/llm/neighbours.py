@@ -90,7 +90,7 @@ def _search_block(asking: pa.Table, indexed: pa.Table, k: int, hashing: Hashing
         index = CollisionIndex(vectors, hashing) if hashing else None
         for query_id, query in zip(*_ids_and_matrix(asking)):
             # One more than is wanted, as the query may find itself.
-            places = index.candidates(query, k + 1) if index else np.arange(len(ids))
+            places = index.search(query, k + 1) if index else np.arange(len(ids))
             places = places[ids[places] != query_id]
             # Summed row by row, so that equal vectors get equal scores wherever they lie.
             scores = (vectors[places] * query).sum(axis=1)

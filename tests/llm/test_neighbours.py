@@ -52,9 +52,8 @@ def test_few_vectors_pass_the_collision_threshold():
     vectors = random.normal(size=(8000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     index, queries = CollisionIndex(vectors, Hashing()), random.normal(size=(30, 64))
-    candidates = [index.candidates(query, 10) for query in queries]
-    assert np.mean([len(found) for found in candidates]) < 0.1 * len(vectors)
-    hits = [np.isin(np.argsort(-vectors @ query)[:10], found) for query, found in zip(queries, candidates)]
+    hits = [np.isin(np.argsort(-vectors @ query)[:10], index.search(query, 10)) for query in queries]
+    assert index.n_verified / len(queries) < 0.1 * len(vectors)
     assert np.mean(hits) >= 0.95
 
 
