@@ -50,9 +50,7 @@ def learn_profiles(
     texts = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = stage(draws.where(F.col("place") <= texts_per_language).drop("place"), "training-texts")
+    chosen = stage(_smallest_draws(drawn, texts_per_language), "training-texts")
     sample = lookup_join(drawn, chosen, ["lang", "draw"], "left_semi").select("lang", "text").distinct()
 
     counted = sample.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
@@ -120,6 +118,15 @@ class _Profiles:
         return self.languages[best], float(saved[best]) / (self.size * len(profile))
 
 
+def _smallest_draws(drawn: DataFrame, per_language: int) -> DataFrame:
+    """A hash threshold first leaves about twice as many as are wanted, so that no task sorts a whole language."""
+    draws = stage(drawn.select("lang", "draw").distinct(), "text-draws")
+    sized = lookup_join(draws, stage(draws.groupBy("lang").count(), "language-sizes"), ["lang"])
+    thinned = sized.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * per_language + 100)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return thinned.withColumn("place", place).where(F.col("place") <= per_language).select("lang", "draw")
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
