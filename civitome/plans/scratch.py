@@ -4,9 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables that ``stage`` has written in this thread's innermost ``temporary_stages`` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -37,9 +41,27 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    _temporary.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` itself writes within the block, and nothing else, when the block ends.
+
+    Results that were built in the block may read those tables, so write or collect them inside it.
+    """
+    written: list[str] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), written):
+            folder.getFileSystem(hadoop_settings).delete(folder, True)
+
+
 @contextmanager
 def checkpoints_in(spark: SparkSession, folder: str | None = None) -> Iterator[None]:
     """Send the checkpoints made within the block to ``folder``, by default the session's.

@@ -1,6 +1,8 @@
 """Each reuse mode takes effect, and leaves the session as it found it."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import StorageLevel
@@ -11,7 +13,7 @@ from civitome.books import sql
 from civitome.books.ratings import filter_rating, run_rating_job
 from civitome.plans.concurrent import for_each
 from civitome.plans.reuse import ReuseMode, ReuseScope
-from civitome.plans.scratch import shared_folder, stage
+from civitome.plans.scratch import shared_folder, stage, temporary_stages
 from civitome.regional.job import deliver_reports
 from civitome.sources.tables import read_table
 from tests.support import files_in, plan_of
@@ -127,3 +129,12 @@ def test_costs_cover_every_step_of_both_jobs_in_every_mode(spark, awkward_tables
     assert steps == {(job, mode): count for job, count in (("ratings", 3), ("regional", 11)) for mode in ReuseMode}
     assert (costs.seconds > 0).all()
     assert costs[costs["mode"] == "none"].speedup.to_numpy() == pytest.approx(1)
+
+
+def test_only_the_tables_staged_in_a_block_are_removed_with_it(spark):
+    lasting = stage(spark.range(3), "lasting")
+    with temporary_stages(spark):
+        passing = stage(lasting, "passing")
+        assert passing.count() == 3
+    assert lasting.count() == 3
+    assert not any(Path(urlparse(file).path).parent.exists() for file in passing.inputFiles())
