@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 
 from civitome.books.catalogue import with_main_author
 from civitome.operators.ranking import latest_per_key
-from civitome.operators.skew import profile_key, salted_join
+from civitome.operators.skew import profile_key, salted_join, shuffle_partitions
 from civitome.plans.scratch import new_folder, stage
 from civitome.schemas import CATALOGUE_FIELDS
+from civitome.sources.bucketed import BucketedTable
 from civitome.sources.delimited import CATALOGUE_DIALECT
 from civitome.sources.line_archive import split_lines
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import VersionedTable
 
+_ORIGIN = ["file_name", "line_no"]
 _VERDICT = "CASE WHEN NOT is_complete THEN 'field_count' WHEN book_id IS NULL THEN 'missing_key' ELSE 'ok' END"
 
 
 class CatalogueTable:
-    """The books as text, with their main author and what the last delivery did to them."""
+    """The books as text, with their main author and what the last delivery did to them.
+
+    A delivery reads and rewrites only the buckets that hold one of its book ids.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._books = VersionedTable(spark, f"{folder}/books")
+        self._books = BucketedTable(spark, f"{folder}/books", ["book_id"])
         self._quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
-    def create_if_missing(self, catalogue: DataFrame) -> None:
-        """Store the catalogue as the first version, unless there is one."""
+    def create_if_missing(self, catalogue: DataFrame, n_buckets: int | None = None) -> None:
+        """Store the catalogue, by default in a bucket for each shuffle partition, unless the table exists."""
         if not self._books.exists():
-            self._store(catalogue.withColumn("outcome", F.lit("kept")))
+            books = _as_stored(catalogue.withColumn("outcome", F.lit("kept")))
+            self._books.create(books, n_buckets or shuffle_partitions(catalogue.sparkSession))
 
     def upsert(self, lines: DataFrame) -> None:
         """Apply a line archive: the last line of each book id replaces all rows with that id, or is added.
@@ -35,27 +41,32 @@ class CatalogueTable:
         """
         checked = split_lines(lines, CATALOGUE_DIALECT, CATALOGUE_FIELDS).withColumn("verdict", F.expr(_VERDICT))
         checked = stage(checked.withColumn("line_text", F.expr("if(verdict = 'ok', NULL, line_text)")), "delivery")
-        origin = ["file_name", "line_no"]
-        self._quarantine.write(checked.where("verdict <> 'ok'").selectExpr(*origin, "line_text", "verdict"))
+        self._quarantine.write(checked.where("verdict <> 'ok'").selectExpr(*_ORIGIN, "line_text", "verdict"))
 
-        stored, accepted = self._books.read(), checked.where("verdict = 'ok'")
-        revised_ids = accepted.select("book_id").distinct()
-        kept = salted_join(stored, revised_ids, profile_key(stored, "book_id"), "left_anti")
-        listed = stored.selectExpr("book_id", "'updated' AS outcome").distinct()
-        winners = latest_per_key(accepted.selectExpr(*origin, *CATALOGUE_FIELDS), ["book_id"], origin)
-        changed = winners.join(listed, "book_id", "left").fillna("inserted", "outcome").drop(*origin)
-        self._store(kept.selectExpr(*CATALOGUE_FIELDS, "'kept' AS outcome").unionByName(changed))
+        accepted = checked.where("verdict = 'ok'")
+        self._books.update(accepted, lambda stored: _upserted(stored, accepted))
 
     def read(self) -> DataFrame:
         """The current books; ``outcome`` is ``kept``, ``updated`` or ``inserted``."""
-        return self._books.read()
+        outcome = F.when(self._books.in_last_write(), F.col("outcome")).otherwise("kept")
+        return self._books.read().withColumn("outcome", outcome)
 
     def quarantine(self) -> DataFrame:
         """The lines that the last delivery had refused, each with its verdict."""
         return self._quarantine.read()
 
-    def _store(self, books: DataFrame) -> None:
-        self._books.write(with_main_author(books).selectExpr(*CATALOGUE_FIELDS, "main_author", "outcome"))
+
+def _upserted(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    revised_ids = accepted.select("book_id").distinct()
+    kept = salted_join(stored, revised_ids, profile_key(stored, "book_id"), "left_anti")
+    listed = stored.selectExpr("book_id", "'updated' AS outcome").distinct()
+    winners = latest_per_key(accepted.selectExpr(*_ORIGIN, *CATALOGUE_FIELDS), ["book_id"], _ORIGIN)
+    changed = winners.join(listed, "book_id", "left").fillna("inserted", "outcome").drop(*_ORIGIN)
+    return _as_stored(kept.selectExpr(*CATALOGUE_FIELDS, "'kept' AS outcome").unionByName(changed))
+
+
+def _as_stored(books: DataFrame) -> DataFrame:
+    return with_main_author(books).selectExpr(*CATALOGUE_FIELDS, "main_author", "outcome")
 
 
 def upsert_catalogue(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitome.maintenance.corrections import IS_NEWER, NO_STAMP, STAMP, pending_changes
-from civitome.operators.skew import profile_key, salted_join
-from civitome.plans.scratch import new_folder
+from civitome.operators.skew import profile_key, salted_join, shuffle_partitions
+from civitome.plans.scratch import new_folder, stage
 from civitome.schemas import CITY_KEY, CORRECTED_FIGURES
+from civitome.sources.bucketed import BucketedTable
 from civitome.sources.tables import read_table
 from civitome.sources.versioned import VersionedTable
 
@@ -22,33 +23,31 @@ _OUTCOME = """CASE
 class CityTable:
     """All columns of the cities, with the stamp and ``outcome`` of the last change to each row.
 
-    The 73 columns that no correction touches are written once, to ``details``. A merge shuffles
-    and rewrites only the narrow ``figures``.
+    The 73 columns that no correction touches are written once, to ``details``. A merge reads and
+    rewrites only the narrow ``figures``, and of those only the buckets that hold a corrected city.
 
     Removed rows stay in storage, hidden from readers. That is what keeps a late, older change from
     bringing a city back, so the table is the same however the corrections are split into merges.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._figures = VersionedTable(spark, f"{folder}/figures")
+        self._figures = BucketedTable(spark, f"{folder}/figures", CITY_KEY)
         self._details = VersionedTable(spark, f"{folder}/details")
 
-    def create_if_missing(self, cities: DataFrame) -> None:
-        """Store the cities, which need a unique ``row_id``, unless the table exists."""
+    def create_if_missing(self, cities: DataFrame, n_buckets: int | None = None) -> None:
+        """Store the cities, which need a unique ``row_id``, unless the table exists.
+
+        By default there is a bucket for each of the session's shuffle partitions.
+        """
         if not self._figures.exists():
             self._details.write(cities.drop(*_CORE))
-            self._figures.write(cities.selectExpr("row_id", *_CORE, *NO_STAMP, "'kept' AS outcome"))
+            figures = cities.selectExpr("row_id", *_CORE, *NO_STAMP, "'kept' AS outcome")
+            self._figures.create(figures, n_buckets or shuffle_partitions(cities.sparkSession))
 
     def merge(self, updates: DataFrame) -> None:
         """Write a new version in which each city has its newest change. Unknown cities are added."""
-        stored, changes = self._figures.read(), pending_changes(updates)
-        # A left join plus the unmatched changes, because a full join cannot split a hot key.
-        known = salted_join(stored, changes, profile_key(stored, *CITY_KEY), "left")
-        unknown = changes.join(stored.select(*CITY_KEY).distinct(), CITY_KEY, "left_anti")
-        rows = known.unionByName(unknown, allowMissingColumns=True).withColumn("applies", F.expr(IS_NEWER))
-        values = {name: f"if(applies, change.{name}, {name})" for name in (*CORRECTED_FIGURES, *STAMP)}
-        values["outcome"] = _OUTCOME
-        self._figures.write(rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns)))
+        changes = stage(pending_changes(updates), "changes")
+        self._figures.update(changes, lambda stored: _merged(stored, changes))
 
     def figures(self) -> DataFrame:
         """The current keys and correctable figures; ``outcome`` is ``kept``, ``updated`` or ``inserted``."""
@@ -61,6 +60,16 @@ class CityTable:
         return listed.unionByName(figures.where("row_id IS NULL"), allowMissingColumns=True)
 
 
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    # A left join plus the unmatched changes, because a full join cannot split a hot key.
+    known = salted_join(stored, changes, profile_key(stored, *CITY_KEY), "left")
+    unknown = changes.join(stored.select(*CITY_KEY).distinct(), CITY_KEY, "left_anti")
+    rows = known.unionByName(unknown, allowMissingColumns=True).withColumn("applies", F.expr(IS_NEWER))
+    values = {name: f"if(applies, change.{name}, {name})" for name in (*CORRECTED_FIGURES, *STAMP)}
+    values["outcome"] = _OUTCOME
+    return rows.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns))
+
+
 def merge_city_updates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Merge ``city_updates`` into a copy of ``cities`` in ``folder`` and list the stored figures."""
     table = CityTable(spark, folder or new_folder(spark, "city-table"))

@@ -16,6 +16,7 @@ from civitome.quality import ingest
 from civitome.quality.feed import validate_rating_feed
 from civitome.regional.cleaning import CLEANED_FIELDS
 from civitome.schemas import RECORD_FIELDS, TABLES
+from civitome.sources.bucketed import BucketedTable
 from civitome.sources.deliveries import split_evenly
 from civitome.sources.sql import CATALOGUE_DATA_LINES
 from civitome.sources.tables import read_table
@@ -91,6 +92,52 @@ def test_merges_in_any_order_and_repeated_give_the_same_cities(spark, awkward_ta
     awkward_tables.assert_gives(cities.read().select("row_id", "city", "area", "hotels"), expected)
 
 
+def buckets_per_version(folder) -> list[int]:
+    return [len(list(version.glob("bucket=*"))) for version in sorted(folder.glob("v*"))]
+
+
+def test_a_one_row_merge_rewrites_one_bucket_and_a_stopped_one_is_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BucketedTable, "rewrite_every", 3)
+    listed = [{"row_id": number, "state": "A", "city": str(number), "cars": 0} for number in range(100)]
+    CityTable(spark, str(tmp_path)).create_if_missing(frame(spark, "cities", listed), n_buckets=5)
+
+    def cars_after_correcting(city: str) -> dict[str, int]:
+        change = {"update_id": 1, "is_removal": False, "changed_at": datetime(2024, 1, 1), "cars": 9}
+        cities = CityTable(spark, str(tmp_path))
+        cities.merge(frame(spark, "city_updates", [change | {"state": "A", "city": city}]))
+        return dict(tuples(cities.figures().select("city", "cars")))
+
+    unchanged = {city["city"]: 0 for city in listed}
+    assert cars_after_correcting("1") == unchanged | {"1": 9}
+    max(tmp_path.glob("figures/v*/_SUCCESS")).unlink()
+    assert cars_after_correcting("2") == unchanged | {"2": 9}
+    assert cars_after_correcting("new") == unchanged | {"2": 9, "new": 9}
+    assert cars_after_correcting("3") == unchanged | {"2": 9, "new": 9, "3": 9}
+    assert buckets_per_version(tmp_path / "figures") == [5, 1, 1, 1, 5]
+
+
+def test_a_one_line_delivery_rewrites_one_bucket_and_ends_earlier_outcomes(spark, tmp_path):
+    folder = tmp_path / "run[1]"
+    books = CatalogueTable(spark, str(folder))
+    books.create_if_missing(frame(spark, "book_catalogue", [{"book_id": str(number)} for number in range(100)]), 5)
+    for book_id, outcome in [("1", "updated"), ("2", "updated"), ("100", "inserted")]:
+        books.upsert(frame(spark, "catalogue_lines", [("a.csv", 2, f"{book_id},Title,,,,,,")]))
+        assert tuples(books.read().where("outcome <> 'kept'").select("book_id", "outcome")) == [(book_id, outcome)]
+    books.upsert(frame(spark, "catalogue_lines", []))
+    assert tuples(books.read().selectExpr("count_if(outcome = 'kept')", "count(title)")) == [(101, 3)]
+    assert buckets_per_version(folder / "books") == [5, 1, 1, 1, 0]
+
+
+def test_an_empty_bucketed_table_keeps_its_columns(spark, tmp_path):
+    BucketedTable(spark, tmp_path, ["a"]).create(frame(spark, "a int, b string", []), 3)
+    reopened, row = BucketedTable(spark, tmp_path, ["a"]), frame(spark, "a int, b string", [(None, "x")])
+    assert reopened.read().dtypes == row.dtypes and reopened.read().isEmpty()
+    reopened.update(row, row.unionByName)
+    assert tuples(reopened.read()) == [(None, "x")]
+    with pytest.raises(FileExistsError):
+        reopened.create(row, 4)
+
+
 def test_rollup_follows_unordered_repeated_and_interrupted_deliveries(spark, awkward_tables, table, tmp_path):
     first, second, third = split_evenly(table("city_updates"), 3)
     rollup = LiveRollup(spark, str(tmp_path))
