@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitome.operators.skew import Key, salted_join
+from civitome.operators.skew import Key, fits_broadcast, profile_key, salted_join
 from civitome.plans.scratch import stage
 
 # The size of Spark's bitmaps.
@@ -27,12 +27,22 @@ def sieved_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner"
     """``salted_join`` of only the rows that may match. A left or anti join passes the others on unshuffled.
 
     Both tables are read more than once, so they should be stored, and their key columns must have equal types.
+    The lookup is never broadcast, as its size on storage does not bound that of its arrays in memory.
     """
     likely, unmatched = sift(rows, lookup, key.columns)
-    joined = salted_join(likely, lookup, key, how, spread_by)
+    joined = salted_join(likely, lookup.hint("merge"), key, how, spread_by)
     return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def wide_lookup_join(
+    rows: DataFrame, lookup: DataFrame, columns: Sequence[str], how: str = "inner", spread_by: str = "*"
+) -> DataFrame:
+    """Join wide rows to a stored table of narrow ones: by broadcast if it counts few enough, otherwise sieved."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(columns), how)
+    return sieved_join(rows, lookup, profile_key(rows, *columns), how, spread_by)
+
+
 def sift(rows: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the stored table ``lookup``, and those whose key surely is not."""
     n_pages = min(lookup.count() * _BITS_PER_KEY // _PAGE_BITS + 1, _MAX_PAGES)
