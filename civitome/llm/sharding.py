@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitome.llm.columns import spare_name
-from civitome.operators.skew import fits_broadcast, shuffle_partitions
+from civitome.operators.ordered import running_totals
+from civitome.operators.skew import fits_broadcast, profile_key, shuffle_partitions
 from civitome.plans.scratch import stage
 from civitome.plans.shipping import ship_package
 
@@ -54,8 +55,11 @@ def assign_shards(rows: DataFrame, n_shards: int, *, key_col: str = "doc_id") ->
     Slots follow the hash of the key, which shuffles a shard repeatably. No task sorts a whole shard: each
     is cut into slices by that hash, and a slice's slots start after the rows of the slices before it.
     Rows with equal keys, null included, share a shard and take neighbouring slots in no fixed order.
+    A key with too many rows for one task is sliced further, which changes no other row's slot.
     Texts play no part, and an empty table gives no rows.
     """
+    if profile_key(rows.select(F.col(key_col).alias("key")), "key").hot:
+        return _assign_with_hot_keys(rows, n_shards, key_col)
     n_slices = -(-_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) // max(n_shards, 1))
     slice_col, first_slot = spare_name(rows, "slice"), spare_name(rows, "first_slot")
     hash_col = spare_name(rows, "hash")
@@ -82,6 +86,16 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(str(folder))
 
 
+def _assign_with_hot_keys(rows: DataFrame, n_shards: int, key_col: str) -> DataFrame:
+    """No cut by hash divides a key, so slices are sampled ranges of the hash and the partition that a row is from."""
+    origin = F.spark_partition_id().alias("origin")
+    packed = rows.select(F.struct("*").alias("row"), F.col(key_col).alias("key"), origin)
+    sharded = with_shard(packed, n_shards, key_col="key").withColumn("hash", _key_hash(packed, "key"))
+    numbered = running_totals(sharded, profile_key(sharded, "shard"), ["hash", "origin"], slots=F.lit(1))
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slots_so_far") - 1)
+    return numbered.select(row.alias("row")).select("row.*")
+
+
 def _key_hash(rows: DataFrame, key_col: str) -> Column:
     is_narrow = rows.select(key_col).dtypes[0][1] in ("tinyint", "smallint", "int")
     return F.xxhash64(F.col(key_col).cast("bigint") if is_narrow else key_col)

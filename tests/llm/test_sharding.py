@@ -1,15 +1,17 @@
 """Jump hashing against its definition, and the slots and files of the shards."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 
 from civitome.llm.queries import shard_report
 from civitome.llm.sharding import assign_shards, jump_hash, with_shard, write_shards
+from civitome.operators.skew import HOT_KEY_ROWS_SETTING
+from civitome.plans.settings import session_settings
 from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def plain_jump(key: int, n_shards: int) -> int:
@@ -59,3 +61,13 @@ def test_null_and_repeated_keys_and_the_written_order(spark, tmp_path, as_if_lar
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
         assert slots == list(range(sum(row.shard == shard for row in placed)))
+
+
+def test_a_hot_key_is_numbered_by_many_tasks_with_the_same_slots(spark):
+    rows = spark.range(0, 6400, numPartitions=32).selectExpr("if(id % 4 = 0, id, NULL) AS doc_id")
+    unsplit = tuples(assign_shards(rows, 3))
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks | {HOT_KEY_ROWS_SETTING: "1000"}):
+        split = tuples(assign_shards(rows, 3).selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:-1] for row in split], unsplit)
+    assert max(Counter(row[-1] for row in split).values()) < len(split) / 3
