@@ -18,6 +18,7 @@ from civitome.llm.arrays import cut_bytes, join_bytes, offsets_of, ranges
 from civitome.llm.bins import best_fit_decreasing, lower_bound
 from civitome.llm.columns import spare_name, with_notes
 from civitome.llm.tokens import TOKEN_ID, Vocabulary, tokenize
+from civitome.operators.skew import profile_key
 from civitome.plans.scratch import stage
 from civitome.plans.shipping import ship_package
 
@@ -73,6 +74,7 @@ def pack_pieces(
     hash of id and piece, so reruns agree. An empty table gives no rows. A length that is null or
     outside 1 to ``capacity`` raises ``ValueError``; ``cut_pieces`` makes none.
 
+    A mass of rows with one id, null included, is dealt out by row number so that no partition outgrows a task.
     An exchange never adds a sequence. Exchanges stop when one saves nothing or has only one partition.
     """
     ship_package(pieces.sparkSession)
@@ -83,7 +85,7 @@ def pack_pieces(
         raise ValueError(f"{n_open - n_fitting} pieces have no length from 1 to {capacity}")
 
     waiting = pieces.select(F.col(row).alias("row"), F.xxhash64("doc_id", "piece").alias("draw"), "length")
-    dealt_by, n_sequences_before = F.col("draw"), None
+    dealt_by, n_sequences_before = _first_deal(waiting), None
     settled, certificates = [], []
     for exchange in range(max_exchanges + 1):
         n_partitions = n_open // partition_pieces + 1
@@ -117,6 +119,12 @@ def _cut(documents: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
         yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
 
+def _first_deal(pieces: DataFrame) -> Column:
+    draws = profile_key(pieces, "draw")
+    is_crowded = draws.is_hot if draws.lists_all_hot else F.lit(True)
+    return F.when(is_crowded, F.xxhash64("row")).otherwise(F.col("draw"))
+
+
 def _pack_partitions(pieces: DataFrame, partition: Column, capacity: int, exchange: int) -> DataFrame:
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _pack_partition(table, key[0].as_py(), capacity, exchange)

@@ -84,3 +84,10 @@ def test_sequences_hold_the_ids_of_null_and_repeated_rows(spark, vocabulary, pla
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 5), (2, 0, None), (3, 0, 4)]), 4)
+
+
+def test_rows_with_one_id_are_packed_by_many_tasks(spark, as_if_large):
+    pieces = spark.range(2000).selectExpr("bigint(NULL) AS doc_id", "0 AS piece", "5L AS length")
+    packed = pack_pieces(pieces, 10, partition_pieces=200)
+    assert max(row.n_sequences for row in packed.certificates.collect()) < 150
+    assert 1000 <= count_gapless_sequences(packed.pieces.collect(), 10) <= 1005
