@@ -55,7 +55,9 @@ def write_token_files(
     spark = docs.sparkSession
     uri = Storage(spark, folder).uri()
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    # With these, a range can end within a mass of rows that share an id, even identical ones.
+    ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ordered = texts.withColumns(ties).repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", "content")
     write = partial(
         _write_files,
         uri=uri,

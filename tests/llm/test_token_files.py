@@ -55,6 +55,14 @@ def test_small_files_null_ids_repeated_rows_and_leftovers(spark, tmp_path, vocab
         write_token_files(docs, str(folder), vocabulary)
 
 
+@pytest.mark.parametrize("text", ["'same'", "string(id)"])
+def test_rows_with_one_id_are_written_by_many_tasks(spark, tmp_path, vocabulary, as_if_large, text):
+    docs = spark.range(0, 800, numPartitions=16).selectExpr("5 AS doc_id", f"{text} AS text")
+    files = write_token_files(docs, str(tmp_path), vocabulary).collect()
+    assert max(file.n_documents for file in files) <= 200
+    assert read_token_files(spark, str(tmp_path), [5]).select("start").distinct().count() == 800
+
+
 def test_a_plain_decompressor_gives_the_bare_ids():
     content = seekable_file({None: [1, 2], 5: [65535], 6: [3] * 1000}, id_bytes=2)
     stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
