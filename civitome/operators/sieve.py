@@ -5,7 +5,7 @@ the filter does not know cannot match and stays where it was read. A fuller filt
 the shuffle; it never changes a result. Everything here is a built-in Spark expression.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -23,13 +23,21 @@ _BITS_PER_KEY = 16
 _PROBES = 3
 
 
-def sieved_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner", spread_by: str = "*") -> DataFrame:
+def sieved_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Key,
+    how: str = "inner",
+    spread_by: str = "*",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """``salted_join`` of only the rows that may match. A left or anti join passes the others on unshuffled.
 
     Both tables are read more than once, so they should be stored, and their key columns must have equal types.
+    Costly work on the rows belongs in ``prepare``, which gets each row once, after the filter and before the shuffle.
     The lookup is never broadcast, as its size on storage does not bound that of its arrays in memory.
     """
-    likely, unmatched = sift(rows, lookup, key.columns)
+    likely, unmatched = map(prepare, sift(rows, lookup, key.columns))
     joined = salted_join(likely, lookup.hint("merge"), key, how, spread_by)
     return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
