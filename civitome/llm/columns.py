@@ -5,6 +5,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitome.operators.sieve import sieved_join
+from civitome.operators.skew import profile_key
+from civitome.plans.scratch import stage
+
 Results = Callable[[Column], Mapping[str, Column]]
 
 
@@ -46,3 +50,28 @@ def with_notes(rows: DataFrame, key: Column, notes: DataFrame, results: Results)
     packed = notes.select(F.col("row").alias(key_name), F.struct(*fields).alias(note_name))
     joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
     return joined.withColumns(dict(results(F.col(note_name)))).drop(key_name, note_name)
+
+
+def with_rare_notes(
+    rows: DataFrame,
+    key: Column,
+    notes: DataFrame,
+    results: Results,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``with_notes`` of ``prepare(rows)``, for wide rows of which many have no note.
+
+    Those are not shuffled, and hot keys are salted. ``rows`` is read several times, but each is prepared once.
+    """
+
+    def pack(some: DataFrame) -> DataFrame:
+        return some.select(F.struct("*").alias("fields"), key.alias("row"))
+
+    def prepare_packed(some: DataFrame) -> DataFrame:
+        return pack(prepare(some.select("fields.*")))
+
+    fields = [name for name in notes.columns if name != "row"]
+    stored = stage(notes.select("row", F.struct(*fields).alias("note")), "notes")
+    joined = sieved_join(pack(rows), stored, profile_key(pack(rows), "row"), "left", "row", prepare_packed)
+    name = spare_name(rows, "note")
+    return joined.select("fields.*", F.col("note").alias(name)).withColumns(dict(results(F.col(name)))).drop(name)

@@ -2,6 +2,7 @@
 
 Line hashes pass through a once-seen and a twice-seen Bloom filter. Only the lines that the second
 suspects are shuffled, and they are confirmed by their text, so false positives never change a result.
+Likewise, only the documents that may lose a line are shuffled to be rewritten.
 """
 
 from typing import Literal
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitome.llm.bloom import TwiceSeen, twice_seen
-from civitome.llm.columns import row_key, with_notes
+from civitome.llm.columns import row_key, with_rare_notes
 from civitome.llm.text import BLANKS, ascii_lower, lines, without_lines
+from civitome.operators.sieve import sieved_join
 from civitome.operators.skew import fits_broadcast, profile_key, salted_join
 from civitome.plans.scratch import stage
 
@@ -66,7 +68,7 @@ def drop_repeated_lines(
             "n_dropped": F.coalesce(F.array_size(note["line_numbers"]), F.lit(0)).cast("bigint"),
         }
 
-    return with_notes(docs, key, dropped, removal)
+    return with_rare_notes(docs, key, dropped, removal)
 
 
 def _hashed_lines(split: DataFrame, min_chars: int) -> DataFrame:
@@ -85,6 +87,7 @@ def _suspected_lines(split: DataFrame, repeats: TwiceSeen, min_chars: int) -> Da
 
     probes = stage(probes.drop("line"), "line-probes")
     answers = salted_join(probes, repeats.blocks, profile_key(probes, "block")).where(repeats.matches(hashed))
-    marked = split.join(answers.groupBy("row").agg(F.collect_set("line_no").alias("line_numbers")), "row")
+    marks = stage(answers.groupBy("row").agg(F.collect_set("line_no").alias("line_numbers")), "suspected-numbers")
+    marked = sieved_join(split, marks, profile_key(split, "row"), spread_by="row")
     picked = F.transform("line_numbers", lambda at: F.struct(at.alias("line_no"), F.get("lines", at).alias("line")))
     return marked.select("row", F.inline(picked))

@@ -58,3 +58,11 @@ def test_first_holder_keeps_its_lines_among_null_and_repeated_rows(spark):
 def test_a_line_in_one_document_cannot_be_a_repeat(spark):
     with pytest.raises(ValueError, match="min_documents"):
         drop_repeated_lines(documents(spark, []), min_documents=1)
+
+
+def test_a_mass_of_identical_rows_gets_one_result(spark, as_if_large):
+    rows = [(1, "shared"), *[(2, "shared\nown")] * 300, (3, "untouched")]
+    docs = with_clashing_columns(documents(spark, rows), "fields", "_page", "_bits", "_salts")
+    cleaned = drop_repeated_lines(docs, min_documents=2, min_chars=6)
+    assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert sorted(tuples(cleaned.select("doc_id", "text"))) == [rows[0], *[(2, "own")] * 300, rows[-1]]
