@@ -1,6 +1,7 @@
 """Quality rules: signals within a document, and boilerplate lines found across the documents of a host.
 
-Everything here is a built-in Spark expression. The counting shuffles hashes of lines, never their text.
+Everything here is a built-in Spark expression. The counting shuffles hashes of lines, never their text,
+and only the documents that may have boilerplate are shuffled to be rewritten.
 """
 
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitome.llm.columns import let, row_key, with_computed, with_notes
+from civitome.llm.columns import let, row_key, with_computed, with_rare_notes
 from civitome.llm.text import WORD, lines, or_empty, without_lines, words
 from civitome.operators.skew import lookup_join
 from civitome.plans.scratch import stage
@@ -76,8 +77,10 @@ def apply_quality_rules(
             "n_boilerplate_words": F.coalesce(n_words, F.lit(0)).cast("bigint"),
         }
 
-    measured = with_computed(docs, text_signals(F.col(text_col)), lambda found: {name: found[name] for name in SIGNALS})
-    return with_notes(measured, key, removed, removal).withColumns(_verdict(limits))
+    def measure(rows: DataFrame) -> DataFrame:
+        return with_computed(rows, text_signals(F.col(text_col)), lambda found: {name: found[name] for name in SIGNALS})
+
+    return with_rare_notes(docs, key, removed, removal, prepare=measure).withColumns(_verdict(limits))
 
 
 def text_signals(text: Column) -> Column:
