@@ -14,6 +14,7 @@ from civitome.llm.columns import with_computed
 from civitome.llm.prefix_join import Threshold, all_links, spanning_links
 from civitome.llm.shingles import shingle_set
 from civitome.operators.components import connected_components
+from civitome.operators.sieve import wide_lookup_join
 from civitome.operators.skew import lookup_join
 from civitome.plans.scratch import stage
 from civitome.plans.shipping import ship_package
@@ -95,7 +96,7 @@ def drop_near_duplicates(
     found = jaccard_join(docs, width=width, similarity=similarity, id_col=id_col, text_col=text_col).documents
     surplus = stage(found.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
     packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"))
-    return lookup_join(packed, surplus, ["doc_id"], "left_anti", spread_by="doc_id").select("row.*")
+    return wide_lookup_join(packed, surplus, ["doc_id"], "left_anti", spread_by="doc_id").select("row.*")
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -128,7 +129,7 @@ def _contenders(summaries: DataFrame, threshold: Threshold) -> DataFrame:
 def _sets_of(contenders: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``set_id`` and ``shingles``, made anew from one text each. Ids are wrapped so that null ones join too."""
     wanted = contenders.select(F.struct(F.col("first_id").alias("doc_id")).alias("key"), "set_id", "fingerprint")
-    chosen = lookup_join(texts.select(F.struct("doc_id").alias("key"), "text"), wanted, ["key"])
+    chosen = wide_lookup_join(texts.select(F.struct("doc_id").alias("key"), "text"), wanted, ["key"])
     shingled = with_computed(chosen, shingle_set("text", width), lambda shingles: {"shingles": shingles})
     matching = shingled.where(_fingerprint(F.col("shingles")) == F.col("fingerprint"))
     return matching.select("set_id", "shingles").dropDuplicates(["set_id"])

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitome.operators.components import connected_components
-from civitome.operators.skew import fits_broadcast, lookup_join, profile_key, salted_join
+from civitome.operators.sieve import sift
+from civitome.operators.skew import lookup_join, profile_key, salted_join
 from civitome.plans.scratch import stage
 
 _POSTINGS_PER_TILE = 256
@@ -154,11 +155,8 @@ def _distinct_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The similar ones among the pairs, stored with their ``similarity``."""
     loaded = pairs = stage(pairs, "candidates")
-    are_few = fits_broadcast(pairs)
     for end in ("a", "b"):
-        needed = sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"{end}_shingles"))
-        if are_few:
-            needed = needed.join(F.broadcast(pairs.select(end)), end, "left_semi")
+        needed, _ = sift(sets.selectExpr(f"set_id AS {end}", f"shingles AS {end}_shingles"), pairs, [end])
         loaded = salted_join(loaded, needed, profile_key(pairs, end), spread_by="a, b")
     # The generator keeps the optimizer from intersecting again for each use of the result.
     overlap = F.explode(F.array(F.size(F.array_intersect("a_shingles", "b_shingles"))))

@@ -72,3 +72,10 @@ def test_a_mass_of_near_copies_is_not_paired_up_and_odd_rows_stay(spark, monkeyp
 def test_senseless_settings_are_refused(spark, settings):
     with pytest.raises(ValueError):
         jaccard_join(documents(spark, []), **settings)
+
+
+def test_copies_go_and_odd_rows_stay_when_nothing_is_broadcast(spark, as_if_large):
+    rows = [(None, "a b"), (None, "c"), (1, None), *[(2, "A b")] * 50, *((number, "a  B") for number in range(3, 90))]
+    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows), "_page", "_bits"))
+    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, None, 1, *[2] * 50]
+    assert_clashing_columns_kept(kept)
