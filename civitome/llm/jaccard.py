@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from civitome.llm.columns import with_computed
 from civitome.llm.prefix_join import Threshold, all_links, spanning_links
 from civitome.llm.shingles import shingle_set
+from civitome.llm.workers import stage_in_small_batches
 from civitome.operators.components import connected_components
 from civitome.operators.sieve import wide_lookup_join
 from civitome.operators.skew import lookup_join
@@ -61,9 +62,9 @@ def jaccard_join(
     threshold = Threshold.of(similarity)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    summaries = stage(_summaries(texts, width), "shingle-summaries")
+    summaries = stage_in_small_batches(_summaries(texts, width), "shingle-summaries")
     contenders = stage(_contenders(summaries, threshold), "contenders")
-    sets = stage(_sets_of(contenders, texts, width), "shingle-sets")
+    sets = stage_in_small_batches(_sets_of(contenders, texts, width), "shingle-sets")
     links = (all_links if every_link else spanning_links)(sets, threshold)
 
     components = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")

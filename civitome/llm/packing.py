@@ -18,6 +18,7 @@ from civitome.llm.arrays import cut_bytes, join_bytes, offsets_of, ranges
 from civitome.llm.bins import best_fit_decreasing, lower_bound
 from civitome.llm.columns import spare_name, with_notes
 from civitome.llm.tokens import TOKEN_ID, Vocabulary, tokenize
+from civitome.llm.workers import stage_in_small_batches
 from civitome.operators.skew import profile_key
 from civitome.plans.scratch import stage
 from civitome.plans.shipping import ship_package
@@ -79,7 +80,7 @@ def pack_pieces(
     """
     ship_package(pieces.sparkSession)
     row = spare_name(pieces, "row")
-    pieces = stage(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    pieces = stage_in_small_batches(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     n_open, n_fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if n_fitting < n_open:
         raise ValueError(f"{n_open - n_fitting} pieces have no length from 1 to {capacity}")

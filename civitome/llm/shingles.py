@@ -1,5 +1,6 @@
 """The set of word n-grams of a text, as sorted 64-bit hashes."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civitome.llm.arrays import offsets_of, portions, ranges
 from civitome.llm.text import or_empty
+from civitome.llm.workers import then_release
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,9 +25,8 @@ def shingle_set(text: Column | str, width: int) -> Column:
     """
 
     @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = [_shingle_sets(texts[rows], width) for rows in portions(texts)]
-        return pa.chunked_array(sets, pa.list_(pa.int64())).combine_chunks()
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(_shingle_sets(texts[rows], width) for texts in batches for rows in portions(texts))
 
     return shingles(or_empty(text))
 

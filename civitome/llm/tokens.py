@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from civitome.llm.arrays import cut_bytes, join_bytes, offsets_of, portions
+from civitome.llm.workers import then_release
 from civitome.plans.shipping import ship_package
 
 TOKEN_ID = np.dtype("<u4")
@@ -76,7 +77,7 @@ def tokenize(
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ended})
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.make_valid_utf8(text_col).alias("text"))
-    return texts.mapInArrow(lambda batches: then(encode(batches)), schema)
+    return texts.mapInArrow(lambda batches: then_release(then(encode(batches))), schema)
 
 
 class Encoder:
