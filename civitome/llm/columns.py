Line dedup: work from stored line hashes before touching text

Symptom: The line dedup query (line_dedup_report) took 158 CPU seconds a GB on 0.51 GB of documents.
Evidence: It scanned the texts six times and normalised every line twice, in stages of 14 and 27 JVM seconds; it stored and shuffled the text of 690,973 lines, half of them in too few documents to be dropped.
Fix: Hash the lines once into a narrow table that sizes, fills and probes the Bloom filters and shows the hot rows; fetch text for confirmation only where a suspected hash is in enough documents.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 357 s, shuffle 0.63 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2358 -> 1164 s, shuffle 13.50 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 52.36 -> 26.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 273 -> 239 MB; with hot keys, at 0.6 GB of input CPU 367 -> 351 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitome.operators.sieve import sieved_join
-from civitome.operators.skew import profile_key
+from civitome.operators.skew import Key, profile_key
 from civitome.plans.scratch import stage
 
 Results = Callable[[Column], Mapping[str, Column]]
@@ -58,10 +58,12 @@ def with_rare_notes(
     notes: DataFrame,
     results: Results,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    profile: Key | None = None,
 ) -> DataFrame:
     """``with_notes`` of ``prepare(rows)``, for wide rows of which many have no note.
 
     Those are not shuffled, and hot keys are salted. ``rows`` is read several times, but each is prepared once.
+    A ``profile`` of the keys, as a column named ``row``, saves one of those reads.
     """
 
     def pack(some: DataFrame) -> DataFrame:
@@ -72,6 +74,6 @@ def with_rare_notes(
 
     fields = [name for name in notes.columns if name != "row"]
     stored = stage(notes.select("row", F.struct(*fields).alias("note")), "notes")
-    joined = sieved_join(pack(rows), stored, profile_key(pack(rows), "row"), "left", "row", prepare_packed)
+    joined = sieved_join(pack(rows), stored, profile or profile_key(pack(rows), "row"), "left", "row", prepare_packed)
     name = spare_name(rows, "note")
     return joined.select("fields.*", F.col("note").alias(name)).withColumns(dict(results(F.col(name)))).drop(name)

@@ -1,8 +1,9 @@
 """Remove the lines that many documents share, from all of them but one.
 
-Line hashes pass through a once-seen and a twice-seen Bloom filter. Only the lines that the second
-suspects are shuffled, and they are confirmed by their text, so false positives never change a result.
-Likewise, only the documents that may lose a line are shuffled to be rewritten.
+Line hashes are stored once and pass through a once-seen and a twice-seen Bloom filter. Those that the
+second suspects are counted, and only lines with a frequent hash are shuffled. They are confirmed by their
+text, so false positives never change a result. Likewise, only the documents that may lose a line are
+shuffled to be rewritten.
 """
 
 from typing import Literal
@@ -10,11 +11,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitome.llm.bloom import TwiceSeen, twice_seen
+from civitome.llm.bloom import twice_seen
 from civitome.llm.columns import row_key, with_rare_notes
 from civitome.llm.text import BLANKS, ascii_lower, lines, without_lines
 from civitome.operators.sieve import sieved_join
-from civitome.operators.skew import fits_broadcast, profile_key, salted_join
+from civitome.operators.skew import Key, fits_broadcast, lookup_join, profile_key, salted_join
 from civitome.plans.scratch import stage
 
 _KEEPERS = {"first": F.min, "last": F.max}
@@ -44,16 +45,15 @@ def drop_repeated_lines(
         raise ValueError("min_documents must be 2 or more, min_chars 1 or more, and keep 'first' or 'last'")
     key = row_key(id_col, text_col)
     split = docs.select(key.alias("row"), lines(text_col).alias("lines"))
-    n_lines = split.agg(F.sum(F.size("lines"))).first()[0] or 0
-    repeats = twice_seen(_hashed_lines(split, min_chars), F.col("hash"), n_lines)
+    hashes = stage(_hashed_lines(split, min_chars), "line-hashes")
+    row_profile = profile_key(hashes.where("line_no = 0"), "row")
+    frequent = _frequent_lines(hashes.where("hash IS NOT NULL"), min_documents)
     line_key = ascii_lower(F.btrim("line", F.lit(BLANKS))).alias("key")
-    suspects = _suspected_lines(split, repeats, min_chars).select(line_key, "row", "line_no")
+    suspects = _line_texts(split, frequent, row_profile).select(line_key, "row", "line_no")
     suspects = stage(suspects, "suspected-lines").where(F.length("key") >= min_chars)
 
-    holders = suspects.groupBy("key").agg(
-        F.count_distinct(F.struct("row.id")).alias("n_documents"), _KEEPERS[keep]("row.id").alias("keeper")
-    )
-    confirmed = stage(holders.where(F.col("n_documents") >= min_documents).drop("n_documents"), "repeated-lines")
+    keeper = _KEEPERS[keep]("id").alias("keeper")
+    confirmed = stage(_widely_held(suspects, "key", min_documents, keeper), "repeated-lines")
     dropped = (
         salted_join(suspects, confirmed, profile_key(suspects, "key"))
         .where("NOT row.id <=> keeper")
@@ -68,26 +68,52 @@ def drop_repeated_lines(
             "n_dropped": F.coalesce(F.array_size(note["line_numbers"]), F.lit(0)).cast("bigint"),
         }
 
-    return with_rare_notes(docs, key, dropped, removal)
+    return with_rare_notes(docs, key, dropped, removal, profile=row_profile)
+
+
+def _numbered_lines(split: DataFrame) -> DataFrame:
+    return split.select("row", F.posexplode_outer("lines").alias("line_no", "line"))
 
 
 def _hashed_lines(split: DataFrame, min_chars: int) -> DataFrame:
-    """Lines with equal keys get equal hashes. Lowering every letter is coarser than the key, but much faster."""
-    each = split.select("row", F.posexplode_outer("lines").alias("line_no", "line"))
-    hashed = F.xxhash64(F.lower(F.btrim("line", F.lit(BLANKS))))
-    return each.where(F.octet_length("line") >= min_chars).withColumn("hash", hashed)
+    """Lines with equal keys get an equal ``hash``, and identical lines an equal ``spelling`` too.
+
+    Lowering every letter is coarser than the key, but much faster. A short line is listed only if it is the
+    first, and then without ``hash``, so that line 0 stands for each row of ``split``.
+    """
+    is_long = F.octet_length("line") >= min_chars
+    hashed = F.when(is_long, F.xxhash64(F.lower(F.btrim("line", F.lit(BLANKS)))))
+    listed = _numbered_lines(split).where(is_long | (F.col("line_no") == 0))
+    return listed.select("row", "line_no", hashed.alias("hash"), F.xxhash64("line").alias("spelling"))
 
 
-def _suspected_lines(split: DataFrame, repeats: TwiceSeen, min_chars: int) -> DataFrame:
-    """A small filter goes to the lines. A large one is sent their hashes, and its answers go to the documents."""
+def _frequent_lines(hashes: DataFrame, min_documents: int) -> DataFrame:
+    """The rows whose hash is in ``min_documents`` documents or more. No other line's key can be in so many."""
     hashed = F.col("hash")
-    probes = _hashed_lines(split, min_chars).withColumn("block", repeats.block_of(hashed))
-    if fits_broadcast(repeats.blocks):
-        return probes.join(F.broadcast(repeats.blocks), "block").where(repeats.matches(hashed))
-
-    probes = stage(probes.drop("line"), "line-probes")
-    answers = salted_join(probes, repeats.blocks, profile_key(probes, "block")).where(repeats.matches(hashed))
-    marks = stage(answers.groupBy("row").agg(F.collect_set("line_no").alias("line_numbers")), "suspected-numbers")
-    marked = sieved_join(split, marks, profile_key(split, "row"), spread_by="row")
+    repeats = twice_seen(hashes, hashed, hashes.count())
+    probes = lookup_join(hashes.withColumn("block", repeats.block_of(hashed)), repeats.blocks, ["block"])
+    suspects = stage(probes.where(repeats.matches(hashed)).select(*hashes.columns), "suspected-hashes")
+    frequent = stage(_widely_held(suspects, "hash", min_documents), "frequent-hashes")
+    return lookup_join(suspects, frequent, ["hash"], "left_semi")
+
+
+def _widely_held(suspects: DataFrame, column: str, min_documents: int, *of_ids: Column) -> DataFrame:
+    """The values of a column that are found under at least ``min_documents`` ids, with aggregates of ``id``."""
+    holders = suspects.select(column, "row.id").distinct()
+    counted = holders.groupBy(column).agg(F.count("*").alias("n_documents"), *of_ids)
+    return counted.where(F.col("n_documents") >= min_documents).drop("n_documents")
+
+
+def _line_texts(split: DataFrame, wanted: DataFrame, row_profile: Key) -> DataFrame:
+    """``row``, ``line_no`` and ``line`` of the wanted lines, and perhaps of others whose hashes collide.
+
+    Few spellings are picked out where the documents lie. Otherwise the documents go to their line numbers.
+    """
+    spellings = stage(wanted.select("spelling").distinct(), "spellings")
+    if fits_broadcast(spellings):
+        return _numbered_lines(split).join(F.broadcast(spellings), F.xxhash64("line") == F.col("spelling"), "left_semi")
+
+    marks = stage(wanted.groupBy("row").agg(F.collect_set("line_no").alias("line_numbers")), "suspected-numbers")
+    marked = sieved_join(split, marks, row_profile, spread_by="row")
     picked = F.transform("line_numbers", lambda at: F.struct(at.alias("line_no"), F.get("lines", at).alias("line")))
     return marked.select("row", F.inline(picked))

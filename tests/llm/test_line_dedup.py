@@ -3,14 +3,23 @@
 import pytest
 from pyspark.sql import functions as F
 
+from civitome.llm import line_dedup
 from civitome.llm.bloom import twice_seen
 from civitome.llm.line_dedup import drop_repeated_lines
 from civitome.llm.queries import line_dedup_report
 from civitome.llm.sql import DEDUPLICATED_LINES
+from civitome.plans.scratch import stage
 from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns
 from tests.support import tuples
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test with broadcast lookups and with shuffled ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 def test_report_matches_sql(spark, corpus):
     corpus.assert_gives(line_dedup_report(spark, corpus.dir), DEDUPLICATED_LINES)
 
@@ -66,3 +75,37 @@ def test_a_mass_of_identical_rows_gets_one_result(spark, as_if_large):
     cleaned = drop_repeated_lines(docs, min_documents=2, min_chars=6)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
     assert sorted(tuples(cleaned.select("doc_id", "text"))) == [rows[0], *[(2, "own")] * 300, rows[-1]]
+
+
+def test_the_text_of_lines_too_rare_to_be_dropped_is_not_stored(spark, either_size, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(line_dedup, "stage", lambda rows, purpose: stored.setdefault(purpose, stage(rows, purpose)))
+    rows = [(1, "a pair\nthrice"), (2, "a pair\n Thrice"), (3, "x\nTHRICE\nunique" + "\nchorus" * 3)]
+    drop_repeated_lines(documents(spark, rows), min_chars=6)
+    assert [row.key for row in stored["suspected-lines"].collect()] == ["thrice"] * 3
+
+
+@pytest.mark.parametrize("colliding", ["hash", "spelling"])
+def test_documents_are_counted_by_id_and_text_whatever_the_hashes(spark, either_size, monkeypatch, colliding):
+    hashed_lines, xxhash64 = line_dedup._hashed_lines, F.xxhash64
+    if colliding == "hash":
+        monkeypatch.setattr(line_dedup, "_hashed_lines", lambda *a: hashed_lines(*a).withColumn("hash", F.expr("0L")))
+    else:
+        monkeypatch.setattr(F, "xxhash64", lambda *of: F.expr("0L") if str(of[0]) == "line" else xxhash64(*of))
+    rows = [
+        (None, "x\nthree ids\ntwo ids"),
+        (None, "two ids"),
+        *[(1, "Three ids\ntwo ids")] * 2,
+        (2, "one id\none id\none id\nTHREE IDS"),
+        (3, None),
+        (4, ""),
+    ]
+    cleaned = drop_repeated_lines(documents(spark, rows), min_chars=6, keep="last")
+    assert tuples(cleaned.orderBy("doc_id", "text").select("text", "n_lines", "n_dropped")) == [
+        ("two ids", 1, 0),
+        ("x\ntwo ids", 3, 1),
+        *[("two ids", 2, 1)] * 2,
+        (rows[4][1], 4, 0),
+        (None, 1, 0),
+        ("", 1, 0),
+    ]
