Line dedup: skip slow string functions on lines that do not need them

Symptom: The two stages of the line dedup query (line_dedup_report) that normalise lines still took 15 and 8 JVM seconds on 0.51 GB, nearly half of its CPU.
Evidence: Spark's trim with a set of characters walks the whole line even if there is nothing to trim, and translate was several times slower than lower on the same lines.
Fix: Trim the right end only if the line ends in a blank, and use lower for lines that are all ASCII.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 357 s, shuffle 0.63 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2358 -> 1164 s, shuffle 13.50 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 52.36 -> 26.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 273 -> 239 MB; with hot keys, at 0.6 GB of input CPU 367 -> 351 s, shuffle 0.22 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civitome.llm.bloom import twice_seen
 from civitome.llm.columns import row_key, with_rare_notes
-from civitome.llm.text import BLANKS, ascii_lower, lines, without_lines
+from civitome.llm.text import ascii_lower, lines, trim_blanks, without_lines
 from civitome.operators.sieve import sieved_join
 from civitome.operators.skew import Key, fits_broadcast, lookup_join, profile_key, salted_join
 from civitome.plans.scratch import stage
@@ -48,7 +48,7 @@ def drop_repeated_lines(
     hashes = stage(_hashed_lines(split, min_chars), "line-hashes")
     row_profile = profile_key(hashes.where("line_no = 0"), "row")
     frequent = _frequent_lines(hashes.where("hash IS NOT NULL"), min_documents)
-    line_key = ascii_lower(F.btrim("line", F.lit(BLANKS))).alias("key")
+    line_key = ascii_lower(trim_blanks(F.col("line"))).alias("key")
     suspects = _line_texts(split, frequent, row_profile).select(line_key, "row", "line_no")
     suspects = stage(suspects, "suspected-lines").where(F.length("key") >= min_chars)
 
@@ -82,7 +82,7 @@ def _hashed_lines(split: DataFrame, min_chars: int) -> DataFrame:
     first, and then without ``hash``, so that line 0 stands for each row of ``split``.
     """
     is_long = F.octet_length("line") >= min_chars
-    hashed = F.when(is_long, F.xxhash64(F.lower(F.btrim("line", F.lit(BLANKS)))))
+    hashed = F.when(is_long, F.xxhash64(F.lower(trim_blanks(F.col("line")))))
     listed = _numbered_lines(split).where(is_long | (F.col("line_no") == 0))
     return listed.select("row", "line_no", hashed.alias("hash"), F.xxhash64("line").alias("spelling"))
 

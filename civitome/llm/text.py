@@ -1,5 +1,7 @@
 """Words and lines as column expressions."""
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -31,9 +33,19 @@ def lines(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 
 
+def trim_blanks(text: Column) -> Column:
+    """The text without outer ASCII blanks. ``rtrim`` walks the whole text, so it runs only if a blank ends it."""
+    ends_in_blank = reduce(or_, map(text.endswith, BLANKS))
+    return F.ltrim(F.when(ends_in_blank, F.rtrim(text, F.lit(BLANKS))).otherwise(text), F.lit(BLANKS))
+
+
 def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """The text with A to Z in lower case and all other characters as they are.
+
+    If the text is all ASCII, ``lower`` does just that, several times faster than ``translate``.
+    """
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def without_lines(text: Column, line_numbers: Column) -> Column:
